@@ -80,6 +80,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_table(table: DataFrame, path: str, *folders: str) -> DataFrame:
+    """Write a new Parquet table, partitioned by the ``folders`` columns, and return it as stored."""
+    table.write.partitionBy(*folders).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)
