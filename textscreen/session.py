@@ -10,7 +10,7 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import Broadcast, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from textscreen.sources.storage import create_file, qualified, scratch_folder
@@ -57,6 +57,13 @@ def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) ->
             archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
 
 
+def broadcast(model: T) -> Broadcast[T]:
+    """Send a model of checked size to the Python workers, with the code that they need for it."""
+    spark = SparkSession.active()
+    ship_package(spark)
+    return spark.sparkContext.broadcast(model)
+
+
 def run_concurrently(
     spark: SparkSession, jobs: Iterable[Callable[[], T]], limit: int = CONCURRENT_JOBS
 ) -> list[T]:
