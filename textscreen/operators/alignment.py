@@ -31,6 +31,15 @@ def _shape(name: str, table: DataFrame) -> DataFrame:
     )
 
 
+def row_checksums(features: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add how many of the named features are present (``n_values``) and their ``abs_sum``."""
+    magnitudes = ", ".join(f"abs(nanvl({quoted(name)}, NULL))" for name in names)
+    present = features.withColumn("_present", F.expr(f"array_compact(array({magnitudes}))"))
+    total = F.aggregate("_present", F.lit(0.0), lambda total, x: total + x)
+    checksums = {"n_values": F.array_size("_present"), "abs_sum": total}
+    return present.withColumns(checksums).drop("_present")
+
+
 def unmatched_ids(tables: Mapping[str, DataFrame], pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Each id that is ``present_in`` one table of a pair and ``missing_from`` the other.
 

@@ -8,7 +8,7 @@ the stack flat on fields of any length.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textscreen.schemas import RECORDS_BY_SPLIT
+from textscreen.schemas import RECORDS_BY_SPLIT, TRAIN_RECORDS
 from textscreen.sources.csv_files import text_or_null
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -18,6 +18,16 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Of a record's versions, the one that sorts last by these columns is current.
 VERSION = {"exported_at": "timestamp", "file_id": "bigint", "row_no": "int"}
+RECORD_VERSIONS = VERSION | {"split": "string"} | TRAIN_RECORDS
+REJECTED_ROWS = {
+    "file_id": "bigint",
+    "row_no": "int",
+    "file_name": "string",
+    "reason": "string",
+    "n_fields": "int",
+    "raw_id": "string",
+    "fields": "array<string>",
+}
 
 
 def _unquote(field: Column) -> Column:
@@ -83,15 +93,8 @@ def valid_records(checked: DataFrame) -> DataFrame:
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
     """The other rows of ``check_rows``, with what the source needs to find and correct them."""
-    return checked.filter(F.col("reason").isNotNull()).select(
-        "file_id",
-        "row_no",
-        "file_name",
-        "reason",
-        F.array_size("fields").alias("n_fields"),
-        F.get("fields", 0).alias("raw_id"),
-        "fields",
-    )
+    described = {"n_fields": F.array_size("fields"), "raw_id": F.get("fields", 0)}
+    return checked.filter(F.col("reason").isNotNull()).withColumns(described).select(*REJECTED_ROWS)
 
 
 def daily_outcomes(checked: DataFrame) -> DataFrame:

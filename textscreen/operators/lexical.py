@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from textscreen.functions.text import Cleaner, lower_only
 from textscreen.layout import RECORD_KEY, TEXT_FIELDS
 from textscreen.operators.cleaning import clean_fields
+from textscreen.operators.lookups import small_table
 from textscreen.operators.matrices import from_matrix, to_matrix
 from textscreen.operators.svd import FOR_FEATURES, Accuracy, Svd, fit_svd
 from textscreen.operators.term_matrix import Loadings, TermMatrix, TermSpace
@@ -87,7 +88,7 @@ class LexicalModel:
             .agg(top)
             .selectExpr("field", "component", "top.term AS top_term", "top.weight AS top_loading")
         )
-        return spark.createDataFrame(spectrum, schema).join(heaviest, ["field", "component"])
+        return small_table(spark, spectrum, schema).join(heaviest, ["field", "component"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder."""

@@ -1,11 +1,12 @@
 """Joins of a large, skewed table to a lookup table. Nothing is broadcast before it is measured."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 BROADCAST_BYTES = 64 << 20
 SALTS = 64
@@ -37,6 +38,13 @@ def collect_bounded(table: DataFrame, what: str, limit: int = BROADCAST_BYTES) -
     return table.toArrow()
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of a few local rows. Handed over as Arrow, it is read without a Python worker."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str = "id"
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.functions.scores import is_probability, ordered_mean
@@ -28,8 +28,13 @@ def mean_over_states(scores: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
     )
 
 
-def mean_over_folds(scores: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
-    """Average each record's fold scores per shuffle, then the shuffles with equal weight."""
+def mean_over_folds(
+    scores: DataFrame, keys: Sequence[str] = RUN, shown_states: Sequence[int] = ()
+) -> DataFrame:
+    """Average each record's fold scores per shuffle, then the shuffles with equal weight.
+
+    The means of the ``shown_states`` are kept too, as ``score_<state>``.
+    """
     per_state = (
         scores.repartition(*keys, "id")
         .groupBy(*keys, "id", "random_state")
@@ -39,17 +44,23 @@ def mean_over_folds(scores: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
         ordered_mean("score").alias("score"),
         F.count("*").cast("int").alias("n_states"),
         F.sum("n_scores").cast("int").alias("n_scores"),
+        *_state_columns(shown_states),
     )
 
 
 def state_matrix(log: DataFrame, states: Sequence[int], keys: Sequence[str] = RUN) -> DataFrame:
     """One row per record, with each shuffle's valid score in a column ``score_<state>``."""
+    if not states:
+        return log.select(*keys, "id").distinct()
+    return log.groupBy(*keys, "id").agg(*_state_columns(states))
+
+
+def _state_columns(states: Sequence[int]) -> list[Column]:
     score = F.when(is_probability(F.col("score")), F.col("score"))
-    columns = [
+    return [
         F.max(F.when(F.col("random_state") == state, score)).alias(f"score_{state}")
         for state in states
     ]
-    return log.groupBy(*keys, "id").agg(*columns) if columns else log.select(*keys, "id").distinct()
 
 
 def fold_coverage(log: DataFrame, labels: DataFrame, runs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textscreen.functions.vectors import pack, unpack
 from textscreen.layout import BLOCKS, MODEL_BLOCK_COLUMNS, VECTOR_WIDTHS, view_blocks
-from textscreen.schemas import quoted, require_schema
+from textscreen.schemas import NUMBER, quoted, require_schema
 
 
 def blocks_of(views: Iterable[str]) -> list[str]:
@@ -16,10 +16,15 @@ def blocks_of(views: Iterable[str]) -> list[str]:
     return [block for block in BLOCKS if block in used]
 
 
+def require_blocks(features: DataFrame, blocks: Sequence[str], name: str) -> None:
+    """Fail unless the table has ``id`` and, as numbers, the blocks' columns that models use."""
+    columns = (column for block in blocks for column in MODEL_BLOCK_COLUMNS[block])
+    require_schema(features, {"id": "bigint"} | dict.fromkeys(columns, NUMBER), name)
+
+
 def pack_blocks(features: DataFrame, blocks: Sequence[str]) -> DataFrame:
     """``id`` and an array ``<block>_block`` per block, without the statistics no model uses."""
-    needed = ["id", *(name for block in blocks for name in MODEL_BLOCK_COLUMNS[block])]
-    require_schema(features, dict.fromkeys(needed), "features")
+    require_blocks(features, blocks, "features")
     arrays = (pack(MODEL_BLOCK_COLUMNS[block]).alias(f"{block}_block") for block in blocks)
     return features.select("id", *arrays)
 

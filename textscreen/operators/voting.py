@@ -45,12 +45,11 @@ def cast_votes(scores: DataFrame, voters: DataFrame, keys: Sequence[str]) -> Dat
 
 def vote_matrix(votes: DataFrame, keys: Sequence[str], views: Sequence[str]) -> DataFrame:
     """One row per group of ``keys``, with each view's vote in a column ``pred_<view>``."""
-    return votes.groupBy(*keys).agg(
-        *(
-            F.max(F.when(F.col("view_name") == view, F.col("vote"))).alias(f"pred_{view}")
-            for view in views
-        )
-    )
+    columns = [
+        F.max(F.when(F.col("view_name") == view, F.col("vote"))).alias(f"pred_{view}")
+        for view in views
+    ]
+    return votes.groupBy(*keys).agg(*columns) if columns else votes.select(*keys).distinct()
 
 
 def tally_votes(votes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,20 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from textscreen.operators.deliveries import (
-    VERSION,
+    RECORD_VERSIONS,
     check_rows,
     distinct_files,
     latest_versions,
     rejected_rows,
     valid_records,
 )
-from textscreen.schemas import TRAIN_RECORDS
 from textscreen.session import run_concurrently
 from textscreen.sources.merged_table import MergedTable
 from textscreen.sources.storage import materialize, write_table
 
-CURRENT_RECORDS = TRAIN_RECORDS | {"split": "string"} | VERSION
-
 
 def ingest(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write the valid rows by split and the rejected ones by reason; return both as stored."""
@@ -38,7 +35,7 @@ def quarantine(checked: DataFrame, path: str) -> DataFrame:
 
 def current_records(spark: SparkSession, path: str) -> MergedTable:
     """The stored table that holds the latest exported version of every delivered record."""
-    return MergedTable(spark, path, CURRENT_RECORDS, latest_versions)
+    return MergedTable(spark, path, RECORD_VERSIONS, latest_versions)
 
 
 def merge_deliveries(table: MergedTable, files: DataFrame, batch_id: int) -> None:

@@ -12,8 +12,8 @@ from textscreen.plans.ingestion import current_records, ingest, merge_deliveries
 from textscreen.queries.text import CORPUS_SQL
 from textscreen.schemas import RECORDS_BY_SPLIT, TABLES
 from textscreen.sources.csv_files import read_records, write_records
-from textscreen.sources.storage import scratch_folder
-from textscreen.sources.tables import read_table, spread
+from textscreen.sources.storage import scratch_folder, spread
+from textscreen.sources.tables import read_table
 
 INPUT_TABLES = ("train_records", "test_records", "train_x", "test_x", "submit_template")
 # Tables that should hold the same ids.
@@ -91,7 +91,7 @@ def upsert_records(spark: SparkSession, data_dir: str) -> DataFrame:
     table = current_records(spark, scratch_folder(spark, "current-records"))
     batches = arrival_batches(files, F.unix_micros("received_at"), MERGE_BATCHES)
     for batch_id, batch in enumerate([*batches, batches[-1]]):
-        merge_deliveries(table, spread(batch, data_dir, "record_files"), batch_id)
+        merge_deliveries(table, spread(batch), batch_id)
     return table.read().select(
         "id", "split", "title", "abstract", "judgement", "file_id", "exported_at"
     )
@@ -111,7 +111,7 @@ def record_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = []
     for split in RECORDS_BY_SPLIT:
         name, path = f"{split}_records", f"{folder}/{split}.csv"
-        write_records(spread(read_table(spark, data_dir, name), data_dir, name), path, split)
+        write_records(spread(read_table(spark, data_dir, name)), path, split)
         loaded.append(read_records(spark, path, split))
     return stack_splits(*loaded)
 

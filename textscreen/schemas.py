@@ -8,6 +8,10 @@ from textscreen.layout import COUNT_STATISTICS, FEATURE_COLUMNS, statistic_colum
 
 Schema = Mapping[str, str]
 
+# In a schema check, this stands for any of the numeric types.
+NUMBER = "a number"
+_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
+
 _COUNT_COLUMNS = statistic_columns(COUNT_STATISTICS)
 FEATURE_TYPES = {name: "bigint" if name in _COUNT_COLUMNS else "double" for name in FEATURE_COLUMNS}
 
@@ -86,14 +90,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def require_schema(table: DataFrame, expected: Mapping[str, str | None], name: str) -> DataFrame:
-    """Return ``table`` if it has every expected column; a type of ``None`` accepts any type."""
+def require_schema(table: DataFrame, expected: Schema, name: str) -> DataFrame:
+    """Return ``table`` if it has every expected column with its type; others may be there too."""
     actual = dict(table.dtypes)
     problems = []
     for column, data_type in expected.items():
         if column not in actual:
             problems.append(f"column {column} is absent")
-        elif data_type not in (None, actual[column]):
+        elif actual[column] not in (_NUMBER_TYPES if data_type == NUMBER else [data_type]):
             problems.append(f"column {column} is {actual[column]}, not {data_type}")
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")

@@ -69,11 +69,20 @@ def run_concurrently(
 ) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order.
 
-    After a failure, running jobs finish and waiting ones are cancelled.
+    After a failure, running jobs finish and waiting ones don't start.
     """
+    failed = threading.Event()
+
+    def run(job: Callable[[], T]) -> T | None:
+        try:
+            return None if failed.is_set() else job()
+        except BaseException:
+            failed.set()
+            raise
+
     with ThreadPoolExecutor(limit) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), job) for job in jobs]
         try:
             return [future.result() for future in futures]
         finally:
-            pool.shutdown(cancel_futures=True)
+            failed.set()

@@ -3,7 +3,7 @@
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,12 +16,20 @@ MANIFEST = "_manifest.json"
 COMPLETE = "_COMPLETE"
 
 
+def fingerprints(table: DataFrame, selections: Sequence[Sequence[str]]) -> list[str]:
+    """Digests of several selections of columns, from one scan, whatever the order of the rows."""
+    totals = []
+    for columns in selections:
+        # xxhash64 skips nulls, so it needs the flags to tell which column a value stood in.
+        row = F.xxhash64(*columns, *map(F.isnull, columns))
+        totals.append(F.sum(row.cast("decimal(38,0)")))
+    n_rows, *totals = table.agg(F.count("*"), *totals).first()
+    return [digest([columns, n_rows, str(total)]) for columns, total in zip(selections, totals)]
+
+
 def fingerprint(table: DataFrame) -> str:
-    """A digest of a table's content that ignores row order and partitioning."""
-    # xxhash64 skips nulls, so it needs the flags to tell which column a value stood in.
-    row = F.xxhash64(*table.columns, *(F.isnull(name) for name in table.columns))
-    n_rows, total = table.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first()
-    return digest([table.dtypes, n_rows, str(total)])
+    """A digest of a table's whole content."""
+    return fingerprints(table, [table.columns])[0]
 
 
 def digest(value: Any) -> str:

@@ -1,11 +1,12 @@
 """A Parquet table that takes numbered batches of changes, each exactly once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textscreen.schemas import Schema, ddl
 from textscreen.sources.artifacts import COMPLETE
@@ -22,8 +23,9 @@ class _Part(NamedTuple):
 class MergedTable:
     """The latest snapshot in ``path`` merged with the batches that were stored after it.
 
-    ``merge`` reduces rows to one per key, for instance the newest version or the sum of counts.
-    It must not depend on how the rows were batched.
+    ``merge`` reduces rows to one per key, for instance the newest version or the sum of counts,
+    and must not depend on how they were batched. Without it, batches are simply appended. Each
+    part has a subfolder per value of the ``folders`` columns.
 
     A batch is normally stored as it is. A new snapshot is written only when the batches since the
     last one have outgrown it, so a large table is not rewritten for a small change. Parts are
@@ -33,28 +35,32 @@ class MergedTable:
     spark: SparkSession
     path: str
     schema: Schema
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    folders: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
         parts = self._parts()
         rows = self._rows(parts)
-        return self.merge(rows).select(*self.schema) if len(parts) > 1 else rows
+        return self.merge(rows).select(*self.schema) if self.merge and len(parts) > 1 else rows
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge in ``changes``, which hold one row per key. Batch ids must rise.
+        """Add ``changes``, which are already merged among themselves. Batch ids must rise.
 
-        A batch that is already in the table is skipped, which makes a replay harmless.
+        A batch that the table already has is computed but not stored: a stream that replays it
+        still has to rebuild its state from it.
         """
         parts = self._parts()
+        kind, rows = "changes", changes.select(*self.schema)
         if parts and batch_id <= parts[-1].batch_id:
+            rows.write.format("noop").mode("append").save()
             return
-        sizes = [stored_bytes(self.spark, part.path) for part in parts]
-        kind, rows = "changes", changes.select(*self.schema)
-        if parts and sum(sizes[1:]) >= sizes[0]:
-            kind, rows = "snapshot", self.merge(self._rows(parts).unionByName(rows))
-        path = f"{self.path}/{batch_id:012}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
+        if self.merge and parts:
+            first, *later = (stored_bytes(self.spark, part.path) for part in parts)
+            if sum(later) >= first:
+                kind, rows = "snapshot", self.merge(rows.unionByName(self._rows(parts)))
+        path = f"{self.path}/part={batch_id:012}-{kind}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*self.folders).parquet(path)
         create_file(self.spark, f"{path}/{COMPLETE}")
 
     def _parts(self) -> list[_Part]:
@@ -62,11 +68,25 @@ class MergedTable:
         parts = []
         for name in reversed(list_names(self.spark, self.path)):
             if exists(self.spark, f"{self.path}/{name}/{COMPLETE}"):
-                batch_id, kind, _ = name.split("-")
+                batch_id, kind, _ = name.removeprefix("part=").split("-")
                 parts.append(_Part(int(batch_id), kind == "snapshot", f"{self.path}/{name}"))
                 if parts[-1].is_snapshot:
                     break
         return parts[::-1]
 
     def _rows(self, parts: list[_Part]) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(*(part.path for part in parts))
+        reader = self.spark.read.schema(ddl(self.schema))
+        if parts:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(part.path for part in parts)).select(*self.schema)
+
+
+def counter_table(
+    spark: SparkSession, path: str, keys: Schema, counts: Sequence[str]
+) -> MergedTable:
+    """A table whose batches add to the ``counts`` of each key."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+    return MergedTable(spark, path, {**keys, **dict.fromkeys(counts, "bigint")}, add_up)

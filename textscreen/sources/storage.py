@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Parquet's default row group size. A row group is never shared between tasks.
+ROW_GROUP_BYTES = 128 << 20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -80,6 +83,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` to all cores if the files they come from have too few row groups for that.
+
+    A large table or a stream is returned as it is, so it never pays for this shuffle.
+    """
+    spark, files = rows.sparkSession, [] if rows.isStreaming else rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    size = sum(stored_bytes(spark, unquote(path)) for path in files)
+    return rows.repartition(cores) if size < cores * ROW_GROUP_BYTES else rows
+
+
 def write_table(table: DataFrame, path: str, *folders: str) -> DataFrame:
     """Write a new Parquet table, partitioned by the ``folders`` columns, and return it as stored."""
     table.write.partitionBy(*folders).parquet(path)

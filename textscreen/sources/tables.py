@@ -5,10 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from textscreen.operators.corpus import stack_splits
 from textscreen.operators.lookups import collect_bounded
 from textscreen.schemas import LABELS, TABLES, require_schema
-from textscreen.sources.storage import stored_bytes
-
-# Parquet's default row group size. A row group is never shared between tasks.
-ROW_GROUP_BYTES = 128 << 20
+from textscreen.sources.storage import spread
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,22 +18,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_schema(spark.read.parquet(table_path(data_dir, name)), TABLES[name], name)
 
 
-def spread(rows: DataFrame, data_dir: str, *names: str) -> DataFrame:
-    """Deal ``rows`` to all cores if the tables they come from have too few row groups for that.
-
-    Large tables are returned as they are, so they never pay for this shuffle.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = sum(stored_bytes(spark, table_path(data_dir, name)) for name in names)
-    return rows.repartition(cores) if size < cores * ROW_GROUP_BYTES else rows
-
-
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judged and unjudged records as one corpus, ready for heavy per-text work."""
     names = ("train_records", "test_records")
-    corpus = stack_splits(*(read_table(spark, data_dir, name) for name in names))
-    return spread(corpus, data_dir, *names)
+    return spread(stack_splits(*(read_table(spark, data_dir, name) for name in names)))
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
