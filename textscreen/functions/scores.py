@@ -1,5 +1,7 @@
 """Expressions over probabilities and confusion counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,17 @@ def fbeta(tp: Column, fp: Column, fn: Column, beta: float = BETA) -> Column:
     return F.when(tp > 0, hits / (hits + float(beta**2) * fn + fp)).otherwise(0.0)
 
 
+def count_present(scores: Sequence[Column]) -> Column:
+    """How many of a row's scores are not null."""
+    return sum(score.isNotNull().cast("int") for score in scores)
+
+
+def row_mean(scores: Sequence[Column]) -> Column:
+    """The mean of a row's scores that are not null; null if there are none."""
+    total = sum(F.coalesce(score, F.lit(0.0)) for score in scores)
+    return F.try_divide(total, count_present(scores))
+
+
 def ordered_mean(score: Column | str) -> Column:
     """Aggregate: the mean of a record's few scores, added in sorted order.
 

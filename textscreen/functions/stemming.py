@@ -1,12 +1,15 @@
 """English stemming by the classic Porter2 rules, as M. F. Porter published them."""
 
 import re
+from collections.abc import Collection
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from textscreen.session import ship_package
 
@@ -142,16 +145,23 @@ def stem(word: str) -> str:
     return _strip_last_letter(word, r1, r2).replace("Y", "y")
 
 
-def _stem_texts(texts: pa.Array) -> pa.Array:
-    """Arrow splits and rejoins the batch, so Python sees each distinct word only once."""
-    split = pc.split_pattern(texts, " ")
-    coded = split.values.dictionary_encode()
-    stems = pa.array(map(stem, coded.dictionary.to_pylist()), texts.type).take(coded.indices)
-    stemmed = pa.ListArray.from_arrays(split.offsets, stems, mask=split.is_null())
-    return pc.binary_join(stemmed, pa.scalar(" ", texts.type))
+def stem_words(text: Column, stop_words: Collection[str] = ()) -> Column:
+    """The stems of a text's words, other than ``stop_words``, joined by single spaces.
 
-
-def stem_words(text: Column) -> Column:
-    """Replace every word of a normalised text by its stem."""
+    Arrow splits and rejoins each batch, so Python sees every distinct word only once.
+    """
     ship_package(SparkSession.active())
-    return F.arrow_udf(_stem_texts, "string")(text)
+    dropped = frozenset(stop_words) | {""}
+
+    def stem_texts(texts: pa.Array) -> pa.Array:
+        words = pc.utf8_split_whitespace(texts)
+        coded = words.values.dictionary_encode()
+        stems = [None if word in dropped else stem(word) for word in coded.dictionary.to_pylist()]
+        stems = pa.array(stems, texts.type)
+        kept = stems.is_valid().to_numpy(zero_copy_only=False)[coded.indices]
+        offsets = np.concatenate(([0], np.cumsum(kept)))[words.offsets]
+        stems = stems.take(coded.indices.filter(kept))
+        stemmed = pa.ListArray.from_arrays(offsets, stems, mask=texts.is_null())
+        return pc.binary_join(stemmed, pa.scalar(" ", texts.type))
+
+    return F.arrow_udf(stem_texts, StringType())(text)

@@ -41,6 +41,9 @@ _BASE_LETTERS = {
 # As arguments of translate(): the marks at the end have no counterpart, which deletes them.
 ACCENTED = "".join(_BASE_LETTERS) + "".join(map(chr, _COMBINING_MARKS))
 UNACCENTED = "".join(_BASE_LETTERS.values())
+_FOLDABLE = "[{}]".format(
+    "".join(f"{chr(span[0])}-{chr(span[-1])}" for span in (*_LATIN_LETTERS, _COMBINING_MARKS))
+)
 
 
 def compose(*steps: Cleaner) -> Cleaner:
@@ -79,7 +82,8 @@ def fold_accents(text: Column) -> Column:
     folded = F.translate(text, ACCENTED, UNACCENTED)
     for letter, spelling in _PLAIN_SPELLINGS.items():
         folded = F.replace(folded, F.lit(letter), F.lit(spelling))
-    return F.when(F.octet_length(text) == F.length(text), text).otherwise(folded)
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.when(beyond_ascii & text.rlike(_FOLDABLE), folded).otherwise(text)
 
 
 def collapse_spaces(text: Column) -> Column:
@@ -92,18 +96,15 @@ def drop_stop_words(text: Column, stop_words: Collection[str]) -> Column:
     return F.array_join(F.filter(F.split(text, " "), lambda word: ~word.isin(*stop_words)), " ")
 
 
-normalize = compose(
-    fill_empty, F.lower, blank_numbers, blank_punctuation, fold_accents, collapse_spaces
-)
+_plain_words = compose(F.lower, blank_numbers, blank_punctuation, fold_accents)
+normalize = compose(fill_empty, _plain_words, collapse_spaces)
 # What uncleaned text gets before its terms are counted.
 lower_only = compose(fill_missing, F.lower)
 
 
 def full_cleaner(stop_words: Collection[str]) -> Cleaner:
     """The cleaner behind all lexical features: fill, normalise, drop stop words and stem."""
-    return compose(
-        fill_missing, normalize, lambda text: drop_stop_words(text, stop_words), stem_words
-    )
+    return compose(fill_missing, _plain_words, lambda text: stem_words(text, stop_words))
 
 
 def words(text: Column) -> Column:

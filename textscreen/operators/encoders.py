@@ -4,6 +4,7 @@ import hashlib
 import re
 import string
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 from typing import Protocol
 
@@ -24,7 +25,7 @@ CONTINUATION = "##"
 LONGEST_WORD = 100
 
 _WORD = re.compile(r"[\S\x1c-\x1f]+")
-_REMEMBERED_CHUNKS = 1 << 18
+_REMEMBERED = 1 << 18
 
 
 class Encoder(Protocol):
@@ -40,6 +41,19 @@ class Encoder(Protocol):
         """For each padded sequence, the last hidden state at position 0: ``width`` numbers."""
 
 
+class _Memo(dict):
+    """Remembers a bounded number of a function's results. Unlike ``lru_cache``, it pickles."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, argument):
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        self[argument] = result = self._function(argument)
+        return result
+
+
 class AttentionEncoder:
     """A table of subword vectors, mixed by one step of attention from the start token."""
 
@@ -55,7 +69,7 @@ class AttentionEncoder:
         self._vectors = to_matrix(rows["weights"], self.width)
         query = self._vectors[np.searchsorted(self._token_ids, self.pieces[START])]
         self._relevance = self._vectors @ query / np.sqrt(self.width)
-        self._spelled: dict[str, list[int]] = {}
+        self._chunks, self._words = _Memo(self._spell_chunk), _Memo(self._spell_word)
         content = repr(self.pieces).encode() + self._vectors.tobytes()
         self.identity = hashlib.sha256(content).hexdigest()
 
@@ -63,7 +77,7 @@ class AttentionEncoder:
         """Arrow cuts the batch at spaces, so Python spells each distinct chunk only once."""
         chunks = pc.ascii_split_whitespace(texts)
         coded = chunks.values.dictionary_encode()
-        spelled = [self._spell_chunk(chunk) for chunk in coded.dictionary.to_pylist()]
+        spelled = [self._chunks[chunk] for chunk in coded.dictionary.to_pylist()]
         spelled = pa.array(spelled, pa.list_(pa.int64())).take(coded.indices)
         bounds = spelled.offsets.to_numpy()[chunks.offsets.to_numpy()]
         frame = np.tile([self.pieces[START], self.pieces[END]], len(texts))
@@ -82,28 +96,21 @@ class AttentionEncoder:
         return counted._replace(values=shares).times(self._vectors)
 
     def _spell_chunk(self, chunk: str) -> list[int]:
-        if chunk not in self._spelled:
-            if len(self._spelled) >= _REMEMBERED_CHUNKS:
-                self._spelled.clear()
-            spaced = "".join(map(_prepare, unicodedata.normalize("NFD", chunk.lower())))
-            words = map(self._spell_word, _WORD.findall(spaced))
-            self._spelled[chunk] = [token_id for word in words for token_id in word]
-        return self._spelled[chunk]
+        spaced = unicodedata.normalize("NFD", chunk.lower()).translate(_PREPARED)
+        return [token_id for word in _WORD.findall(spaced) for token_id in self._words[word]]
 
     def _spell_word(self, word: str) -> list[int]:
         """Take the longest piece from the left each time; a word that gets stuck is unknown."""
-        token_ids, prefix = [], ""
-        while 0 < len(word) <= LONGEST_WORD:
-            lengths = range(len(word), 0, -1)
-            length = next((n for n in lengths if prefix + word[:n] in self.pieces), None)
-            if length is None:
-                break
-            token_ids.append(self.pieces[prefix + word[:length]])
-            word, prefix = word[length:], CONTINUATION
+        token_ids, prefix, length = [], "", len(word)
+        while 0 < length <= LONGEST_WORD:
+            if (token_id := self.pieces.get(prefix + word[:length])) is None:
+                length -= 1
+            else:
+                token_ids.append(token_id)
+                word, prefix, length = word[length:], CONTINUATION, len(word) - length
         return [self.pieces[UNKNOWN]] if word else token_ids
 
 
-@lru_cache(maxsize=1 << 16)
 def _prepare(character: str) -> str:
     """Drop a nonspacing mark, and make a punctuation character a word of its own."""
     category = unicodedata.category(character)
@@ -112,6 +119,9 @@ def _prepare(character: str) -> str:
     return "" if category == "Mn" else character
 
 
+_PREPARED = _Memo(lambda code_point: _prepare(chr(code_point)))
+
+
 class OnnxEncoder:
     """A pretrained transformer that was exported as ``model.onnx`` and ``tokenizer.json``.
 

@@ -4,6 +4,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from textscreen.layout import RECORD_KEY, TEXT_FIELDS
 from textscreen.operators.cleaning import clean_fields
 from textscreen.operators.lookups import small_table
 from textscreen.operators.matrices import from_matrix, to_matrix
-from textscreen.operators.svd import FOR_FEATURES, Accuracy, Svd, fit_svd
+from textscreen.operators.svd import FOR_FEATURES, Accuracy, Svd, fit_svds
 from textscreen.operators.term_matrix import Loadings, TermMatrix, TermSpace
 from textscreen.operators.vocabulary import UNPRUNED, VOCABULARY, Pruning, fit_vocabulary
 from textscreen.schemas import ddl
@@ -50,10 +51,11 @@ class LexicalModel:
 
     def project(self, counts: DataFrame, name: str, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
         """Replace each field's term counts by its vector ``<field>_<name>``."""
+        vectors = {}
         for field, space in self.spaces.items():
-            matrix = TermMatrix(counts, field, space, self.weighting, keys)
-            counts = matrix.times(self.svds[field].loadings, f"{field}_{name}").drop(field)
-        return counts
+            matrix = TermMatrix(field, space, self.weighting, keys)
+            counts, vectors[f"{field}_{name}"] = matrix.times(counts, self.svds[field].loadings)
+        return counts.withColumns(vectors).drop(*self.spaces)
 
     def loadings(self, spark: SparkSession) -> DataFrame:
         """The vocabulary, with each term's ``loadings`` on all components."""
@@ -139,15 +141,20 @@ class TermCounts:
         spaces = _term_spaces(fit_vocabulary(texts, pruning, fields), fields)
         return cls(materialize(_count_fields(texts.select(*keys, *fields), spaces)), spaces, keys)
 
-    def fit(self, weighting: str, rank: int, accuracy: Accuracy = FOR_FEATURES) -> LexicalModel:
-        """Fit each field's projection by itself; the fields' passes run side by side."""
+    def fit(
+        self, weightings: Sequence[str], rank: int, accuracy: Accuracy = FOR_FEATURES
+    ) -> dict[str, LexicalModel]:
+        """A model for each weighting. Every field gets its own projection, in shared passes."""
         matrices = [
-            TermMatrix(self.rows, field, space, weighting, self.keys)
+            TermMatrix(field, space, weighting, self.keys)
+            for weighting in weightings
             for field, space in self.spaces.items()
         ]
-        jobs = [partial(fit_svd, matrix, rank, accuracy) for matrix in matrices]
-        svds = run_concurrently(self.rows.sparkSession, jobs)
-        return LexicalModel(weighting, self.spaces, dict(zip(self.spaces, svds)))
+        svds = batched(fit_svds(self.rows, matrices, rank, accuracy), len(self.spaces))
+        return {
+            weighting: LexicalModel(weighting, self.spaces, dict(zip(self.spaces, fitted)))
+            for weighting, fitted in zip(weightings, svds)
+        }
 
 
 def vectorize_text(
@@ -164,4 +171,4 @@ def vectorize_text(
     """Clean, count and reduce each field, giving ``keys`` and a vector ``<field>_<name>`` each."""
     texts = materialize(clean_fields(corpus.select(*keys, *fields), cleaner, fields))
     counts = TermCounts.of(texts, pruning, fields, keys)
-    return counts.fit(weighting, rank).project(counts.rows, name, keys)
+    return counts.fit([weighting], rank)[weighting].project(counts.rows, name, keys)

@@ -45,6 +45,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join on evenly spread keys for a broadcast, or else a merge join.
+
+    Left to itself, Spark takes an array for a single number and may broadcast the wide side.
+    """
+    return F.broadcast(lookup) if table_bytes(lookup) <= BROADCAST_BYTES else lookup.hint("merge")
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str = "id"
 ) -> DataFrame:

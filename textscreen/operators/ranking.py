@@ -1,5 +1,6 @@
 """Running totals and row numbers over groups that are too large for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,25 +8,43 @@ from pyspark.sql import functions as F
 
 from textscreen.sources.storage import materialize
 
+# A group of at most this many rows is sorted by one task.
+ROWS_PER_TASK = 1_000_000
+
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    amounts: Sequence[str],
+    largest_group: float = math.inf,
 ) -> DataFrame:
     """Add ``running_X`` (up to and including the row) and ``total_X`` for each amount ``X``.
 
     Rows are summed per group of ``keys`` in the given ``order``, which should leave no ties.
 
-    A plain window would sort a whole group in one task. Here the rows are cut into ranges of
-    even size, and each range of a group gets an opening row with the sum of the ranges before
-    it, so every window covers one range only. Range bounds come from a sample, so the ranges are
-    materialized: a retried task must see the same ones.
+    A plain window sorts a whole group in one task, so it is used only if the caller can prove a
+    small ``largest_group``. Otherwise the rows are cut into ranges of even size, and each range of
+    a group gets an opening row with the sum of the ranges before it. Range bounds come from a
+    sample, so the ranges are materialized: a retried task must see the same ones.
     """
+    if largest_group <= ROWS_PER_TASK:
+        group = Window.partitionBy(*keys).orderBy(*order)
+        so_far, whole = group.rowsBetween(*_SO_FAR), group.rowsBetween(*_WHOLE)
+        return rows.withColumns(
+            {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
+            | {f"total_{name}": F.sum(name).over(whole) for name in amounts}
+        )
+
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
     group = Window.partitionBy(*keys).orderBy("_range")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = group.rowsBetween(*_WHOLE)
     openings = (
         ranged.groupBy(*keys, "_range")
         .agg(*(F.sum(name).alias(name) for name in amounts))
@@ -40,7 +59,7 @@ def running_totals(
     so_far = (
         Window.partitionBy(*keys, "_range")
         .orderBy(F.asc_nulls_last("_opening"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(*_SO_FAR)
     )
     running = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
     totals = {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in amounts}

@@ -1,13 +1,16 @@
 """Turn raw score logs, with their retried writes and failed scores, into one score per record."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textscreen.functions.scores import is_probability, ordered_mean
+from textscreen.functions.scores import count_present, is_probability, ordered_mean, row_mean
+from textscreen.operators.lookups import broadcast_if_small
 
 RUN = ("run_id",)
+MAX_MODEL_COLUMNS = 50
 
 
 def usable_scores(log: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
@@ -18,23 +21,47 @@ def usable_scores(log: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
 
 def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``judgement`` by id, leaving out rows that have none."""
-    return rows.join(labels.select("id", "judgement").dropna(), "id")
+    return rows.join(broadcast_if_small(labels.select("id", "judgement").dropna()), "id")
 
 
-def mean_over_states(scores: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
-    """Average each judged record's out-of-fold scores over the shuffles into folds."""
-    return scores.groupBy(*keys, "id", "judgement").agg(
-        ordered_mean("score").alias("score"), F.count("*").cast("int").alias("n_states")
-    )
+def mean_over_states(log: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
+    """Average each record's valid out-of-fold scores over its ``n_states`` shuffles into folds."""
+    return mean_over_folds(log.withColumn("fold", F.lit(0)), keys).drop("n_scores")
 
 
-def mean_over_folds(
-    scores: DataFrame, keys: Sequence[str] = RUN, shown_states: Sequence[int] = ()
-) -> DataFrame:
-    """Average each record's fold scores per shuffle, then the shuffles with equal weight.
+def mean_over_folds(log: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
+    """Average each record's valid fold scores per shuffle, then the shuffles with equal weight.
 
-    The means of the ``shown_states`` are kept too, as ``score_<state>``.
+    Normally each model gets a column, so that one shuffle both drops repeated rows and gathers a
+    record's scores. A log with too many models for that takes two shuffles. Either way, scores
+    are added in a fixed order.
     """
+    valid = log.filter(is_probability(F.col("score")))
+    models = sorted(log.select("random_state", "fold").distinct().take(MAX_MODEL_COLUMNS + 1))
+    if not 0 < len(models) <= MAX_MODEL_COLUMNS:
+        return _mean_by_rows(usable_scores(log, keys), keys)
+
+    columns = {f"model_{place}": model for place, model in enumerate(models)}
+    gathered = valid.groupBy(*keys, "id").agg(
+        *(
+            F.expr(f"max(score) FILTER (WHERE random_state = {state} AND fold = {fold}) AS {name}")
+            for name, (state, fold) in columns.items()
+        )
+    )
+    states = [
+        row_mean(list(map(F.col, names)))
+        for _, names in groupby(columns, lambda name: columns[name].random_state)
+    ]
+    return gathered.select(
+        *keys,
+        "id",
+        row_mean(states).alias("score"),
+        count_present(states).alias("n_states"),
+        count_present(list(map(F.col, columns))).alias("n_scores"),
+    )
+
+
+def _mean_by_rows(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     per_state = (
         scores.repartition(*keys, "id")
         .groupBy(*keys, "id", "random_state")
@@ -44,23 +71,17 @@ def mean_over_folds(
         ordered_mean("score").alias("score"),
         F.count("*").cast("int").alias("n_states"),
         F.sum("n_scores").cast("int").alias("n_scores"),
-        *_state_columns(shown_states),
     )
 
 
 def state_matrix(log: DataFrame, states: Sequence[int], keys: Sequence[str] = RUN) -> DataFrame:
     """One row per record, with each shuffle's valid score in a column ``score_<state>``."""
-    if not states:
-        return log.select(*keys, "id").distinct()
-    return log.groupBy(*keys, "id").agg(*_state_columns(states))
-
-
-def _state_columns(states: Sequence[int]) -> list[Column]:
     score = F.when(is_probability(F.col("score")), F.col("score"))
-    return [
+    columns = [
         F.max(F.when(F.col("random_state") == state, score)).alias(f"score_{state}")
         for state in states
     ]
+    return log.groupBy(*keys, "id").agg(*columns) if columns else log.select(*keys, "id").distinct()
 
 
 def fold_coverage(log: DataFrame, labels: DataFrame, runs: DataFrame) -> DataFrame:

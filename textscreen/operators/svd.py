@@ -6,19 +6,26 @@ and the loadings of rare terms stay in a table.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from textscreen.operators.matrices import NOISE, leading_eigenpairs, orientation
-from textscreen.operators.term_matrix import Loadings, TermMatrix
+from textscreen.operators.term_matrix import (
+    GramProduct,
+    Loadings,
+    TermMatrix,
+    frequent_gram_products,
+)
 
 logger = logging.getLogger(__name__)
 
 # Directions searched for beyond the rank, which speed up convergence of the weakest wanted ones.
 OVERSAMPLING = 16
 # The search space is cut back to its best directions when it holds this many numbers.
-SEARCH_SPACE_SIZE = 1 << 22
+SEARCH_SPACE_SIZE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -47,55 +54,85 @@ class Svd:
     converged: bool
 
 
-def fit_svd(matrix: TermMatrix, rank: int, accuracy: Accuracy = FOR_FEATURES) -> Svd:
-    """Fit the frequent terms first, then let any rare terms correct the directions found."""
-    svd = _fit_frequent_terms(matrix, rank, accuracy)
-    if matrix.space.rare is not None:
-        svd = _refine_with_rare_terms(matrix, svd.loadings.frequent, rank, accuracy)
-    if not svd.converged:
-        logger.warning("The SVD of %s did not converge: %s", matrix.field, accuracy)
-    loadings = svd.loadings.times(orientation(svd.loadings.frequent, rank))
-    return Svd(svd.singular_values[:rank], loadings, svd.energy, svd.converged)
-
-
-def _fit_frequent_terms(matrix: TermMatrix, rank: int, accuracy: Accuracy) -> Svd:
-    """Restarted block Lanczos: each pass adds the residuals of the best directions to the search."""
-    df = matrix.space.frequent["df"].to_numpy()
-    width = rank + OVERSAMPLING
-    n_kept = max(2 * width, SEARCH_SPACE_SIZE // max(1, len(df)))
-    basis = image = np.zeros((len(df), 0))
-    probe = np.random.default_rng(0).standard_normal((len(df), width)) * df[:, None]
+def fit_svds(
+    rows: DataFrame, matrices: Sequence[TermMatrix], rank: int, accuracy: Accuracy = FOR_FEATURES
+) -> list[Svd]:
+    """Fit several matrices over the same ``rows``, sharing the passes over them.
+
+    The frequent terms are fitted first, and any rare terms then correct the directions found.
+    """
+    searches = [_Search(matrix, rank) for matrix in matrices]
     for _ in range(accuracy.max_passes):
-        # One projection leaves rounding errors as large as a tiny residual; the second removes them.
+        unfinished = [search for search in searches if search.residual > accuracy.tolerance]
+        if not unfinished:
+            break
+        probes = [search.next_probe() for search in unfinished]
+        products = frequent_gram_products(rows, [search.matrix for search in unfinished], probes)
+        for search, probe, product in zip(unfinished, probes, products):
+            search.absorb(probe, product)
+    return [_finish(rows, search, accuracy) for search in searches]
+
+
+class _Search:
+    """Restarted block Lanczos: each pass adds the best directions' residuals to the search space."""
+
+    def __init__(self, matrix: TermMatrix, rank: int):
+        df = matrix.space.frequent["df"].to_numpy()
+        self.matrix, self.rank, self.width = matrix, rank, rank + OVERSAMPLING
+        self.basis = self._image = np.zeros((len(df), 0))
+        self.eigenvalues, self.energy, self.residual = np.zeros(0), 0.0, np.inf
+        self._n_kept = max(2 * self.width, SEARCH_SPACE_SIZE // max(1, len(df)))
+        self._directions = np.random.default_rng(0).normal(0, df[:, None], (len(df), self.width))
+
+    def next_probe(self) -> np.ndarray:
+        """Orthonormal directions that the search space doesn't hold yet."""
+        probe = self._directions
+        # One projection leaves rounding errors as large as a tiny residual; a second removes them.
         for _ in range(2):
-            probe -= basis @ (basis.T @ probe)
+            probe = probe - self.basis @ (self.basis.T @ probe)
             probe = probe @ _whitening(probe.T @ probe)
-        probe_image, _, energy = matrix.frequent_gram_times(probe)
-        basis, image = np.hstack([basis, probe]), np.hstack([image, probe_image.frequent])
-        values, rotation = leading_eigenpairs(basis.T @ image, n_kept)
-        basis, image = basis @ rotation, image @ rotation
-        probe = image[:, :width] / values[:width] - basis[:, :width]
-        converged = bool(np.all(np.linalg.norm(probe[:, :rank], axis=0) <= accuracy.tolerance))
-        if converged:
-            break
-    return Svd(np.sqrt(values[:width]), Loadings(basis[:, :width]), energy, converged)
+        return probe
+
+    def absorb(self, probe: np.ndarray, product: GramProduct) -> None:
+        """Extend the search space by a probe whose product is known, and rotate it best first."""
+        basis = np.hstack([self.basis, probe])
+        image = np.hstack([self._image, product.image.frequent])
+        self.eigenvalues, rotation = leading_eigenpairs(basis.T @ image, self._n_kept)
+        self.basis, self._image, self.energy = basis @ rotation, image @ rotation, product.energy
+        best = slice(self.width)
+        residuals = self._image[:, best] / self.eigenvalues[best] - self.basis[:, best]
+        lengths = np.linalg.norm(residuals, axis=0)
+        self.residual = lengths[: self.rank].max(initial=0.0)
+        self._directions = residuals[:, lengths > NOISE]
+
+
+def _finish(rows: DataFrame, search: _Search, accuracy: Accuracy) -> Svd:
+    matrix, rank = search.matrix, search.rank
+    loadings = Loadings(search.basis[:, : search.width])
+    if matrix.space.rare is None:
+        converged = bool(search.residual <= accuracy.tolerance)
+        svd = Svd(np.sqrt(search.eigenvalues[:rank]), loadings, search.energy, converged)
+    else:
+        svd = _refine_with_rare_terms(rows, matrix, loadings, rank, accuracy)
+    if not svd.converged:
+        logger.warning("The %s SVD of %s fell short of %s", matrix.weighting, matrix.field, accuracy)
+    return replace(svd, loadings=svd.loadings.times(orientation(svd.loadings.frequent, rank)))
 
 
 def _refine_with_rare_terms(
-    matrix: TermMatrix, start: np.ndarray, rank: int, accuracy: Accuracy
+    rows: DataFrame, matrix: TermMatrix, start: Loadings, rank: int, accuracy: Accuracy
 ) -> Svd:
     """Subspace iteration on the whole matrix. Only small Gram matrices leave the cluster.
 
-    The first pass gives the rare terms their loadings, so there are at least two.
+    The first pass gives the rare terms their loadings. Its random extra columns find any strong
+    direction that consists of rare terms alone.
     """
-    loadings = Loadings(start)
-    if start.shape[1] < rank + OVERSAMPLING:
-        loadings = loadings.widened(matrix.space.rare, rank + OVERSAMPLING)
-    image, _, energy = matrix.gram_times(loadings)
+    width = max(start.width, rank) + OVERSAMPLING
+    image = matrix.gram_times(rows, start.widened(matrix.space.rare, width)).image
     image_gram = image.gram()
     for _ in range(accuracy.max_passes):
         loadings = image.times(_whitening(image_gram))
-        image, product_gram, _ = matrix.gram_times(loadings)
+        image, product_gram, energy = matrix.gram_times(rows, loadings)
         image_gram = image.gram()
         values, rotation = leading_eigenpairs(product_gram, rank)
         squared_residuals = np.diag(rotation.T @ image_gram @ rotation) / values**2 - 1.0

@@ -1,4 +1,4 @@
-"""One text field's record-by-term matrix, with the products that an SVD needs.
+"""A text field's record-by-term matrix, with the products that an SVD needs.
 
 The most frequent terms, of which there is a fixed maximum, are broadcast, so their entries never
 leave their record's row. A pruned vocabulary normally has no others. Any rarer terms stay in a
@@ -7,7 +7,8 @@ table and meet their records in a join, which has no hot keys because those are
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from textscreen.sources.storage import materialize
 
 FREQUENT_TERMS = 1 << 15
 FREQUENT_TERM_BYTES = 1024
-WEIGHTINGS = ("count", "tfidf")
+WEIGHTINGS = ("tfidf", "count")
 
 _COUNTED = "slots array<int>, counts array<int>, rare_terms array<string>, rare_counts array<int>"
 
@@ -51,7 +52,8 @@ class TermSpace:
 
     def count(self, text: Column) -> Column:
         """A text's term counts: frequent terms by their row in ``frequent``, others by name."""
-        frequent, has_rare = broadcast(self.frequent["term"].combine_chunks()), self.rare is not None
+        frequent = broadcast(self.frequent["term"].combine_chunks())
+        has_rare = self.rare is not None
 
         def count_terms(texts: pa.Array) -> pa.Array:
             return _count_terms(texts, frequent.value, has_rare)
@@ -81,7 +83,7 @@ def _count_terms(texts: pa.ListArray, frequent: pa.Array, has_rare: bool) -> pa.
 class Loadings:
     """A matrix with a row per term: an array for the frequent terms, a table for the rare ones.
 
-    The table has ``term`` and ``loadings``; a term that it lacks has a row of zeros.
+    The table has ``term``, ``idf`` and ``loadings``. Without it, the rare terms' rows are zero.
     """
 
     frequent: np.ndarray
@@ -109,7 +111,7 @@ class Loadings:
             F.sequence(F.lit(0), F.lit(width - 1)),
             lambda slot: F.when(slot >= self.width, F.hash("term", slot) / 2.0**31).otherwise(0.0),
         )
-        rare = rare_terms.select("term", noise.alias("loadings"))
+        rare = rare_terms.select("term", "idf", noise.alias("loadings"))
         return Loadings(self.frequent @ np.eye(self.width, width), rare)
 
     def gram(self) -> np.ndarray:
@@ -125,14 +127,21 @@ class Loadings:
         return gram + sum_over_batches(self.rare.select("loadings"), contribution, [gram.shape])[0]
 
 
+class GramProduct(NamedTuple):
+    """With ``Y = X @ loadings``: ``X.T @ Y``, ``Y.T @ Y`` and the sum of ``X``'s squared entries."""
+
+    image: Loadings
+    gram: np.ndarray
+    energy: float
+
+
 @dataclass(frozen=True)
 class TermMatrix:
-    """The matrix ``X`` whose rows are in the column ``field``, as ``TermSpace.count`` gave them.
+    """The matrix ``X`` whose rows a table holds in the column ``field``, from ``TermSpace.count``.
 
     With the weighting ``tfidf``, counts are multiplied by the idf and rows scaled to unit length.
     """
 
-    rows: DataFrame
     field: str
     space: TermSpace
     weighting: str
@@ -142,90 +151,90 @@ class TermMatrix:
         if self.weighting not in WEIGHTINGS:
             raise ValueError(f"Unknown weighting {self.weighting!r}; choose from {WEIGHTINGS}")
 
-    def times(self, loadings: Loadings, output: str) -> DataFrame:
-        """The rows with their part of ``X @ loadings`` added as the column ``output``."""
-        rows = self._with_rare_part(loadings).withColumn(output, self._product(loadings.frequent))
-        return rows.drop("_rare_part", "_rare_energy")
+    @property
+    def idf(self) -> np.ndarray | None:
+        """The frequent terms' idf, if the weighting uses it."""
+        return self.space.frequent["idf"].to_numpy() if self.weighting == "tfidf" else None
 
-    def gram_times(self, loadings: Loadings) -> tuple[Loadings, np.ndarray, float]:
-        """With ``Y = X @ loadings``: ``X.T @ Y``, ``Y.T @ Y`` and the sum of ``X``'s squares."""
-        rows = self._with_rare_part(loadings)
-        if self.space.rare is None:
-            return self._sweep(rows, loadings.frequent)
-        rows = materialize(rows.select(self.field, "_rare_part", "_rare_energy"))
-        image, gram, energy = self._sweep(rows, loadings.frequent)
-        scaled = rows.filter(F.col("_rare_energy") > 0).withColumn(
-            "_scaled", self._product(loadings.frequent, scale_twice=True)
+    def times(self, rows: DataFrame, loadings: Loadings) -> tuple[DataFrame, Column]:
+        """``rows`` with what their rare terms contribute, and the column ``X @ loadings`` over them."""
+        return self._with_rare_part(rows, loadings), self._product(loadings.frequent)
+
+    def gram_times(self, rows: DataFrame, loadings: Loadings) -> GramProduct:
+        """The product over all terms of a matrix that has rare ones."""
+        rows = materialize(self._with_rare_part(rows.select(*self.keys, self.field), loadings))
+        (product,) = frequent_gram_products(rows, [self], [loadings.frequent])
+        scaled = rows.filter(F.col(self.field)["rare_energy"] > 0).withColumn(
+            "scaled", self._product(loadings.frequent, scale_twice=True)
         )
-        rare = self._rare_entries(scaled, "_scaled").groupBy("term")
-        rare = rare.agg(_weighted_sum("_scaled", loadings.width).alias("loadings"))
-        return Loadings(image.frequent, materialize(rare)), gram, energy
-
-    def frequent_gram_times(self, loadings: np.ndarray) -> tuple[Loadings, np.ndarray, float]:
-        """``gram_times`` for the columns of the frequent terms alone: one pass and no join."""
-        return self._sweep(self._frequent_rows, loadings)
-
-    @cached_property
-    def _frequent_rows(self) -> DataFrame:
-        if self.space.rare is None or self.weighting == "count":
-            return _without_rare_part(self.rows)
-        return materialize(self._with_rare_part(Loadings(np.zeros((0, 0)))))
-
-    @cached_property
-    def _idf(self) -> np.ndarray | None:
-        return self.space.frequent["idf"].to_numpy() if self.weighting == "tfidf" else None
+        rare = (
+            self._rare_entries(scaled, ["scaled"], self.space.rare.select("term", "idf"))
+            .groupBy("term", "idf")
+            .agg(_weighted_sum("scaled", loadings.width).alias("loadings"))
+        )
+        return product._replace(image=Loadings(product.image.frequent, materialize(rare)))
 
-    def _rare_entries(self, rows: DataFrame, *kept: str) -> DataFrame:
-        """One row of ``kept``, ``term`` and its unscaled ``weight`` per rare term of each row."""
-        counted = F.col(self.field)
-        entry = F.arrays_zip(counted["rare_terms"], counted["rare_counts"])
-        entries = rows.select(*kept, F.inline(entry).alias("term", "weight"))
-        entries = entries.join(self.space.rare.select("term", "idf"), "term")
-        weight = F.col("weight") * (F.col("idf") if self.weighting == "tfidf" else 1.0)
-        return entries.select(*kept, "term", weight.alias("weight"))
-
-    def _with_rare_part(self, loadings: Loadings) -> DataFrame:
-        """Add what each row's rare terms contribute to its product and to its squared length."""
+    def _rare_entries(self, rows: DataFrame, kept: Sequence[str], rare: DataFrame) -> DataFrame:
+        """Per rare term of each row: ``kept``, the term's row of ``rare`` and its unscaled weight."""
+        entry = F.arrays_zip(F.col(self.field)["rare_terms"], F.col(self.field)["rare_counts"])
+        entries = rows.select(*kept, F.inline(entry).alias("term", "count"))
+        weight = F.col("count") * (F.col("idf") if self.weighting == "tfidf" else 1.0)
+        return entries.join(rare.hint("merge"), "term").withColumn("weight", weight)
+
+    def _with_rare_part(self, rows: DataFrame, loadings: Loadings) -> DataFrame:
+        """Add to each row's counts what its rare terms add to its product and its squared length."""
         if self.space.rare is None:
-            return _without_rare_part(self.rows)
-        entries, part = self._rare_entries(self.rows, *self.keys), F.lit(None).cast("array<double>")
-        if loadings.rare is not None:
-            entries = entries.join(loadings.rare.select("term", "loadings").hint("merge"), "term")
+            return rows
+        if loadings.rare is None:
+            rare, part = self.space.rare.select("term", "idf"), F.lit(None).cast("array<double>")
+        else:
+            rare = loadings.rare.select("term", "idf", "loadings")
             part = _weighted_sum("loadings", loadings.width)
-        parts = entries.groupBy(*self.keys).agg(
-            part.alias("_rare_part"), F.sum(F.col("weight") ** 2).alias("_rare_energy")
+        parts = (
+            self._rare_entries(rows, self.keys, rare)
+            .groupBy(*self.keys)
+            .agg(part.alias("_part"), F.sum(F.col("weight") ** 2).alias("_energy"))
+        )
+        counted = F.col(self.field).withField("rare_part", F.col("_part"))
+        return (
+            rows.join(parts.hint("merge"), list(self.keys), "left")
+            .withColumn(self.field, counted.withField("rare_energy", F.col("_energy")))
+            .drop("_part", "_energy")
         )
-        return self.rows.join(parts.hint("merge"), list(self.keys), "left")
 
     def _product(self, loadings: np.ndarray, scale_twice: bool = False) -> Column:
         """Each row's product; scaled twice, it can be multiplied by the row's unscaled weights."""
-        shared = broadcast((self._idf, loadings))
+        shared = broadcast((self.idf, loadings))
 
-        def multiply(counted: pa.Array, rare_part: pa.Array, rare_energy: pa.Array) -> pa.Array:
-            _, product, scale = _multiply(counted, rare_part, rare_energy, *shared.value)
-            return from_matrix(product * scale[:, None] if scale_twice else product)
+        def multiply(counted: pa.Array) -> pa.Array:
+            batch = _multiply(counted, *shared.value)
+            return from_matrix(batch.product * batch.scale[:, None] if scale_twice else batch.product)
 
-        return F.arrow_udf(multiply, "array<double>")(self.field, "_rare_part", "_rare_energy")
+        return F.arrow_udf(multiply, "array<double>")(self.field)
 
-    def _sweep(self, rows: DataFrame, loadings: np.ndarray) -> tuple[Loadings, np.ndarray, float]:
-        shared, (n_terms, width) = broadcast((self._idf, loadings)), loadings.shape
-
-        def contribution(batch: pa.RecordBatch) -> list[np.ndarray]:
-            weights, product, scale = _multiply(*batch.columns, *shared.value)
-            rare_energy = batch["_rare_energy"].fill_null(0.0).to_numpy() @ scale**2
-            image = weights.transposed(n_terms).times(product)
-            return [image, product.T @ product, weights.values @ weights.values + rare_energy]
 
-        rows = rows.select(self.field, "_rare_part", "_rare_energy")
-        image, gram, energy = sum_over_batches(rows, contribution, [loadings.shape, (width,) * 2, ()])
-        shared.destroy()
-        return Loadings(image), gram, float(energy)
+def frequent_gram_products(
+    rows: DataFrame, matrices: Sequence[TermMatrix], loadings: Sequence[np.ndarray]
+) -> list[GramProduct]:
+    """Several matrices' products, with images for the frequent terms only, in one shared pass."""
+    shared = broadcast([(m.field, m.idf, block) for m, block in zip(matrices, loadings)])
 
+    def contribution(counts: pa.RecordBatch) -> list[np.ndarray | float]:
+        sums = []
+        for field, idf, block in shared.value:
+            batch = _multiply(counts[field], idf, block)
+            image = batch.weights.transposed(len(block)).times(batch.product)
+            sums += [image, batch.product.T @ batch.product, batch.energy]
+        return sums
 
-def _without_rare_part(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {"_rare_part": F.lit(None).cast("array<double>"), "_rare_energy": F.lit(0.0)}
-    )
+    fields = sorted({matrix.field for matrix in matrices})
+    shapes = [shape for block in loadings for shape in (block.shape, block.shape[1:] * 2, ())]
+    totals = sum_over_batches(rows.select(fields), contribution, shapes)
+    shared.destroy()
+    return [
+        GramProduct(Loadings(image), gram, float(energy))
+        for image, gram, energy in batched(totals, 3)
+    ]
 
 
 def _weighted_sum(vector: str, width: int) -> Column:
@@ -233,26 +242,31 @@ def _weighted_sum(vector: str, width: int) -> Column:
     return F.expr(f"array({', '.join(f'sum(weight * {vector}[{i}])' for i in range(width))})")
 
 
-def _multiply(
-    counted: pa.StructArray,
-    rare_part: pa.ListArray,
-    rare_energy: pa.Array,
-    idf: np.ndarray | None,
-    loadings: np.ndarray,
-) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """A batch's weights of the frequent terms, its rows of the product, and each row's scale."""
-    slots, counts = counted.field("slots"), counted.field("counts")
-    offsets = slots.offsets.to_numpy()
-    weights = SparseRows(
-        offsets - offsets[0], slots.flatten().to_numpy(), counts.flatten().to_numpy().astype(float)
-    )
-    scale = np.ones(len(counted))
+class _Batch(NamedTuple):
+    weights: SparseRows
+    scale: np.ndarray
+    product: np.ndarray
+    energy: float
+
+
+def _multiply(counted: pa.StructArray, idf: np.ndarray | None, loadings: np.ndarray) -> _Batch:
+    """Weight one batch of rows and multiply it by the loadings."""
+    slots, counts = counted.field("slots"), counted.field("counts").flatten().to_numpy()
+    offsets, columns = slots.offsets.to_numpy(), slots.flatten().to_numpy()
+    weights = SparseRows(offsets - offsets[0], columns, counts * (1.0 if idf is None else idf[columns]))
+    has_rare = "rare_part" in counted.type.names
+
+    rows, scale = weights.rows(), np.ones(len(counted))
+    energy = np.bincount(rows, weights.values**2, len(counted))
+    if has_rare:
+        energy = energy + counted.field("rare_energy").fill_null(0.0).to_numpy()
     if idf is not None:
-        rows, values = weights.rows(), weights.values * idf[weights.columns]
-        energy = np.bincount(rows, values**2, len(counted)) + rare_energy.fill_null(0.0).to_numpy()
         np.divide(1.0, np.sqrt(energy), out=scale, where=energy > 0)
-        weights = weights._replace(values=values * scale[rows])
+        weights = weights._replace(values=weights.values * scale[rows])
+
     product = weights.times(loadings)
-    has_part = rare_part.is_valid().to_numpy(zero_copy_only=False)
-    product[has_part] += to_matrix(rare_part, loadings.shape[1]) * scale[has_part, None]
-    return weights, product, scale
+    if has_rare:
+        part = counted.field("rare_part")
+        has_part = part.is_valid().to_numpy(zero_copy_only=False)
+        product[has_part] += to_matrix(part, loadings.shape[1]) * scale[has_part, None]
+    return _Batch(weights, scale, product, energy @ scale**2)

@@ -1,11 +1,12 @@
 """Choose decision thresholds by F-beta.
 
 Every function takes rows of ``judgement`` (0 or 1) and a valid ``score``, and treats each group
-of ``keys`` by itself. A record is flagged if its score is at least the threshold.
+of ``keys`` by itself. A record is flagged if its score is at least the threshold, and of equally
+good thresholds the highest wins.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,24 +18,10 @@ from textscreen.sources.storage import materialize
 
 COUNTS = ("tp", "fp", "fn", "tn")
 
-
-def _class_counts() -> list[Column]:
-    return [
-        F.count_if(F.col("judgement") == 1).alias("pos"),
-        F.count_if(F.col("judgement") == 0).alias("neg"),
-    ]
-
-
-def _sweep(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the confusion counts at each ``threshold``, given its own ``pos`` and ``neg`` counts."""
-    swept = running_totals(levels, keys, [F.desc("threshold")], ["pos", "neg"])
-    return swept.select(
-        *levels.columns,
-        F.col("running_pos").alias("tp"),
-        F.col("running_neg").alias("fp"),
-        (F.col("total_pos") - F.col("running_pos")).alias("fn"),
-        (F.col("total_neg") - F.col("running_neg")).alias("tn"),
-    )
+# Scores are binned by their log odds, which resolves small and large probabilities alike.
+BINS_PER_LOG_ODDS = 16
+LARGEST_LOG_ODDS = 40
+N_BINS = 2 * LARGEST_LOG_ODDS * BINS_PER_LOG_ODDS + 1
 
 
 def with_fbeta(counts: DataFrame, beta: float = BETA) -> DataFrame:
@@ -42,88 +29,64 @@ def with_fbeta(counts: DataFrame, beta: float = BETA) -> DataFrame:
     return counts.withColumn("fbeta", fbeta(F.col("tp"), F.col("fp"), F.col("fn"), beta))
 
 
-def _best_point(merit: Column, *columns: str) -> Column:
-    """Aggregate: the point with the highest merit, ties to the highest threshold."""
-    return F.max(F.struct(merit.alias("merit"), "threshold", *columns)).alias("best")
-
-
 def sweep_thresholds(scored: DataFrame, keys: Sequence[str], beta: float = BETA) -> DataFrame:
-    """Confusion counts and F-beta at every distinct score.
+    """Confusion counts and ``fbeta`` with every distinct score as the ``threshold``.
 
     ``pos`` and ``neg`` count the records that have exactly that score.
     """
-    levels = scored.groupBy(*keys, F.col("score").alias("threshold")).agg(*_class_counts())
-    return with_fbeta(_sweep(levels, keys), beta)
+    levels = scored.groupBy(*keys, F.col("score").alias("threshold")).agg(*_counts(_classes()))
+    swept = running_totals(levels, keys, [F.desc("threshold")], ["pos", "neg"])
+    return with_fbeta(swept.withColumns(_confusion()).select(*levels.columns, *COUNTS), beta)
+
+
+def assess_scores(scored: DataFrame, keys: Sequence[str], beta: float = BETA) -> DataFrame:
+    """The result of ``tune_threshold`` and the ROC ``auc``, from one sweep over all scores.
+
+    ``auc`` counts a tied pair as one half, and is null if a class is absent.
+    """
+    pairs_won = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2))
+    auc = F.try_divide(pairs_won, F.sum("pos").cast("double") * F.sum("neg"))
+    return _best_points(sweep_thresholds(scored, keys, beta), keys, beta, auc=auc)
 
 
 def tune_threshold(scored: DataFrame, keys: Sequence[str], beta: float = BETA) -> DataFrame:
-    """Each group's best ``threshold`` with its counts and ``fbeta``, and the group's ROC ``auc``.
+    """Each group's best ``threshold`` among its distinct scores, with its counts and ``fbeta``.
 
-    Every distinct score is tried, so the optimum is exact. ``auc`` counts a tied pair as one half
-    and is null if a class is absent.
+    The optimum is exact, yet the scores are not sorted. A histogram bounds the F-beta within each
+    of its bins, and only the scores in the few bins that could hold the optimum are tried.
     """
-    pairs_won = F.sum(F.col("neg").cast("decimal(19,0)") * (2 * F.col("tp") - F.col("pos")))
-    pairs = 2.0 * F.sum("pos") * F.sum("neg")
-    return (
-        sweep_thresholds(scored, keys, beta)
-        .groupBy(*keys)
-        .agg(
-            _best_point(F.col("fbeta"), *COUNTS, "fbeta"),
-            F.try_divide(pairs_won.cast("double"), pairs).alias("auc"),
-        )
-        .filter(F.col("best").isNotNull())
-        .select(*keys, "best.*", "auc")
-        .drop("merit")
-    )
+    binned = _with_bin(materialize(scored.select(*keys, "judgement", "score")))
+    histogram = binned.groupBy(*keys, "bin").agg(*_counts(_classes()))
+    curve = _search_bins(binned, histogram, keys, keys, _classes(), beta)
+    return _best_points(with_fbeta(curve.withColumns(_confusion()), beta), keys, beta)
 
 
 def tune_on_other_folds(scored: DataFrame, keys: Sequence[str], beta: float = BETA) -> DataFrame:
-    """Judge each ``fold`` at the threshold that is best for the group's other folds.
+    """Judge each ``fold`` at the threshold that is best for the group's other folds together.
 
-    The other folds' counts are the pooled counts less the fold's own, so no record is copied per
-    fold. Only the candidates are: a best threshold is the score of a positive or, if there is no
-    positive, the top score.
+    Only the histogram and the scores in promising bins are copied for each fold.
     """
-    levels = materialize(
-        scored.groupBy(*keys, "fold", F.col("score").alias("threshold")).agg(*_class_counts())
-    )
-    tops = materialize(levels.groupBy(*keys, "fold").agg(F.max("threshold").alias("threshold")))
-    pooled = (
-        levels.unionByName(tops.withColumn("is_top", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*keys, "threshold")
-        .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.max("is_top").alias("is_top"))
-    )
-    pooled_counts = ("pos", "neg", "tp", "fp", "fn")
-    candidates = (
-        _sweep(pooled, keys)
-        .filter((F.col("pos") > 0) | F.col("is_top"))
-        .select(*keys, "threshold", *(F.col(name).alias(f"all_{name}") for name in pooled_counts))
-    )
-    own = (
-        join_lookup(candidates, tops.drop("threshold"), keys, salt_by="threshold")
-        .unionByName(levels, allowMissingColumns=True)
-        .groupBy(*keys, "fold", "threshold")
-        .agg(
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("pos", "neg")),
-            *(F.max(f"all_{name}").alias(f"all_{name}") for name in pooled_counts),
-        )
-    )
-    others = {name: F.col(f"all_{name}") - F.col(name) for name in pooled_counts}
-    judged = (
-        _sweep(own, [*keys, "fold"])
-        .filter(others["pos"] + others["neg"] > 0)
-        .groupBy(*keys, "fold")
-        .agg(_best_point(fbeta(others["tp"], others["fp"], others["fn"], beta), *COUNTS))
-        .select(*keys, "fold", "best.*")
-        .drop("merit")
+    binned = _with_bin(materialize(scored.selectExpr(*keys, "fold AS home", "judgement", "score")))
+    per_fold = materialize(binned.groupBy(*keys, "home", "judgement", "bin").count())
+    folds = per_fold.selectExpr(*keys, "home AS fold").distinct()
+    is_own = F.col("home") == F.col("fold")
+    sides = {name: ~is_own & holds for name, holds in _classes().items()}
+    sides |= {f"own_{name}": is_own & holds for name, holds in _classes().items()}
+    histogram = (
+        join_lookup(per_fold, folds, keys, salt_by="bin")
+        .groupBy(*keys, "fold", "bin")
+        .agg(*_counts(sides, weight=F.col("count")))
     )
-    return with_fbeta(judged, beta)
+    curve = _search_bins(binned, histogram, keys, [*keys, "fold"], sides, beta)
+    candidates = curve.filter(F.col("pos") + F.col("neg") > 0).withColumns(_confusion())
+    judged = with_fbeta(candidates, beta).withColumns(_confusion("own_pos", "own_neg"))
+    return _best_points(judged, [*keys, "fold"], beta)
 
 
 def tune_threshold_approximately(
     scored: DataFrame, keys: Sequence[str], tolerance: float = 0.005, beta: float = BETA
 ) -> DataFrame:
-    """A threshold whose F-beta is within ``tolerance`` of the best, found without a sort.
+    """A threshold within ``tolerance`` of the best F-beta, in two passes however the scores lie.
 
     The candidates are quantiles of the positives' scores. Raising the best threshold to the next
     candidate adds no false positive and loses less than one quantile step of recall, which costs
@@ -132,16 +95,15 @@ def tune_threshold_approximately(
     recall_step = tolerance / (1 + 1 / beta**2)
     halvings = math.ceil(math.log2(2 / recall_step))
     n_candidates = 2**halvings
-    quantiles = [step / (n_candidates - 1) for step in range(n_candidates)]
-    scored = materialize(scored.select(*keys, "id", "judgement", "score"))
+    scored = materialize(scored.select(*keys, "judgement", "score"))
 
+    quantiles = ", ".join(f"{step} / {n_candidates - 1}" for step in range(n_candidates))
     positive_score = F.when(F.col("judgement") == 1, F.col("score"))
-    grid = F.expr(f"array({', '.join(f'{quantile!r}D' for quantile in quantiles)})")
-    sketched = F.percentile_approx(positive_score, grid, 4 * n_candidates)
+    sketched = F.percentile_approx(positive_score, F.expr(f"array({quantiles})"), 4 * n_candidates)
     edges = materialize(scored.groupBy(*keys).agg(sketched.alias("edges")))
 
     # Binary search for the highest candidate that the score reaches; 0 stands in below them all.
-    placed = join_lookup(scored, edges, keys).withColumn("slot", F.lit(0))
+    placed = join_lookup(scored, edges, keys, salt_by="score").withColumn("slot", F.lit(0))
     for halving in reversed(range(halvings)):
         probe = F.col("slot") + 2**halving
         reached = F.get("edges", probe) <= F.col("score")
@@ -149,19 +111,76 @@ def tune_threshold_approximately(
     edge = F.get("edges", F.col("slot"))
     threshold = F.when(edge <= F.col("score"), edge).otherwise(0.0).alias("threshold")
 
-    group = Window.partitionBy(*keys)
-    flagged = group.orderBy(F.desc("threshold"))
-    curve = (
-        placed.groupBy(*keys, threshold)
-        .agg(*_class_counts())
-        .withColumns({"tp": F.sum("pos").over(flagged), "fp": F.sum("neg").over(flagged)})
-        .withColumn("fn", F.sum("pos").over(group) - F.col("tp"))
-        .withColumn("tn", F.sum("neg").over(group) - F.col("fp"))
+    levels = placed.groupBy(*keys, threshold).agg(*_counts(_classes()))
+    swept = running_totals(levels, keys, [F.desc("threshold")], ["pos", "neg"], n_candidates + 1)
+    return _best_points(with_fbeta(swept.withColumns(_confusion()), beta), keys, beta)
+
+
+def _classes() -> dict[str, Column]:
+    return {"pos": F.col("judgement") == 1, "neg": F.col("judgement") == 0}
+
+
+def _counts(conditions: Mapping[str, Column], weight: Column | int = 1) -> list[Column]:
+    return [F.sum(F.when(holds, weight).otherwise(0)).alias(name) for name, holds in conditions.items()]
+
+
+def _confusion(pos: str = "pos", neg: str = "neg") -> dict[str, Column]:
+    """The confusion counts, from running totals of the two classes by falling score."""
+    return {
+        "tp": F.col(f"running_{pos}"),
+        "fp": F.col(f"running_{neg}"),
+        "fn": F.col(f"total_{pos}") - F.col(f"running_{pos}"),
+        "tn": F.col(f"total_{neg}") - F.col(f"running_{neg}"),
+    }
+
+
+def _best_points(curve: DataFrame, keys: Sequence[str], beta: float, **also: Column) -> DataFrame:
+    """Each group's point with the highest ``fbeta``, and any aggregates given as ``also``."""
+    best = F.max_by(F.struct("threshold", *COUNTS), F.struct("fbeta", "threshold")).alias("best")
+    points = curve.groupBy(*keys).agg(best, *(column.alias(name) for name, column in also.items()))
+    return with_fbeta(points.dropna(subset="best").select(*keys, "best.*", *also), beta)
+
+
+def _with_bin(scored: DataFrame) -> DataFrame:
+    floor = F.lit(math.exp(-LARGEST_LOG_ODDS))
+    odds = F.greatest("score", floor) / F.greatest(1.0 - F.col("score"), floor)
+    return scored.withColumn("bin", F.floor(F.log(odds) * BINS_PER_LOG_ODDS))
+
+
+def _search_bins(
+    binned: DataFrame,
+    histogram: DataFrame,
+    join_keys: Sequence[str],
+    keys: Sequence[str],
+    sides: Mapping[str, Column],
+    beta: float,
+) -> DataFrame:
+    """Running totals of ``sides`` at each distinct score of the bins that may hold the optimum.
+
+    No threshold in a bin does better than one that flags all its positives and none of its
+    negatives. A bin is skipped if even that falls short of flagging down to some bin's lower edge.
+    """
+    edges = running_totals(histogram, keys, [F.desc("bin")], list(sides), N_BINS)
+    tp, fp, fn, _ = _confusion().values()
+    reached = F.max(fbeta(tp, fp, fn, beta)).over(Window.partitionBy(*keys))
+    may_be_best = (F.col("pos") > 0) & (fbeta(tp, fp - F.col("neg"), fn, beta) >= reached)
+    tops_no_positives = (tp + fn == 0) & (fp == F.col("neg"))
+    carried = {f"above_{name}": F.col(f"running_{name}") - F.col(name) for name in sides}
+    carried |= {f"all_{name}": F.col(f"total_{name}") for name in sides}
+    promising = materialize(
+        edges.withColumns(carried | {"is_promising": may_be_best | tops_no_positives})
+        .filter("is_promising")
+        .select(*keys, "bin", *carried, sum(map(F.col, sides)).alias("size"))
+    )
+    largest_bin = promising.agg(F.max("size")).first()[0] or 0
+
+    levels = (
+        join_lookup(binned, promising.drop("size"), [*join_keys, "bin"], salt_by="score")
+        .groupBy(*keys, "bin", *carried, F.col("score").alias("threshold"))
+        .agg(*_counts(sides))
     )
-    return (
-        with_fbeta(curve, beta)
-        .groupBy(*keys)
-        .agg(_best_point(F.col("fbeta"), *COUNTS, "fbeta"))
-        .select(*keys, "best.*")
-        .drop("merit")
+    within = running_totals(levels, [*keys, "bin"], [F.desc("threshold")], list(sides), largest_bin)
+    return within.withColumns(
+        {f"running_{name}": F.col(f"above_{name}") + F.col(f"running_{name}") for name in sides}
+        | {f"total_{name}": F.col(f"all_{name}") for name in sides}
     )

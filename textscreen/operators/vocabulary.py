@@ -15,13 +15,7 @@ from textscreen.operators.ranking import row_numbers
 from textscreen.schemas import ddl
 from textscreen.sources.storage import materialize
 
-VOCABULARY = {
-    "field": "string",
-    "term": "string",
-    "term_idx": "bigint",
-    "df": "bigint",
-    "idf": "double",
-}
+VOCABULARY = {"field": "string", "term": "string", "df": "bigint", "idf": "double"}
 # A distinct-count sketch with 2**14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -87,12 +81,16 @@ def estimate_term_totals(texts: DataFrame, fields: Sequence[str] = TEXT_FIELDS)
 def fit_vocabulary(
     texts: DataFrame, pruning: Pruning = PRUNED, fields: Sequence[str] = TEXT_FIELDS
 ) -> DataFrame:
-    """Each field's kept terms, numbered from 0 in code point order, with their smoothed idf."""
+    """Each field's kept terms, with their ``df`` and smoothed ``idf``."""
     n_records = texts.count()
     kept = term_frequencies(texts, fields).filter(pruning.keeps(F.col("df"), n_records))
     idf = F.log((1.0 + n_records) / (1.0 + F.col("df"))) + 1.0
-    numbered = row_numbers(kept.drop("n_occurrences"), ["field"], ["term"], "term_idx")
-    return materialize(numbered.withColumn("idf", idf).select(*VOCABULARY))
+    return materialize(kept.withColumn("idf", idf).select(*VOCABULARY))
+
+
+def number_terms(vocabulary: DataFrame) -> DataFrame:
+    """Add ``term_idx``, which numbers each field's terms from 0 in code point order."""
+    return row_numbers(vocabulary, ["field"], ["term"], "term_idx")
 
 
 def save_vocabulary(vocabulary: DataFrame, path: str) -> None:
@@ -120,9 +118,7 @@ def term_entries(
         *keys, "field", F.explode(terms(F.col("text"))).alias("term")
     )
     counts = occurrences.groupBy(*keys, "field", "term").count()
-    entries = join_long_tail(counts, vocabulary.select(*VOCABULARY), ["field", "term"], "df")
+    entries = join_long_tail(counts, vocabulary, ["field", "term"], "df")
     product = F.col("count") * F.col("idf")
     length = F.sqrt(F.sum(product * product).over(Window.partitionBy(*keys, "field")))
-    return entries.select(
-        *keys, "field", "term", "term_idx", "count", (product / length).alias("tfidf")
-    )
+    return entries.withColumn("tfidf", product / length)

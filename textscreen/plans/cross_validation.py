@@ -1,7 +1,6 @@
 """Cross-validated training: one model per trial and fold, each saved as soon as it is complete."""
 
 import logging
-import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -12,16 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscreen.layout import DEFAULT_VIEW, view_columns
-from textscreen.operators.boosting import BoostingSettings, Learner, boost, fill_features, grow_trees
+from textscreen.operators.boosting import (
+    BoostingSettings,
+    Learner,
+    as_learner_input,
+    as_scoring_input,
+    boost,
+    grow_trees,
+)
+from textscreen.operators.lookups import broadcast_if_small
 from textscreen.operators.sampling import N_FOLD, NEGATIVES_PER_POSITIVE, RANDOM_STATE, Folds
 from textscreen.operators.score_logs import attach_labels
-from textscreen.operators.thresholds import tune_threshold
+from textscreen.operators.thresholds import assess_scores
 from textscreen.operators.trees import ModelSet, TreeModel
 from textscreen.operators.views import blocks_of, pack_blocks, view_vector
 from textscreen.schemas import TREES, ddl
 from textscreen.session import CONCURRENT_JOBS, run_concurrently
 from textscreen.sources.artifacts import Artifact, ArtifactStore, fingerprints
-from textscreen.sources.storage import materialize
+from textscreen.sources.storage import cached, materialize, spread
 
 logger = logging.getLogger(__name__)
 
@@ -114,8 +121,9 @@ class CrossValidation:
                 alike[same_fit, fold].append(trial)
         logger.info("%d models are reused, %d are fitted", len(models), len(alike))
         jobs = [partial(self._train, trials, fold) for (_, fold), trials in alike.items()]
-        for trained in run_concurrently(self.features.sparkSession, jobs, self.concurrent_fits):
-            models |= {(model.trial, model.fold): model for model in trained}
+        with cached(*self._vectors.values()):
+            for trained in run_concurrently(self.features.sparkSession, jobs, self.concurrent_fits):
+                models |= {(model.trial, model.fold): model for model in trained}
         return [models[key] for key in wanted]
 
     def learning_curve(self, trial: Trial, fold: int) -> DataFrame:
@@ -124,10 +132,11 @@ class CrossValidation:
         names = view_columns(trial.view_name)
         trees, n_best = boost(sample, validation, names, trial.settings, self.learner)
         self._save(trial, fold, trees[:n_best])
+        sample, validation = as_scoring_input(sample), as_scoring_input(validation)
         grown = ModelSet([TreeModel(trial.view_name, trial.random_state, fold, trees)], names)
         train = grown.loss_curves(sample).selectExpr("round_no", "log_loss AS train_loss")
         valid = grown.loss_curves(validation).selectExpr("round_no", "log_loss AS valid_loss")
-        ranking = tune_threshold(grown.staged_margins(validation), ["round_no"])
+        ranking = assess_scores(grown.staged_margins(validation), ["round_no"])
         return (
             train.join(valid, "round_no")
             .join(ranking.selectExpr("round_no", "auc AS valid_auc"), "round_no")
@@ -149,7 +158,7 @@ class CrossValidation:
     def _examples(self) -> DataFrame:
         """Each example once, with its fold per shuffle and how often each fold's sample drew it.
 
-        Folds and draws are settled on the ids alone, so the wide rows are shuffled only once, and
+        Folds and draws are settled on the ids alone, so the wide rows are shuffled once at most, and
         repeated draws become weights instead of copies.
         """
         plan = None
@@ -163,8 +172,18 @@ class CrossValidation:
             drawn = folds.draw(ratio, self.sampling_state).groupBy("id")
             plan = plan.join(drawn.agg(times.alias(f"draws_{state}_{ratio}")), "id", "left")
         packed = pack_blocks(self.features, blocks_of(trial.view_name for trial in self.trials))
-        filled = {name: fill_features(F.col(name)) for name in packed.columns if name != "id"}
-        return materialize(packed.hint("merge").join(plan, "id").withColumns(filled))
+        return materialize(spread(packed).join(broadcast_if_small(materialize(plan)), "id"))
+
+    @cached_property
+    def _vectors(self) -> dict[str, DataFrame]:
+        """The examples as the learner takes them, per view."""
+        plan = [name for name in self._examples.columns if not name.endswith("_block")]
+        return {
+            view: self._examples.select(
+                *plan, as_learner_input(view_vector(view), len(view_columns(view)))
+            )
+            for view in {trial.view_name for trial in self.trials}
+        }
 
     @cached_property
     def _fingerprints(self) -> dict[tuple[str, ...], str]:
@@ -190,14 +209,13 @@ class CrossValidation:
         weight = F.lit(1)
         if trial.ratio is not None:
             weight = F.col(f"draws_{trial.random_state}_{trial.ratio}")[fold - 1]
-        columns = ["id", "judgement", view_vector(trial.view_name).alias("features")]
-        sample = self._examples.filter(~held_out & (weight > 0))
-        n_values = self._folds[trial.random_state].sample_size(fold, trial.ratio) * len(
-            view_columns(trial.view_name)
+        rows, width = self._vectors[trial.view_name], len(view_columns(trial.view_name))
+        n_values = self._folds[trial.random_state].sample_size(fold, trial.ratio) * width
+        sample = rows.withColumn("weight", weight).filter(~held_out & (F.col("weight") > 0))
+        return (
+            sample.select("features", "judgement", "weight").coalesce(1 + n_values // VALUES_PER_TASK),
+            rows.filter(held_out).select("id", "features", "judgement"),
         )
-        sample = sample.coalesce(max(1, math.ceil(n_values / VALUES_PER_TASK)))
-        validation = self._examples.filter(held_out)
-        return sample.select(*columns, weight.alias("weight")), validation.select(*columns)
 
     def _train(self, alike: Sequence[Trial], fold: int) -> list[FoldModel]:
         """Fit once for trials whose settings act the same, and save the model under each."""
@@ -210,7 +228,7 @@ class CrossValidation:
         _, validation = self._sides(trial, fold)
         scores = (
             ModelSet([model], view_columns(trial.view_name))
-            .model_scores(validation)
+            .model_scores(as_scoring_input(validation))
             .withColumns({"grid_idx": F.lit(trial.grid_idx), "ratio": F.lit(trial.ratio).cast("int")})
         )
 

@@ -15,7 +15,6 @@ from textscreen.operators.score_logs import (
     mean_over_folds,
     mean_over_states,
     state_matrix,
-    usable_scores,
 )
 from textscreen.operators.thresholds import tune_threshold
 from textscreen.operators.voting import (
@@ -62,7 +61,7 @@ class LoggedRuns:
 
     def unjudged_votes(self, test_log: DataFrame) -> DataFrame:
         """Every winner's vote on the unjudged records its fold models scored."""
-        return self._votes(mean_over_folds(usable_scores(self._of_winners(test_log))))
+        return self._votes(mean_over_folds(self._of_winners(test_log)))
 
     def ensemble_quality(self) -> DataFrame:
         """F-beta of each experiment's majority vote, beside that of its best single view."""
@@ -114,7 +113,7 @@ class LoggedRuns:
         return answers.select(*keys, "judgement", "submitted")
 
     def _oof_means(self, log: DataFrame) -> DataFrame:
-        return mean_over_states(attach_labels(usable_scores(log), self.labels))
+        return attach_labels(mean_over_states(log), self.labels)
 
     def _of_winners(self, log: DataFrame) -> DataFrame:
         """Drop the losing runs' rows before they are shuffled."""

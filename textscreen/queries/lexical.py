@@ -45,6 +45,6 @@ def fit_svd_components(spark: SparkSession, data_dir: str) -> DataFrame:
     marked so in the saved model.
     """
     counts = TermCounts.of(materialize(clean_text(spark, data_dir)), PRUNED)
-    model = counts.fit("tfidf", SVD_RANK, CONVERGED)
+    model = counts.fit(["tfidf"], SVD_RANK, CONVERGED)["tfidf"]
     model.save(spark, scratch_folder(spark, "svd"))
     return model.components(spark)

@@ -34,7 +34,9 @@ WHERE score BETWEEN 0 AND 1 AND NOT isnan(score)
 
 def seed_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One out-of-fold score per run and judged record: the mean over the run's shuffles."""
-    return mean_over_states(judged_scores(spark, data_dir))
+    means = mean_over_states(read_table(spark, data_dir, "oof_scores"))
+    judged = attach_labels(means, read_labels(spark, data_dir))
+    return judged.select("run_id", "id", "judgement", "score", "n_states")
 
 
 SEED_MEAN_SCORES_SQL = f"""
@@ -45,14 +47,14 @@ FROM ({JUDGED_SCORES_SQL}) GROUP BY run_id, id, judgement
 
 def fold_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One score per run and unjudged record: the mean over fold models, then over shuffles."""
-    return mean_over_folds(usable_scores(read_table(spark, data_dir, "test_scores")))
+    return mean_over_folds(read_table(spark, data_dir, "test_scores"))
 
 
 FOLD_MEAN_SCORES_SQL = """
-SELECT run_id, id, sum(score ORDER BY score) / count(*) AS score,
+SELECT run_id, id, sum(score ORDER BY random_state) / count(*) AS score,
        count(*)::INT AS n_states, sum(n)::INT AS n_scores
 FROM (
-    SELECT run_id, id, sum(score) / count(*) AS score, count(*) AS n
+    SELECT run_id, id, random_state, sum(score) / count(*) AS score, count(*) AS n
     FROM (SELECT DISTINCT * FROM test_scores WHERE score BETWEEN 0 AND 1 AND NOT isnan(score))
     GROUP BY run_id, id, random_state
 ) GROUP BY run_id, id

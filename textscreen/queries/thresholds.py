@@ -8,6 +8,7 @@ from textscreen.operators.metrics import confusion_cells
 from textscreen.operators.score_logs import RUN
 from textscreen.operators.thresholds import (
     COUNTS,
+    assess_scores,
     sweep_thresholds,
     tune_on_other_folds,
     tune_threshold,
@@ -139,7 +140,7 @@ FROM (
 def run_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ROC AUC beside the F7 of flagging everything, to tell skill from a kind metric."""
     positives, negatives = F.col("tp") + F.col("fn"), F.col("fp") + F.col("tn")
-    return tune_threshold(seed_mean_scores(spark, data_dir), RUN).select(
+    return assess_scores(seed_mean_scores(spark, data_dir), RUN).select(
         "run_id",
         positives.alias("n_positive"),
         negatives.alias("n_negative"),

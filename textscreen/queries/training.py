@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from textscreen.layout import DEFAULT_VIEW, view_columns
 from textscreen.operators.boosting import BoostingSettings
 from textscreen.operators.importance import TOP_FEATURES, model_gains, rank_features
-from textscreen.operators.thresholds import COUNTS, tune_threshold
+from textscreen.operators.thresholds import COUNTS, assess_scores
 from textscreen.operators.trees import with_models
 from textscreen.operators.voting import mark_best
 from textscreen.plans.cross_validation import (
@@ -79,7 +79,7 @@ def compare_sampling_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate 1, 5, 10 and 20 negatives per positive on the same folds, and mark the best."""
     trials = [Trial(QUICK_BOOSTING, ratio=ratio) for ratio in COMPARED_RATIOS]
     job = _cross_validation(spark, data_dir, trials)
-    tuned = tune_threshold(read_oof_scores(spark, paths_of(job.run())), ["view_name", "ratio"])
+    tuned = assess_scores(read_oof_scores(spark, paths_of(job.run())), ["view_name", "ratio"])
     n_draws = F.coalesce(*(F.when(F.col("ratio") == t.ratio, job.n_draws(t)) for t in trials))
     return (
         mark_best(tuned, ["view_name"], "ratio")

@@ -9,6 +9,7 @@ from textscreen.operators.vocabulary import (
     estimate_term_totals,
     fit_vocabulary,
     load_vocabulary,
+    number_terms,
     save_vocabulary,
     term_entries,
 )
@@ -17,27 +18,24 @@ from textscreen.sources.storage import materialize, scratch_folder
 from textscreen.sources.tables import read_corpus, read_stop_words
 
 
-def _corpus_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    texts = materialize(clean_text(spark, data_dir))
-    return term_entries(texts, fit_vocabulary(texts))
-
-
 def pruned_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's terms that occur in 0.1% to 99% of the records, with their df and idf."""
-    vocabulary = fit_vocabulary(clean_text(spark, data_dir))
-    return vocabulary.withColumn("term_idx", F.col("term_idx").cast("int"))
+    vocabulary = number_terms(fit_vocabulary(clean_text(spark, data_dir)))
+    return vocabulary.selectExpr("field", "term", "int(term_idx) AS term_idx", "df", "idf")
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse record-by-term count matrices of titles and abstracts, one row per entry."""
-    return _corpus_entries(spark, data_dir).selectExpr(
+    texts = materialize(clean_text(spark, data_dir))
+    return term_entries(texts, materialize(number_terms(fit_vocabulary(texts)))).selectExpr(
         *RECORD_KEY, "field", "term", "int(term_idx) AS term_idx", "count AS n"
     )
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse TF-IDF matrices of titles and abstracts, each text scaled to unit length."""
-    entries = _corpus_entries(spark, data_dir)
+    texts = materialize(clean_text(spark, data_dir))
+    entries = term_entries(texts, fit_vocabulary(texts))
     return entries.selectExpr(*RECORD_KEY, "field", "term", "tfidf AS weight")
 
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,3 +108,15 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+@contextmanager
+def cached(*tables: DataFrame) -> Iterator[None]:
+    """Keep tables on the executors while a block reads them repeatedly; lost parts are recomputed."""
+    for table in tables:
+        table.persist()
+    try:
+        yield
+    finally:
+        for table in tables:
+            table.unpersist()

@@ -31,6 +31,7 @@ from textscreen.operators.vocabulary import PRUNED, Pruning, field_texts, token_
 from textscreen.schemas import TEST_RECORDS
 from textscreen.session import run_concurrently
 from textscreen.sources.merged_table import MergedTable, counter_table
+from textscreen.sources.storage import cached
 from textscreen.streaming.runner import for_each_batch
 
 # No real term is empty, so the count of this one can stand for the number of records.
@@ -50,16 +51,14 @@ class DeliveryStream:
 
     def apply(self, files: DataFrame, batch_id: int) -> None:
         """Store one batch of new files."""
-        checked = check_rows(files).persist()
+        checked = check_rows(files)
         changes = (
             (self.records, valid_records(checked)),
             (self.quarantine, rejected_rows(checked)),
             (self.daily_counts, daily_outcomes(checked)),
         )
-        try:
+        with cached(checked):
             run_concurrently(self.spark, [partial(t.apply, rows, batch_id) for t, rows in changes])
-        finally:
-            checked.unpersist()
 
     @property
     def records(self) -> MergedTable:
