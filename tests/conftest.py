@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from tests import odd_rows
+from tests.support import write_tables
 from textscreen.session import create_session
 
 
@@ -30,3 +32,32 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A data folder that holds the corpus of ``odd_rows``."""
+    return write_tables(
+        spark,
+        tmp_path_factory.mktemp("odd"),
+        train_records=odd_rows.TRAIN,
+        test_records=odd_rows.TEST,
+        stop_words=[(word,) for word in odd_rows.STOP_WORDS],
+        encoder_vocab=[(i, piece, odd_rows.WEIGHTS[i]) for piece, i in odd_rows.PIECES.items()],
+    )
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep even tiny tables in several partitions and batches, as large ones are."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.shuffle.partitions": "5",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -1,16 +1,45 @@
-"""Helpers that compare results."""
+"""Helpers that build small inputs and compare results."""
 
+import csv
 import math
 import os
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from textscreen.schemas import TABLES
+from textscreen.operators.lookups import small_table
+from textscreen.schemas import TABLES, ddl
 from textscreen.sources.tables import table_path
 
 
+def make_table(spark, name: str, rows) -> DataFrame:
+    """Rows with the schema of one of the input tables."""
+    return small_table(spark, rows, ddl(TABLES[name]))
+
+
+def write_tables(spark, folder: Path, **rows_by_table) -> str:
+    """Write a data folder with the given rows, and return its path."""
+    for name, rows in rows_by_table.items():
+        make_table(spark, name, rows).coalesce(1).write.parquet(table_path(str(folder), name))
+    return str(folder)
+
+
+def csv_lines(folder: Path | str) -> list[list[str]]:
+    """The lines of a folder's CSV parts, in the order of their names."""
+    lines = []
+    for part in sorted(Path(folder).glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as text:
+            lines += csv.reader(text)
+    return lines
+
+
+def files_under(folder: Path | str) -> dict[Path, bytes]:
+    """Every file below a folder, with its content."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -58,6 +58,8 @@ _SPACE_SQL = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
 
 def _normalized_sql(text: str) -> str:
+    # DuckDB's lower() doesn't know that a sigma at the end of a word has its own form.
+    text = rf"regexp_replace({text}, '([\p{{Lu}}\p{{Ll}}])Σ(\P{{L}}|$)', '\1ς\2', 'g')"
     runs = rf"regexp_extract_all(lower(coalesce({text}, '')), '[\pL\pN_]+|[^\pL\pN_]+')"
     text = rf"list_transform({runs}, lambda run: if(regexp_full_match(run, '\p{{Nd}}+'), ' ', run))"
     text = f"regexp_replace(coalesce(array_to_string({text}, ''), ''), '[[:punct:]]', ' ', 'g')"

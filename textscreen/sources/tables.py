@@ -1,11 +1,16 @@
 """Read the named Parquet tables of a data folder, checking their schemas."""
 
+import logging
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from textscreen.operators.corpus import stack_splits
 from textscreen.operators.lookups import collect_bounded
 from textscreen.schemas import LABELS, TABLES, require_schema
-from textscreen.sources.storage import spread
+from textscreen.sources.storage import exists, spread
+
+logger = logging.getLogger(__name__)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,6 +35,9 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
-    """The stop list, sorted."""
+    """The folder's stop list, sorted; if it has none, Spark's English one."""
+    if not exists(spark, table_path(data_dir, "stop_words")):
+        logger.warning("%s has no stop_words table; using Spark's English list", data_dir)
+        return tuple(sorted(StopWordsRemover.loadDefaultStopWords("english")))
     words = read_table(spark, data_dir, "stop_words").select("word").dropna()
     return tuple(sorted(collect_bounded(words, "The stop list")["word"].to_pylist()))
