@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from textscreen.operators.lookups import small_table
 from textscreen.schemas import TABLES, ddl
 from textscreen.sources.tables import table_path
+from textscreen.streaming.runner import read_arrivals
 
 
 def make_table(spark, name: str, rows) -> DataFrame:
@@ -26,6 +27,21 @@ def write_tables(spark, folder: Path, **rows_by_table) -> str:
     return str(folder)
 
 
+def deliver(rows: DataFrame, folder: Path) -> DataFrame:
+    """Add ``rows`` to the folder's inbox, and return the stream that reads that inbox."""
+    inbox = str(folder / "inbox")
+    rows.coalesce(1).write.mode("append").parquet(inbox)
+    return read_arrivals(rows.sparkSession, inbox, dict(rows.dtypes))
+
+
+def forget_last_commit(job_folder: str) -> None:
+    """Leave a stopped stream as if it had crashed after writing its last batch."""
+    commits = Path(job_folder, "progress", "commits")
+    last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def csv_lines(folder: Path | str) -> list[list[str]]:
     """The lines of a folder's CSV parts, in the order of their names."""
     lines = []

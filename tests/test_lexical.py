@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import CountVectorizer, Normalizer
 
 from tests import brute_force
 from tests.support import assert_rows, rows_of
@@ -9,7 +10,12 @@ from textscreen.functions.text import lower_only
 from textscreen.layout import TEXT_FIELDS
 from textscreen.operators import term_matrix
 from textscreen.operators.cleaning import clean_fields
-from textscreen.operators.lexical import LexicalModel, TermCounts, vectorize_text
+from textscreen.operators.lexical import (
+    LexicalModel,
+    TermCounts,
+    vectorize_text,
+    vectorize_with_stages,
+)
 from textscreen.operators.lookups import small_table
 from textscreen.operators.svd import Accuracy
 from textscreen.operators.vocabulary import UNPRUNED
@@ -98,3 +104,14 @@ def test_a_field_without_terms_gets_zeros(spark):
     corpus = small_table(spark, [(1, "? x", "aa aa"), (2, "", "")], "id int, title string, b string")
     vectors = vectorize_text(corpus, rank=2, fields=["title", "b"], keys=["id"])
     assert_rows(vectors, [(1, [0.0, 0.0], [2.0, 0.0]), (2, [0.0, 0.0], [0.0, 0.0])])
+
+
+def test_other_stages_are_fitted_to_each_field(spark):
+    rows = [(1, "aa AA bb aa", None), (2, "aa", None)]
+    corpus = small_table(spark, rows, "id int, title string, abstract string")
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="counts"),
+        Normalizer(inputCol="counts", outputCol="vector", p=1.0),
+    ]
+    vectors = vectorize_with_stages(corpus, stages, keys=["id"])
+    assert_rows(vectors, [(1, [0.75, 0.25], [1.0]), (2, [1.0, 0.0], [1.0])])

@@ -1,8 +1,9 @@
 """The stemmer against words that exercise each published rule."""
 
+import pyarrow as pa
 import pytest
 
-from textscreen.functions.stemming import stem
+from textscreen.functions.stemming import stem, stem_batch
 
 STEMS_BY_RULE = {
     "short words": "is:is by:by as:as",
@@ -29,3 +30,9 @@ STEMS_BY_RULE = {
 def test_rule(rule):
     expected = dict(pair.split(":") for pair in STEMS_BY_RULE[rule].split())
     assert {word: stem(word) for word in expected} == expected
+
+
+def test_bytes_after_the_last_text_of_a_batch_have_no_effect():
+    _, offsets = pa.array([0, len("studies ")], pa.int32()).buffers()
+    texts = pa.StringArray.from_buffers(1, offsets, pa.py_buffer(b"studies \xff\xff\xff\xff"))
+    assert stem_batch(texts, ()).to_pylist() == ["studi"]

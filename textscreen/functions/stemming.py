@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from textscreen.session import ship_package
 
@@ -145,23 +144,31 @@ def stem(word: str) -> str:
     return _strip_last_letter(word, r1, r2).replace("Y", "y")
 
 
-def stem_words(text: Column, stop_words: Collection[str] = ()) -> Column:
-    """The stems of a text's words, other than ``stop_words``, joined by single spaces.
+def stem_batch(texts: pa.Array, stop_words: Collection[str]) -> pa.Array:
+    """Arrow cuts the batch at ASCII spaces and rejoins it, so Python sees each chunk only once.
 
-    Arrow splits and rejoins each batch, so Python sees every distinct word only once.
+    Other spaces are left to Python, because Arrow's Unicode splitter reads past the end of the
+    last text and can then miss a trailing space.
     """
+    chunks = pc.ascii_split_whitespace(texts)
+    coded = chunks.values.dictionary_encode()
+    stems = [
+        " ".join(stem(word) for word in chunk.split() if word not in stop_words)
+        for chunk in coded.dictionary.to_pylist()
+    ]
+    kept = np.fromiter(map(bool, stems), bool)[coded.indices]
+    offsets = np.concatenate(([0], np.cumsum(kept)))[chunks.offsets]
+    stems = pa.array(stems, texts.type).take(coded.indices.filter(kept))
+    stemmed = pa.ListArray.from_arrays(offsets, stems, mask=texts.is_null())
+    return pc.binary_join(stemmed, pa.scalar(" ", texts.type))
+
+
+def stem_words(text: Column, stop_words: Collection[str] = ()) -> Column:
+    """The stems of a text's words, other than ``stop_words``, joined by single spaces."""
     ship_package(SparkSession.active())
-    dropped = frozenset(stop_words) | {""}
+    dropped = frozenset(stop_words)
 
     def stem_texts(texts: pa.Array) -> pa.Array:
-        words = pc.utf8_split_whitespace(texts)
-        coded = words.values.dictionary_encode()
-        stems = [None if word in dropped else stem(word) for word in coded.dictionary.to_pylist()]
-        stems = pa.array(stems, texts.type)
-        kept = stems.is_valid().to_numpy(zero_copy_only=False)[coded.indices]
-        offsets = np.concatenate(([0], np.cumsum(kept)))[words.offsets]
-        stems = stems.take(coded.indices.filter(kept))
-        stemmed = pa.ListArray.from_arrays(offsets, stems, mask=texts.is_null())
-        return pc.binary_join(stemmed, pa.scalar(" ", texts.type))
-
-    return F.arrow_udf(stem_texts, StringType())(text)
+        return stem_batch(texts, dropped)
+
+    return F.arrow_udf(stem_texts, "string")(text)

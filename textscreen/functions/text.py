@@ -107,6 +107,20 @@ def full_cleaner(stop_words: Collection[str]) -> Cleaner:
     return compose(fill_missing, _plain_words, lambda text: stem_words(text, stop_words))
 
 
+def cleaning_steps(stop_words: Collection[str]) -> dict[str, Cleaner]:
+    """The steps of ``full_cleaner`` one by one, to inspect them or to compose a part of them."""
+    return {
+        "fill": fill_missing,
+        "lower_case": F.lower,
+        "numbers": blank_numbers,
+        "punctuation": blank_punctuation,
+        "accents": fold_accents,
+        "spaces": collapse_spaces,
+        "stop_words": lambda text: drop_stop_words(text, stop_words),
+        "stems": stem_words,
+    }
+
+
 def words(text: Column) -> Column:
     """The non-empty pieces between white space of any kind."""
     return F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]++"), 0)

@@ -1,6 +1,6 @@
 """Clean the text fields of a corpus and describe them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from textscreen.functions.statistics import text_statistics
 from textscreen.functions.stemming import stem_words
 from textscreen.functions.text import Cleaner, drop_stop_words, normalize, words
 from textscreen.layout import STATISTICS, TEXT_FIELDS
-from textscreen.operators.vocabulary import token_frequencies
+from textscreen.operators.vocabulary import field_texts, token_frequencies
 
 
 def clean_fields(
@@ -64,3 +64,24 @@ def word_stems(
         )
         .withColumn("n_forms", F.count("*").over(Window.partitionBy("stem")))
     )
+
+
+def step_effects(
+    corpus: DataFrame, steps: Mapping[str, Cleaner], fields: Sequence[str] = TEXT_FIELDS
+) -> DataFrame:
+    """Per field and cleaning ``step``, taken in order: the texts it changes and what it leaves."""
+    texts, effects = field_texts(corpus, [], fields).withColumnRenamed("text", "text_0"), []
+    for step_no, (name, step) in enumerate(steps.items(), start=1):
+        before, after = F.col(f"text_{step_no - 1}"), F.col(f"text_{step_no}")
+        texts = texts.withColumn(f"text_{step_no}", step(before))
+        effects.append(
+            F.struct(
+                F.lit(step_no).alias("step_no"),
+                F.lit(name).alias("step"),
+                F.count_if(~after.eqNullSafe(before)).alias("n_changed"),
+                F.count_if(after == "").alias("n_empty"),
+                F.sum(F.length(after)).alias("n_chars"),
+            )
+        )
+    totals = texts.groupBy("field").agg(F.array(*effects).alias("effects"))
+    return totals.select("field", F.inline("effects"))

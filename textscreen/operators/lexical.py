@@ -7,6 +7,8 @@ from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
+from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,3 +174,25 @@ def vectorize_text(
     texts = materialize(clean_fields(corpus.select(*keys, *fields), cleaner, fields))
     counts = TermCounts.of(texts, pruning, fields, keys)
     return counts.fit([weighting], rank)[weighting].project(counts.rows, name, keys)
+
+
+def vectorize_with_stages(
+    corpus: DataFrame,
+    stages: Sequence[Estimator | Transformer],
+    *,
+    cleaner: Cleaner = lower_only,
+    name: str = "vector",
+    fields: Sequence[str] = TEXT_FIELDS,
+    keys: Sequence[str] = RECORD_KEY,
+) -> DataFrame:
+    """``vectorize_text`` with any Spark ML stages in place of the counts and the SVD.
+
+    The stages are fitted to each field by itself. They read ``terms`` and end with ``vector``.
+    """
+    texts = vectors = materialize(clean_fields(corpus.select(*keys, *fields), cleaner, fields))
+    for field in fields:
+        model = Pipeline(stages=list(stages)).fit(texts.withColumn("terms", terms(F.col(field))))
+        transformed = model.transform(vectors.withColumn("terms", terms(F.col(field))))
+        vector = vector_to_array(F.col("vector")).alias(f"{field}_{name}")
+        vectors = transformed.select(*vectors.columns, vector)
+    return vectors.drop(*fields)

@@ -1,4 +1,8 @@
-"""Running totals and row numbers over groups that are too large for one task."""
+"""Running totals and row numbers over groups that are too large for one task.
+
+A plain window sorts a whole group in one task. Here a group is cut into ranges of its order, and
+each range gets an opening row with the sum of the ranges before it, so every window is small.
+"""
 
 import math
 from collections.abc import Sequence
@@ -11,40 +15,74 @@ from textscreen.sources.storage import materialize
 # A group of at most this many rows is sorted by one task.
 ROWS_PER_TASK = 1_000_000
 
+_EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+Order = Sequence[Column | str]
+
 
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
     amounts: Sequence[str],
     largest_group: float = math.inf,
 ) -> DataFrame:
     """Add ``running_X`` (up to and including the row) and ``total_X`` for each amount ``X``.
 
-    Rows are summed per group of ``keys`` in the given ``order``, which should leave no ties.
+    Rows are summed per group of ``keys`` in the given ``order``, which should leave no ties. A
+    caller that can prove a small ``largest_group`` gets a plain window.
+    """
+    if largest_group > ROWS_PER_TASK:
+        return _totals_by_range(_with_ranges(rows, keys, order), keys, order, amounts)
+    group = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns(
+        {f"running_{name}": F.sum(name).over(group.rowsBetween(*_SO_FAR)) for name in amounts}
+        | {f"total_{name}": F.sum(name).over(group.rowsBetween(*_WHOLE)) for name in amounts}
+    )
+
+
+def row_numbers(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 0
+) -> DataFrame:
+    """Add a column ``name`` that numbers each group's rows in ``order``, from ``start``."""
+    return _number_by_range(_with_ranges(rows, keys, order), keys, order, name, start)
+
 
-    A plain window sorts a whole group in one task, so it is used only if the caller can prove a
-    small ``largest_group``. Otherwise the rows are cut into ranges of even size, and each range of
-    a group gets an opening row with the sum of the ranges before it. Range bounds come from a
-    sample, so the ranges are materialized: a retried task must see the same ones.
+def shuffled_numbers(
+    rows: DataFrame, keys: Sequence[str], name: str, random_state: int, n_rows: int
+) -> DataFrame:
+    """Add a column ``name`` that numbers each group's rows from 0 by a seeded hash of ``id``.
+
+    Hashes are evenly spread, so their leading bits are the ranges and no sample is needed.
+    ``n_rows`` decides only how many ranges there are, not the numbers.
     """
-    if largest_group <= ROWS_PER_TASK:
-        group = Window.partitionBy(*keys).orderBy(*order)
-        so_far, whole = group.rowsBetween(*_SO_FAR), group.rowsBetween(*_WHOLE)
-        return rows.withColumns(
-            {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
-            | {f"total_{name}": F.sum(name).over(whole) for name in amounts}
-        )
+    chance = F.xxhash64(F.lit(random_state), "id")
+    range_bits = 6 + (n_rows // ROWS_PER_TASK).bit_length()
+    ranged = rows.withColumn("_range", F.shiftright(chance, 64 - min(range_bits, 20)))
+    return _number_by_range(ranged, keys, [chance, "id"], name, start=0)
 
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    )
+
+def _with_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Range bounds come from a sample, so they are materialized: a retry must see the same ones."""
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
+
+def _number_by_range(
+    ranged: DataFrame, keys: Sequence[str], order: Order, name: str, start: int
+) -> DataFrame:
+    counted = _totals_by_range(ranged.withColumn("_rows", F.lit(1)), keys, order, ["_rows"])
+    number = F.col("running__rows") + (start - 1)
+    return counted.select(*ranged.drop("_range").columns, number.alias(name))
+
+
+def _totals_by_range(
+    ranged: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str]
+) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy("_range")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(*_WHOLE)
+    earlier, whole = group.rowsBetween(*_EARLIER), group.rowsBetween(*_WHOLE)
     openings = (
         ranged.groupBy(*keys, "_range")
         .agg(*(F.sum(name).alias(name) for name in amounts))
@@ -52,8 +90,8 @@ def running_totals(
             *keys,
             "_range",
             F.lit(True).alias("_opening"),
-            *(F.sum(name).over(whole).alias(f"total_{name}") for name in amounts),
             *(F.sum(name).over(earlier).alias(name) for name in amounts),
+            *(F.sum(name).over(whole).alias(f"total_{name}") for name in amounts),
         )
     )
     so_far = (
@@ -67,13 +105,5 @@ def running_totals(
         ranged.unionByName(openings, allowMissingColumns=True)
         .withColumns(running | totals)
         .filter(F.col("_opening").isNull())
-        .drop("_range", "_opening")
+        .select(*ranged.drop("_range").columns, *running, *totals)
     )
-
-
-def row_numbers(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, start: int = 0
-) -> DataFrame:
-    """Add a column ``name`` that numbers each group's rows in ``order``, from ``start``."""
-    counted = running_totals(rows.withColumn("_row", F.lit(1)), keys, order, ["_row"])
-    return counted.select(*rows.columns, (F.col("running__row") + (start - 1)).alias(name))

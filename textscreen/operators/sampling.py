@@ -7,15 +7,13 @@ row order or cluster size, and a retried task repeats it.
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.operators.lookups import small_table
-from textscreen.operators.ranking import row_numbers
-from textscreen.sources.storage import materialize
+from textscreen.operators.ranking import row_numbers, shuffled_numbers
 
 CLASSES = (0, 1)
 N_FOLD = 5
@@ -23,74 +21,81 @@ RANDOM_STATE = 777
 NEGATIVES_PER_POSITIVE = 20
 
 
-def _shuffled(random_state: int) -> list[Column]:
-    return [F.xxhash64(F.lit(random_state), "id"), F.col("id")]
-
-
-def _locate(position: Column, sizes: list[int]) -> tuple[Column, Column]:
-    """Which of several consecutive runs a position lies in, and how far into that run."""
-    starts = [0, *accumulate(sizes[:-1])]
-    run = sum((F.when(position >= start, 1).otherwise(0) for start in starts[1:]), F.lit(0))
-    return run, position - F.lit(starts)[run]
+def class_sizes(labels: DataFrame) -> Counter[int]:
+    """The number of records per judgement; fails if there is any judgement but 0 and 1."""
+    counts = (F.count_if(F.col("judgement") == judgement) for judgement in CLASSES)
+    n_records, *sizes = labels.agg(F.count("*"), *counts).first()
+    if n_records != sum(sizes):
+        raise ValueError(f"{n_records - sum(sizes):,} records are judged neither 0 nor 1")
+    return Counter(dict(zip(CLASSES, sizes)))
 
 
 @dataclass(frozen=True)
 class Folds:
-    """Judged records in folds 1 to ``n_fold``: ``id``, ``judgement``, ``fold`` and ``seat``.
+    """Judged records in folds 1 to ``n_fold``, and their ``sizes`` by fold and judgement.
 
-    ``seat`` numbers the records of one class in one fold from 0, which lets a draw pick a record
-    by arithmetic and one join on evenly spread keys.
+    ``seats`` has ``id``, ``judgement``, ``fold`` and ``seat``, which numbers the records of one
+    class in one fold from 0. A draw picks a seat by arithmetic, and finds its record in one join
+    on evenly spread keys.
     """
 
     seats: DataFrame
     n_fold: int
+    sizes: Mapping[tuple[int, int], int]
 
     @classmethod
     def deal(
         cls, labels: DataFrame, n_fold: int = N_FOLD, random_state: int = RANDOM_STATE
     ) -> "Folds":
-        """Shuffle each class and deal class 0, then class 1, to the folds in one continuous turn."""
+        """Shuffle each class, and deal class 0 and then class 1 to the folds without a break."""
         if n_fold < 2:
             raise ValueError(f"Cross-validation needs at least 2 folds, not {n_fold}")
-        order = ["judgement", *_shuffled(random_state)]
-        dealt = row_numbers(labels.select("id", "judgement"), [], order, "place")
-        class_start = F.when(F.col("judgement") == 1, labels.filter("judgement = 0").count())
-        place_in_class = F.col("place") - class_start.otherwise(0)
-        fold = (F.col("place") % n_fold + 1).cast("int")
-        seat = F.floor(place_in_class / n_fold)
-        return cls(dealt.select("id", "judgement", fold.alias("fold"), seat.alias("seat")), n_fold)
+        labels = labels.select("id", "judgement")
+        totals = class_sizes(labels)
+        numbered = shuffled_numbers(labels, ["judgement"], "place", random_state, totals.total())
+        turn = F.col("place") + F.col("judgement") * totals[0]
+        seats = numbered.select(
+            "id",
+            "judgement",
+            (turn % n_fold + 1).cast("int").alias("fold"),
+            F.floor(F.col("place") / n_fold).alias("seat"),
+        )
+        sizes = {}
+        for fold, judgement in product(range(1, n_fold + 1), CLASSES):
+            first_place = (fold - 1 - judgement * totals[0]) % n_fold
+            sizes[fold, judgement] = len(range(first_place, totals[judgement], n_fold))
+        return cls(seats, n_fold, sizes)
 
     @classmethod
     def given(cls, assigned: DataFrame, n_fold: int) -> "Folds":
         """Use folds made elsewhere: a table of ``id``, ``judgement`` and ``fold``."""
-        rows = assigned.select("id", "judgement", "fold")
-        return cls(row_numbers(rows, ["judgement", "fold"], ["id"], "seat"), n_fold)
-
-    def materialized(self) -> "Folds":
-        """The same folds, computed once for repeated use."""
-        return Folds(materialize(self.seats), self.n_fold)
+        cell = ["fold", "judgement"]
+        counted = assigned.groupBy(cell).count().take(len(CLASSES) * n_fold + 1)
+        sizes = Counter({(fold, judgement): size for fold, judgement, size in counted})
+        if unplanned := set(sizes) - set(product(range(1, n_fold + 1), CLASSES)):
+            raise ValueError(f"Unexpected pairs of fold and judgement: {unplanned}")
+        return cls(row_numbers(assigned.select("id", *cell), cell, ["id"], "seat"), n_fold, sizes)
 
     @property
     def numbers(self) -> range:
         """The fold numbers."""
         return range(1, self.n_fold + 1)
 
-    @cached_property
-    def sizes(self) -> Mapping[tuple[int, int], int]:
-        """The number of records per fold and judgement."""
-        counts = self.seats.groupBy("fold", "judgement").count().collect()
-        return Counter({(fold, judgement): n for fold, judgement, n in counts})
+    def sample_size(self, fold: int, ratio: int | None) -> int:
+        """The number of draws for a fold; without a ratio, the size of its training side."""
+        if ratio is None:
+            return sum(self._n_train(fold, judgement) for judgement in CLASSES)
+        return sum(self._n_target(fold, judgement, ratio) for judgement in CLASSES)
 
     def targets(self, ratio: int = NEGATIVES_PER_POSITIVE) -> DataFrame:
-        """Per fold and class: the records on each side, the draws needed, and if that can be met."""
-        spark = self.seats.sparkSession
+        """Per fold and class: the records on each side, the draws needed, and if they can be made."""
         schema = "fold int, judgement int, n_valid bigint, n_train bigint, n_target bigint"
         rows = [
             (*cell, self.sizes[cell], self._n_train(*cell), self._n_target(*cell, ratio))
             for cell in product(self.numbers, CLASSES)
         ]
         feasible = F.col("n_target").between(1, F.col("n_train"))
-        return small_table(spark, rows, schema).withColumn("feasible", feasible)
+        return small_table(self.seats.sparkSession, rows, schema).withColumn("feasible", feasible)
 
     def draw(
         self, ratio: int = NEGATIVES_PER_POSITIVE, random_state: int = RANDOM_STATE
@@ -100,46 +105,33 @@ class Folds:
         A fold gets as many positives as its training side has, and ``ratio`` negatives for each.
         One row per draw: ``fold``, ``judgement``, ``draw_no``, ``id`` and the id's ``home_fold``.
         """
-        cells = list(product(self.numbers, CLASSES))
         for fold in self.numbers:
             self._check_targets(fold, ratio)
-        targets = [self._n_target(*cell, ratio) for cell in cells]
-        cell, offset = _locate(F.col("id"), targets)
-        draws = self.seats.sparkSession.range(sum(targets)).select(
-            cell.alias("cell"), (offset + 1).alias("draw_no")
-        )
-
-        def per_cell(values: list[int]) -> Column:
-            return F.lit(values)[F.col("cell")]
-
-        # All records stand in one line, by class and then by fold. A pick counts along its class
-        # and steps over the fold that is held out.
-        line = sorted(cells, key=lambda cell: cell[::-1])
-        starts = dict(zip(line, accumulate([0, *(self.sizes[cell] for cell in line)])))
-        draws = draws.withColumns(
-            {
-                "fold": per_cell([fold for fold, _ in cells]),
-                "judgement": per_cell([judgement for _, judgement in cells]),
-            }
-        )
+        cells = list(product(self.numbers, CLASSES))
+        most_draws = max(self._n_target(*cell, ratio) for cell in cells)
+        plans = F.array(*(self._draw_plan(*cell, ratio) for cell in cells))
         chance = F.xxhash64(F.lit(random_state), "fold", "judgement", "draw_no")
-        pick = F.pmod(chance, per_cell([self._n_train(*cell) for cell in cells]))
-        pick += per_cell([starts[1, judgement] for _, judgement in cells])
-        past_held_out = pick >= per_cell([starts[cell] for cell in cells])
-        pick += F.when(past_held_out, per_cell([self.sizes[cell] for cell in cells])).otherwise(0)
-
-        own_start = F.lit(list(starts.values()))[F.col("judgement") * self.n_fold + F.col("fold") - 1]
-        lined_up = self.seats.select(
-            (own_start + F.col("seat")).alias("place"), "id", F.col("fold").alias("home_fold")
+        picks = (
+            self.seats.sparkSession.range(1, most_draws + 1)
+            .select(F.col("id").alias("draw_no"), F.inline(plans))
+            .filter(F.col("draw_no") <= F.col("n_target"))
+            .withColumn("pick", F.pmod(chance, F.element_at("starts", -1)))
+            .withColumn("home_fold", F.size(F.filter("starts", lambda at: at <= F.col("pick"))))
+            .withColumn("seat", F.col("pick") - F.element_at("starts", F.col("home_fold")))
+        )
+        seats = self.seats.withColumnRenamed("fold", "home_fold")
+        drawn = picks.join(seats, ["judgement", "home_fold", "seat"])
+        return drawn.select("fold", "judgement", "draw_no", "id", "home_fold")
+
+    def _draw_plan(self, fold: int, judgement: int, ratio: int) -> Column:
+        """The draws wanted, and where each fold starts if the training side stands in one line."""
+        sizes = (0 if other == fold else self.sizes[other, judgement] for other in self.numbers)
+        return F.struct(
+            F.lit(fold).alias("fold"),
+            F.lit(judgement).alias("judgement"),
+            F.lit(self._n_target(fold, judgement, ratio)).alias("n_target"),
+            F.lit(list(accumulate(sizes, initial=0))).alias("starts"),
         )
-        picked = draws.withColumn("place", pick).join(lined_up, "place")
-        return picked.select("fold", "judgement", "draw_no", "id", "home_fold")
-
-    def sample_size(self, fold: int, ratio: int | None) -> int:
-        """The number of draws for a fold; without a ratio, the size of its training side."""
-        if ratio is None:
-            return sum(self._n_train(fold, judgement) for judgement in CLASSES)
-        return sum(self._n_target(fold, judgement, ratio) for judgement in CLASSES)
 
     def _n_train(self, fold: int, judgement: int) -> int:
         return sum(self.sizes[other, judgement] for other in self.numbers if other != fold)
@@ -164,18 +156,15 @@ def balance_classes(labels: DataFrame, random_state: int = RANDOM_STATE) -> Data
     One row of ``judgement``, ``draw_no`` and ``id`` per kept or drawn record. If the classes are
     equally large, class 0 is the one kept whole.
     """
-    sizes = Counter(dict(labels.groupBy("judgement").count().collect()))
-    minority, majority = sorted(CLASSES, key=sizes.__getitem__)
-    numbered = row_numbers(
-        labels.select("id", "judgement"), ["judgement"], _shuffled(random_state), "place", start=1
-    )
-    kept = numbered.filter(F.col("judgement") == minority).withColumnRenamed("place", "draw_no")
-    pick = F.pmod(F.xxhash64(F.lit(random_state), F.lit(majority), "draw_no"), F.lit(sizes[majority]))
-    drawn = (
+    labels = labels.select("id", "judgement")
+    sizes = class_sizes(labels)
+    minority, majority = sorted(CLASSES, key=sizes.get)
+    chance = F.xxhash64(F.lit(random_state), F.lit(majority), "draw_no")
+    place = F.when(F.col("judgement") == minority, F.col("draw_no") - 1)
+    picks = (
         labels.sparkSession.range(1, sizes[minority] + 1)
-        .toDF("draw_no")
-        .withColumn("place", pick + 1)
-        .join(numbered.filter(F.col("judgement") == majority), "place")
+        .select(F.explode(F.lit(list(CLASSES))).alias("judgement"), F.col("id").alias("draw_no"))
+        .withColumn("place", place.otherwise(F.pmod(chance, F.lit(sizes[majority]))))
     )
-    columns = ["judgement", "draw_no", "id"]
-    return kept.select(columns).unionByName(drawn.select(columns))
+    numbered = shuffled_numbers(labels, ["judgement"], "place", random_state, sizes.total())
+    return picks.join(numbered, ["judgement", "place"]).drop("place")

@@ -55,12 +55,6 @@ def token_frequencies(rows: DataFrame, keys: Sequence[str], tokens: Column) -> D
     )
 
 
-def term_frequencies(texts: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """``df`` and ``n_occurrences`` of every ``term`` of every ``field``."""
-    counted = token_frequencies(field_texts(texts, [], fields), ["field"], terms(F.col("text")))
-    return counted.withColumnRenamed("token", "term")
-
-
 def estimate_term_totals(texts: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """Per ``field``: exact ``n_occurrences`` and an estimate of the distinct ``n_terms``.
 
@@ -83,9 +77,14 @@ def fit_vocabulary(
 ) -> DataFrame:
     """Each field's kept terms, with their ``df`` and smoothed ``idf``."""
     n_records = texts.count()
-    kept = term_frequencies(texts, fields).filter(pruning.keeps(F.col("df"), n_records))
-    idf = F.log((1.0 + n_records) / (1.0 + F.col("df"))) + 1.0
-    return materialize(kept.withColumn("idf", idf).select(*VOCABULARY))
+    return materialize(
+        field_texts(texts, [], fields)
+        .select("field", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
+        .groupBy("field", "term")
+        .agg(F.count("*").alias("df"))
+        .filter(pruning.keeps(F.col("df"), n_records))
+        .withColumn("idf", F.log((1.0 + n_records) / (1.0 + F.col("df"))) + 1.0)
+    )
 
 
 def number_terms(vocabulary: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textscreen.functions.scores import binarize, ordered_mean
-from textscreen.operators.lookups import join_lookup
+from textscreen.operators.lookups import join_long_tail, join_lookup
 from textscreen.operators.ranking import row_numbers, running_totals
 from textscreen.sources.storage import materialize
 
@@ -99,13 +99,14 @@ def _score_tiers(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(
             F.max(F.when(F.col("above") == 0, F.col("score"))).alias("highest"),
             F.min(F.when(F.col("above") == 1, F.col("score"))).alias("next_up"),
+            F.count_if(F.col("above") == 0).alias("n_rows"),
         )
         .filter(F.col("highest").isNotNull())
     )
     step = F.when(F.col("next_up") - F.col("highest") <= SCORE_TOLERANCE, 0).otherwise(1)
     tiers = running_totals(neighbours.withColumn("step", step), keys, [F.desc("cell")], ["step"])
-    tiers = materialize(tiers.select(*keys, "cell", F.col("running_step").alias("tier")))
-    return join_lookup(celled, tiers, [*keys, "cell"]).drop("cell")
+    tiers = materialize(tiers.select(*keys, "cell", "n_rows", F.col("running_step").alias("tier")))
+    return join_long_tail(celled, tiers, [*keys, "cell"], "n_rows").drop("cell", "n_rows")
 
 
 def miss_rates(votes: DataFrame) -> DataFrame:

@@ -150,9 +150,9 @@ class CrossValidation:
 
     @cached_property
     def _folds(self) -> dict[int, Folds]:
-        judged = attach_labels(self.features.select("id"), self.labels)
+        judged = materialize(attach_labels(self.features.select("id"), self.labels))
         states = sorted({trial.random_state for trial in self.trials})
-        return {state: self.make_folds(judged, self.n_fold, state).materialized() for state in states}
+        return {state: self.make_folds(judged, self.n_fold, state) for state in states}
 
     @cached_property
     def _examples(self) -> DataFrame:
@@ -209,12 +209,14 @@ class CrossValidation:
         weight = F.lit(1)
         if trial.ratio is not None:
             weight = F.col(f"draws_{trial.random_state}_{trial.ratio}")[fold - 1]
-        rows, width = self._vectors[trial.view_name], len(view_columns(trial.view_name))
-        n_values = self._folds[trial.random_state].sample_size(fold, trial.ratio) * width
+        rows, folds = self._vectors[trial.view_name], self._folds[trial.random_state]
         sample = rows.withColumn("weight", weight).filter(~held_out & (F.col("weight") > 0))
+        rows_per_task = VALUES_PER_TASK // len(view_columns(trial.view_name))
+        sample_tasks = 1 + folds.sample_size(fold, trial.ratio) // rows_per_task
+        held_out_tasks = 1 + (folds.sizes[fold, 0] + folds.sizes[fold, 1]) // rows_per_task
         return (
-            sample.select("features", "judgement", "weight").coalesce(1 + n_values // VALUES_PER_TASK),
-            rows.filter(held_out).select("id", "features", "judgement"),
+            sample.select("features", "judgement", "weight").coalesce(sample_tasks),
+            rows.filter(held_out).select("id", "features", "judgement").coalesce(held_out_tasks),
         )
 
     def _train(self, alike: Sequence[Trial], fold: int) -> list[FoldModel]:
@@ -226,14 +228,13 @@ class CrossValidation:
     def _save(self, trial: Trial, fold: int, trees: pa.ListArray) -> FoldModel:
         model = TreeModel(trial.view_name, trial.random_state, fold, trees)
         _, validation = self._sides(trial, fold)
-        scores = (
-            ModelSet([model], view_columns(trial.view_name))
-            .model_scores(as_scoring_input(validation))
-            .withColumns({"grid_idx": F.lit(trial.grid_idx), "ratio": F.lit(trial.ratio).cast("int")})
-        )
+        scorer = ModelSet([model], view_columns(trial.view_name))
+        point = {"grid_idx": F.lit(trial.grid_idx), "ratio": F.lit(trial.ratio).cast("int")}
+        scores = scorer.model_scores(as_scoring_input(validation)).withColumns(point)
 
         def write(folder: str) -> None:
             model.to_table(self.features.sparkSession).write.parquet(f"{folder}/trees")
             scores.select(*OOF_SCORES).write.parquet(f"{folder}/scores")
 
-        return FoldModel(trial, fold, self.store.put(trial.model_name(fold), self._identity(trial), write))
+        stored = self.store.put(trial.model_name(fold), self._identity(trial), write)
+        return FoldModel(trial, fold, stored)

@@ -133,4 +133,4 @@ def export_state_matrix(log: DataFrame, folder: str) -> DataFrame:
     states = collect_bounded(log.select("random_state").distinct(), "The list of random states")
     matrix = state_matrix(log, sorted(states["random_state"].to_pylist()))
     write_csv(matrix.hint("rebalance", "run_id"), folder, folders=["run_id"], mode="overwrite")
-    return read_csv(spark, folder, dict(matrix.dtypes))
+    return read_csv(spark, folder, dict(matrix.dtypes)).select(*matrix.columns)

@@ -11,7 +11,13 @@ from textscreen.operators.deliveries import check_rows, distinct_files
 from textscreen.plans.ingestion import current_records, ingest, merge_deliveries, quarantine
 from textscreen.queries.text import CORPUS_SQL
 from textscreen.schemas import RECORDS_BY_SPLIT, TABLES
-from textscreen.sources.csv_files import read_records, write_records
+from textscreen.sources.csv_files import (
+    read_records,
+    read_submission,
+    with_line_numbers,
+    write_records,
+    write_submission,
+)
 from textscreen.sources.storage import scratch_folder, spread
 from textscreen.sources.tables import read_table
 
@@ -122,6 +128,18 @@ FROM ({CORPUS_SQL})
 """
 
 
+def submission_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the template in the submission format, and read it back with each line's position."""
+    path = scratch_folder(spark, "submission")
+    write_submission(read_table(spark, data_dir, "submit_template"), path)
+    return with_line_numbers(read_submission(spark, path))
+
+
+SUBMISSION_CSV_ROUNDTRIP_SQL = """
+SELECT id, judgement, row_number() OVER (ORDER BY id) - 1 AS row_idx FROM submit_template
+"""
+
+
 def dataset_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and completeness of an experiment's five inputs; fails if one breaks its schema."""
     return table_shapes({name: read_table(spark, data_dir, name) for name in INPUT_TABLES})

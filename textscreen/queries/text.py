@@ -7,6 +7,7 @@ from textscreen.functions.statistics import MARKS
 from textscreen.functions.text import (
     ACCENTED,
     UNACCENTED,
+    cleaning_steps,
     encoder_text,
     fill_missing,
     full_cleaner,
@@ -15,6 +16,7 @@ from textscreen.functions.text import (
 from textscreen.layout import TEXT_FIELDS
 from textscreen.operators.cleaning import (
     clean_fields,
+    step_effects,
     with_statistics,
     without_stop_words,
     word_stems,
@@ -108,6 +110,11 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_fields(_texts(spark, data_dir), full_cleaner(read_stop_words(spark, data_dir)))
 
 
+def cleaning_step_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many texts each cleaning step changes or empties, and how many characters it leaves."""
+    return step_effects(_texts(spark, data_dir), cleaning_steps(read_stop_words(spark, data_dir)))
+
+
 def raw_text_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of characters, marks, symbols and words in the uncleaned texts."""
     return with_statistics(clean_fields(_texts(spark, data_dir), fill_missing)).drop(*TEXT_FIELDS)

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textscreen.sources.storage import create_file, exists, list_names, read_file
+from textscreen.sources.storage import create_file, exists, list_names
 
 MANIFEST = "_manifest.json"
 COMPLETE = "_COMPLETE"
@@ -77,7 +77,3 @@ class ArtifactStore:
     def commit(self, name: str, path: str) -> None:
         """Mark the folder that was written for ``name`` as complete."""
         create_file(self.spark, f"{path}/{COMPLETE}")
-
-    def identity_of(self, artifact: Artifact) -> dict[str, Any]:
-        """What a stored result was made from."""
-        return json.loads(read_file(self.spark, f"{artifact.path}/{MANIFEST}"))

@@ -1,7 +1,7 @@
 """A Parquet table that takes numbered batches of changes, each exactly once."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,10 +12,12 @@ from textscreen.schemas import Schema, ddl
 from textscreen.sources.artifacts import COMPLETE
 from textscreen.sources.storage import create_file, exists, list_names, stored_bytes
 
+# A read merges at most this many parts.
+MAX_PARTS = 256
+
 
 class _Part(NamedTuple):
     batch_id: int
-    is_snapshot: bool
     path: str
 
 
@@ -40,7 +42,7 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        parts = self._parts()
+        parts = list(self._newest_first())
         rows = self._rows(parts)
         return self.merge(rows).select(*self.schema) if self.merge and len(parts) > 1 else rows
 
@@ -50,29 +52,29 @@ class MergedTable:
         A batch that the table already has is computed but not stored: a stream that replays it
         still has to rebuild its state from it.
         """
-        parts = self._parts()
         kind, rows = "changes", changes.select(*self.schema)
-        if parts and batch_id <= parts[-1].batch_id:
+        newest = next(self._newest_first(), None)
+        if newest and batch_id <= newest.batch_id:
             rows.write.format("noop").mode("append").save()
             return
-        if self.merge and parts:
-            first, *later = (stored_bytes(self.spark, part.path) for part in parts)
-            if sum(later) >= first:
-                kind, rows = "snapshot", self.merge(rows.unionByName(self._rows(parts)))
+        if newest and self.merge and self._needs_snapshot(parts := list(self._newest_first())):
+            kind, rows = "snapshot", self.merge(rows.unionByName(self._rows(parts)))
         path = f"{self.path}/part={batch_id:012}-{kind}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*self.folders).parquet(path)
         create_file(self.spark, f"{path}/{COMPLETE}")
 
-    def _parts(self) -> list[_Part]:
-        """The complete parts from the latest snapshot on, oldest first."""
-        parts = []
+    def _newest_first(self) -> Iterator[_Part]:
+        """The complete parts, back to the latest snapshot."""
         for name in reversed(list_names(self.spark, self.path)):
             if exists(self.spark, f"{self.path}/{name}/{COMPLETE}"):
                 batch_id, kind, _ = name.removeprefix("part=").split("-")
-                parts.append(_Part(int(batch_id), kind == "snapshot", f"{self.path}/{name}"))
-                if parts[-1].is_snapshot:
-                    break
-        return parts[::-1]
+                yield _Part(int(batch_id), f"{self.path}/{name}")
+                if kind == "snapshot":
+                    return
+
+    def _needs_snapshot(self, parts: list[_Part]) -> bool:
+        *later, oldest = (stored_bytes(self.spark, part.path) for part in parts)
+        return sum(later) >= oldest or len(parts) >= MAX_PARTS
 
     def _rows(self, parts: list[_Part]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.schema))
