@@ -25,11 +25,11 @@ def normalize(text):
     for character in text:
         if character in string.punctuation:
             plain += " "
-        elif "À" <= character <= "ɏ" or "Ḁ" <= character <= "ỿ":
+        elif "\u00c0" <= character <= "\u024f" or "\u1e00" <= character <= "\u1eff":
             plain += unicodedata.normalize("NFD", character)
         else:
             plain += character
-    plain = "".join(character for character in plain if not "̀" <= character <= "ͯ")
+    plain = "".join(character for character in plain if not "\u0300" <= character <= "\u036f")
     for letter, spelling in zip("ßæœøđł", "ss ae oe o d l".split()):
         plain = plain.replace(letter, spelling)
     return " ".join(plain.split())

@@ -17,10 +17,10 @@ ODD_TEXTS = [
     "The of and",
     "Café XQ-19, B12 x_1!",
     "Straße Œuvre ÆØĐŁ ǽ",
-    "Café ́ x",
+    "Cafe\u0301 \u0301 x",
     "\U0001d6fc1 1\U0001d6fc ٣٤ ²3 １２",
     "ΟΔΟΣ İstanbul “curly” it’s ≠",
-    "no break thin\x1cunit\x85next​zero",
+    "no\xa0break\u2009thin\x1cunit\x85next\u200bzero",
     ' a,"b""c"\\ \r\nd\re\n',
     "\\",
     '"',

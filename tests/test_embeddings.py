@@ -74,7 +74,7 @@ def test_an_encoder_needs_its_special_pieces(spark):
 
 
 def test_embedding_pca_features(spark, odd_dir):
-    found = {(row.split, row.id): row[2] for row in queries.embedding_pca_features(spark, odd_dir).collect()}
+    found = {row[:2]: row[2] for row in queries.embedding_pca_features(spark, odd_dir).collect()}
     coordinates, vectors = [found[key] for key in EMBEDDINGS], np.array(list(EMBEDDINGS.values()))
     assert np.shape(coordinates) == (len(CORPUS), 128)
     np.testing.assert_allclose(np.mean(coordinates, axis=0), 0, atol=1e-9)

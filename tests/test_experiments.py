@@ -8,7 +8,7 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from tests.support import csv_lines, rows_of
+from tests.support import csv_lines, rows_of, write_tables
 from textscreen import cli
 from textscreen.layout import FEATURE_COLUMNS, VIEWS
 from textscreen.plans.cross_validation import read_trees
@@ -148,3 +148,11 @@ def test_a_second_start_reuses_the_models_and_can_be_withheld(spark, command, re
     assert not (reports.with_name("attempt-0002") / "submission").exists()
     (entry,) = read_ledger(spark, f"{command[-1]}/ledger.csv").collect()
     assert entry[1:7] == ("first", 1.0, 20, 0, 0, 100) and entry[8:] == (2, 4)
+
+
+def test_new_rows_are_judged_from_a_stored_attempt(spark, reports, tmp_path):
+    rows, judgements = make_rows(7)
+    test_x = [(id_, *map(int, row)) for id_, row in enumerate(rows)]
+    data_dir, out = write_tables(spark, tmp_path / "data", test_x=test_x), tmp_path / "out"
+    assert cli.main(["predict", f"--attempt={reports}", f"--data={data_dir}", f"--out={out}"]) == 0
+    assert csv_lines(out / "submission") == [[str(i), str(j)] for i, j in enumerate(judgements)]

@@ -1,5 +1,6 @@
 """The feature job: its values, its files, and what it reuses after a stop."""
 
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from tests import brute_force
 from tests.odd_rows import CORPUS, PIECES, STOP_WORDS, TEST, TRAIN, WEIGHTS
 from tests.support import assert_rows, csv_lines, files_under, make_table, rows_of, write_tables
+from textscreen import cli
 from textscreen.layout import BLOCKS, FEATURE_COLUMNS, VIEWS, view_columns
 from textscreen.operators.encoders import AttentionEncoder
 from textscreen.operators.views import pack_blocks
@@ -75,45 +77,57 @@ def test_a_restart_reuses_only_complete_blocks_of_the_same_input(spark, odd_dir)
     assert_rows(queries.resume_feature_build(spark, odd_dir), expected)
 
 
-class TestFinishedJob:
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def inputs(spark, odd_dir, tmp_path_factory):
-        store = ArtifactStore(spark, str(tmp_path_factory.mktemp("blocks")))
-        return read_corpus(spark, odd_dir), queries.feature_settings(spark, odd_dir), store
-
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def job(inputs):
-        return FeatureJob(*inputs).run()
-
-    def test_feature_files_have_402_flat_columns(self, spark, job, tmp_path):
-        write_feature_files(job.features(), str(tmp_path))
-        rows = job.features().collect()
-        for split in ("train", "test"):
-            written = read_table(spark, str(tmp_path), f"{split}_x")
-            assert written.columns == ["id", *FEATURE_COLUMNS]
-            flat = [(r.id, *r[3:21], *sum(r[21:], [])) for r in rows if r.split == split]
-            assert_rows(written, flat)
-        assert_rows(read_table(spark, str(tmp_path), "train_y"), [(r[0], r[3]) for r in TRAIN])
-
-    def test_stored_transforms_reproduce_the_stored_features(self, inputs, job):
-        again = job.transforms().transform(inputs[0])
-        assert_rows(again, rows_of(job.features().drop("judgement")))
-
-    def test_a_changed_setting_redoes_only_its_own_block(self, inputs, job):
-        corpus, settings, store = inputs
-        before = files_under(store.root)
-        blocks = FeatureJob(corpus, replace(settings, max_len=8), store).run().blocks
-        assert [name for name, block in blocks.items() if not block.reused] == ["embed"]
-        assert before.items() <= files_under(store.root).items()
-
-    def test_saved_transforms_refuse_another_encoder(self, spark, job, tmp_path):
-        job.transforms().save(spark, str(tmp_path))
-        pieces = [(place, piece, [1.0]) for place, piece in enumerate(PIECES)]
-        other = AttentionEncoder(make_table(spark, "encoder_vocab", pieces))
-        with pytest.raises(ValueError, match="another encoder"):
-            FeatureTransforms.load(spark, str(tmp_path), other)
+@pytest.fixture(scope="module")
+def inputs(spark, odd_dir, tmp_path_factory):
+    store = ArtifactStore(spark, str(tmp_path_factory.mktemp("blocks")))
+    return read_corpus(spark, odd_dir), queries.feature_settings(spark, odd_dir), store
+
+
+@pytest.fixture(scope="module")
+def job(inputs):
+    return FeatureJob(*inputs).run()
+
+
+def test_feature_files_have_402_flat_columns(spark, job, tmp_path):
+    write_feature_files(job.features(), str(tmp_path))
+    rows = job.features().collect()
+    for split in ("train", "test"):
+        written = read_table(spark, str(tmp_path), f"{split}_x")
+        assert written.columns == ["id", *FEATURE_COLUMNS]
+        flat = [(r.id, *r[3:21], *sum(r[21:], [])) for r in rows if r.split == split]
+        assert_rows(written, flat)
+    assert_rows(read_table(spark, str(tmp_path), "train_y"), [(r[0], r[3]) for r in TRAIN])
+
+
+def test_stored_transforms_reproduce_the_stored_features(inputs, job):
+    again = job.transforms().transform(inputs[0])
+    assert_rows(again, rows_of(job.features().drop("judgement")))
+
+
+def test_a_changed_setting_redoes_only_its_own_block(inputs, job):
+    corpus, settings, store = inputs
+    before = files_under(store.root)
+    blocks = FeatureJob(corpus, replace(settings, max_len=8), store).run().blocks
+    assert [name for name, block in blocks.items() if not block.reused] == ["embed"]
+    assert before.items() <= files_under(store.root).items()
+
+
+def test_saved_transforms_refuse_another_encoder(spark, job, tmp_path):
+    job.transforms().save(spark, str(tmp_path))
+    pieces = [(place, piece, [1.0]) for place, piece in enumerate(PIECES)]
+    other = AttentionEncoder(make_table(spark, "encoder_vocab", pieces))
+    with pytest.raises(ValueError, match="another encoder"):
+        FeatureTransforms.load(spark, str(tmp_path), other)
+
+
+def test_the_command_line_builds_features_from_csv_records(spark, odd_dir, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    shutil.copytree(f"{odd_dir}/encoder_vocab.parquet", data / "encoder_vocab.parquet")
+    (data / "train.csv").write_text('id,title,abstract,judgement\n1,"The, trials",NA,1\n')
+    (data / "test.csv").write_text("id,title,abstract\n2,dose,risk\n")
+    assert cli.main(["features", "--csv", "--data", str(data), "--out", out]) == 0
+    counts = read_table(spark, out, "train_x").select("id", "title_num_chars", "abstract_num_chars")
+    assert_rows(counts, [(1, len("trial"), len("miss"))])
 
 
 def test_blocks_are_assembled_by_id(spark, tmp_path):

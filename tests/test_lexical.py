@@ -101,8 +101,8 @@ def test_a_fit_that_is_cut_short_says_so(spark, odd_dir, caplog):
 
 
 def test_a_field_without_terms_gets_zeros(spark):
-    corpus = small_table(spark, [(1, "? x", "aa aa"), (2, "", "")], "id int, title string, b string")
-    vectors = vectorize_text(corpus, rank=2, fields=["title", "b"], keys=["id"])
+    corpus = small_table(spark, [(1, "? x", "aa aa"), (2, "", "")], "id int, a string, b string")
+    vectors = vectorize_text(corpus, rank=2, fields=["a", "b"], keys=["id"])
     assert_rows(vectors, [(1, [0.0, 0.0], [2.0, 0.0]), (2, [0.0, 0.0], [0.0, 0.0])])
 
 

@@ -29,7 +29,7 @@ from textscreen.sources import storage
 @pytest.fixture
 def plan_of(capsys, monkeypatch):
     """A table's physical plan, as it is for inputs that are large enough to need no spreading."""
-    monkeypatch.setattr(storage, "ROW_GROUP_BYTES", 0)
+    monkeypatch.setattr(storage, "ROW_GROUP_BYTES", 1)
 
     def explain(table):
         table.explain()

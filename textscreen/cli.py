@@ -14,15 +14,16 @@ from textscreen.operators.embedding import MAX_LEN
 from textscreen.operators.encoders import AttentionEncoder, OnnxEncoder
 from textscreen.operators.sampling import N_FOLD, NEGATIVES_PER_POSITIVE, RANDOM_STATE
 from textscreen.operators.voting import GATE
-from textscreen.plans.experiment import Experiment, ExperimentSettings, Outcome
+from textscreen.plans.experiment import Experiment, ExperimentSettings, Tuning
 from textscreen.plans.features import FeatureJob, FeatureSettings, write_feature_files
 from textscreen.plans.ingestion import ingest
+from textscreen.plans.submission import submit
 from textscreen.schemas import RECORDS_BY_SPLIT
 from textscreen.session import create_session
 from textscreen.sources.artifacts import ArtifactStore
 from textscreen.sources.csv_files import read_records, read_submission
 from textscreen.sources.datasets import Dataset
-from textscreen.sources.storage import spread
+from textscreen.sources.storage import materialize, spread
 from textscreen.sources.tables import read_corpus, read_stop_words, read_table
 
 logger = logging.getLogger(__name__)
@@ -58,9 +59,9 @@ def _experiment(spark: SparkSession, args: argparse.Namespace) -> Experiment:
     return Experiment(spark, args.out, args.exp_name, settings)
 
 
-def _exit_code(experiment: Experiment, outcome: Outcome) -> int:
-    logger.info("The reports of %s are in %s", experiment.name, experiment.attempt_folder)
-    return 0 if outcome.answers.filter("judgement IS NULL").isEmpty() else SUBMISSION_WITHHELD
+def _exit_code(answers: DataFrame, folder: str) -> int:
+    logger.info("The reports are in %s", folder)
+    return 0 if answers.filter("judgement IS NULL").isEmpty() else SUBMISSION_WITHHELD
 
 
 def _run_ingest(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -80,7 +81,7 @@ def _run_features(spark: SparkSession, args: argparse.Namespace) -> int:
 def _run_experiment(spark: SparkSession, args: argparse.Namespace) -> int:
     dataset = (Dataset.from_csv if args.csv else Dataset.from_tables)(spark, args.data)
     experiment = _experiment(spark, args)
-    return _exit_code(experiment, experiment.run(dataset))
+    return _exit_code(experiment.run(dataset).answers, experiment.attempt_folder)
 
 
 def _run_screen(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -90,7 +91,13 @@ def _run_screen(spark: SparkSession, args: argparse.Namespace) -> int:
         template = read_table(spark, args.data, "submit_template")
     experiment, settings = _experiment(spark, args), _feature_settings(spark, args)
     outcome = experiment.run_from_text(_corpus(spark, args), template, settings)
-    return _exit_code(experiment, outcome)
+    return _exit_code(outcome.answers, experiment.attempt_folder)
+
+
+def _run_predict(spark: SparkSession, args: argparse.Namespace) -> int:
+    tuning, features = Tuning.load(spark, args.attempt), read_table(spark, args.data, "test_x")
+    votes = materialize(tuning.vote(features))
+    return _exit_code(submit(votes, tuning.winners, features.select("id"), args.out), args.out)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,9 +130,11 @@ def _parser() -> argparse.ArgumentParser:
         ("features", _run_features, [files, text], "build the feature files from texts"),
         ("experiment", _run_experiment, [files, training], "train on feature files and submit"),
         ("screen", _run_screen, [files, text, training], "go from texts to a submission"),
+        ("predict", _run_predict, [], "judge new feature rows with an experiment's winners"),
     ):
         jobs.add_parser(name, parents=[folders, *parents], help=purpose).set_defaults(run=run)
     jobs.choices["features"].add_argument("--store", help="folder of reusable feature blocks")
+    jobs.choices["predict"].add_argument("--attempt", required=True, help="an attempt's folder")
     return parser
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from textscreen.functions.vectors import array_sum
+
 # Missing a relevant record counts as BETA squared (49) false alarms.
 BETA = 7
 
@@ -43,4 +45,4 @@ def ordered_mean(score: Column | str) -> Column:
     exactly on a threshold.
     """
     scores = F.sort_array(F.collect_list(score))
-    return F.try_divide(F.aggregate(scores, F.lit(0.0), lambda total, x: total + x), F.size(scores))
+    return F.try_divide(array_sum(scores), F.size(scores))

@@ -24,9 +24,10 @@ def text_statistics(text: Column) -> dict[str, Column]:
 
     ``words_vs_unique`` is the share of the words that are distinct.
     """
+    only_marks = F.regexp_replace(text, rf"[^\Q{''.join(MARKS.values())}\E]++", "")
     counts = {
         "num_chars": F.length(text),
-        **{name: count_marks(text, marks) for name, marks in MARKS.items()},
+        **{name: count_marks(only_marks, marks) for name, marks in MARKS.items()},
         "num_words": F.array_size(words(text)),
         "num_unique_words": F.array_size(F.array_distinct(words(text))),
     }

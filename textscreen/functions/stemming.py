@@ -113,7 +113,8 @@ def _replace_suffix(word: str, table: dict[str, str], region: int, r2: int) -> s
         return word
     base = word.removesuffix(suffix)
     in_region = len(base) >= (r2 if suffix == "ative" else region)
-    return base + table[suffix] if in_region and base.endswith(_ONLY_AFTER.get(suffix, "")) else word
+    may_follow = base.endswith(_ONLY_AFTER.get(suffix, ""))
+    return base + table[suffix] if in_region and may_follow else word
 
 
 def _strip_last_letter(word: str, r1: int, r2: int) -> str:

@@ -91,9 +91,14 @@ def collapse_spaces(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, rf"[{_SPACE}](?:[{_SPACE}]++|(?<! ))", " "))
 
 
+def other_words(words: Column, stop_words: Collection[str]) -> Column:
+    """The elements of an array that are no stop words, with their order and repeats."""
+    return F.filter(words, lambda word: ~word.isin(*stop_words))
+
+
 def drop_stop_words(text: Column, stop_words: Collection[str]) -> Column:
-    """Drop whole words from a text with single spaces, keeping the order and repeats of the rest."""
-    return F.array_join(F.filter(F.split(text, " "), lambda word: ~word.isin(*stop_words)), " ")
+    """Drop whole words from a text that has single spaces."""
+    return F.array_join(other_words(F.split(text, " "), stop_words), " ")
 
 
 _plain_words = compose(F.lower, blank_numbers, blank_punctuation, fold_accents)

@@ -1,4 +1,4 @@
-"""Move between hundreds of flat feature columns and one array column."""
+"""Arrays of numbers, and moving between them and hundreds of flat feature columns."""
 
 from collections.abc import Sequence
 
@@ -21,3 +21,8 @@ def unpack(vector: str, width: int) -> list[str]:
         f"{quoted(vector)}[{slot}] AS {quoted(name)}"
         for slot, name in enumerate(slot_columns(vector, width))
     ]
+
+
+def array_sum(numbers: Column | str) -> Column:
+    """The sum of an array's numbers, added from left to right."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textscreen.functions.vectors import array_sum
 from textscreen.schemas import quoted
 
 
@@ -35,8 +36,7 @@ def row_checksums(features: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add how many of the named features are present (``n_values``) and their ``abs_sum``."""
     magnitudes = ", ".join(f"abs(nanvl({quoted(name)}, NULL))" for name in names)
     present = features.withColumn("_present", F.expr(f"array_compact(array({magnitudes}))"))
-    total = F.aggregate("_present", F.lit(0.0), lambda total, x: total + x)
-    checksums = {"n_values": F.array_size("_present"), "abs_sum": total}
+    checksums = {"n_values": F.array_size("_present"), "abs_sum": array_sum("_present")}
     return present.withColumns(checksums).drop("_present")
 
 
@@ -46,7 +46,7 @@ def unmatched_ids(tables: Mapping[str, DataFrame], pairs: Sequence[tuple[str, st
     All pairs are compared in both directions with a single shuffle of the ids.
     """
     bits = {name: 1 << place for place, name in enumerate(tables)}
-    sightings = (table.select("id", F.lit(bits[name]).alias("bit")) for name, table in tables.items())
+    sightings = (tables[name].select("id", F.lit(bit).alias("bit")) for name, bit in bits.items())
     seen = reduce(DataFrame.unionByName, sightings).groupBy("id").agg(F.bit_or("bit").alias("seen"))
     gaps = [
         F.when(

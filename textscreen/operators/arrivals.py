@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def arrival_batches(table: DataFrame, arrival: Column, n_batches: int) -> list[DataFrame]:
-    """``n_batches`` slices of about equal size, in order of ``arrival``, that hold every row once."""
+    """Slices of about equal size, in order of ``arrival``, that together hold every row once."""
     shares = [batch / n_batches for batch in range(1, n_batches)]
     cuts = table.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else []
     batch_no = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts or []), F.lit(0))

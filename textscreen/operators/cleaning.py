@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textscreen.functions.statistics import text_statistics
 from textscreen.functions.stemming import stem_words
-from textscreen.functions.text import Cleaner, drop_stop_words, normalize, words
+from textscreen.functions.text import Cleaner, normalize, other_words, words
 from textscreen.layout import STATISTICS, TEXT_FIELDS
 from textscreen.operators.vocabulary import field_texts, token_frequencies
 
@@ -23,16 +23,13 @@ def without_stop_words(
     corpus: DataFrame, stop_words: Collection[str], fields: Sequence[str] = TEXT_FIELDS
 ) -> DataFrame:
     """Normalise each field and drop its stop words, counting them in ``<field>_dropped``."""
-    normalized = clean_fields(corpus, normalize, fields)
-    kept = normalized.withColumns(
-        {f"{field}_kept": drop_stop_words(F.col(field), stop_words) for field in fields}
-    )
+    listed = corpus.withColumns({field: words(normalize(F.col(field))) for field in fields})
+    kept = {f"{field}_kept": other_words(F.col(field), stop_words) for field in fields}
     columns = {}
-    for field in fields:
-        before, after = F.col(field), F.col(f"{field}_kept")
-        dropped = F.array_size(words(before)) - F.array_size(words(after))
-        columns |= {field: after, f"{field}_dropped": dropped.cast("bigint")}
-    return kept.withColumns(columns).drop(*(f"{field}_kept" for field in fields))
+    for field, rest in zip(fields, kept):
+        dropped = (F.array_size(field) - F.array_size(rest)).cast("bigint")
+        columns |= {field: F.array_join(rest, " "), f"{field}_dropped": dropped}
+    return listed.withColumns(kept).withColumns(columns).drop(*kept)
 
 
 def with_statistics(
@@ -53,9 +50,9 @@ def word_stems(
     corpus: DataFrame, stop_words: Collection[str], fields: Sequence[str] = TEXT_FIELDS
 ) -> DataFrame:
     """Each word of the corpus with its stem, its frequencies and how many words share that stem."""
-    texts = without_stop_words(corpus, stop_words, fields)
     return (
-        token_frequencies(texts, [], words(F.concat_ws(" ", *fields)))
+        token_frequencies(corpus, [], words(normalize(F.concat_ws(" ", *fields))))
+        .filter(~F.col("token").isin(*stop_words))
         .select(
             F.col("token").alias("word"),
             stem_words(F.col("token")).alias("stem"),

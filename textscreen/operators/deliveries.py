@@ -61,11 +61,13 @@ def check_rows(files: DataFrame) -> DataFrame:
     split = F.coalesce(
         *(F.when(header == F.lit(list(schema)), name) for name, schema in RECORDS_BY_SPLIT.items())
     )
+    # Exploding a single element keeps later filters from parsing the row again for each check.
+    fields = F.explode(F.array(_fields(F.col("line"))))
     rows = (
         lined.withColumn("split", split)
         .select(*described, "split", F.posexplode_outer("lines").alias("row_no", "line"))
         .filter(F.col("row_no") > 0)
-        .select(*described, "split", "row_no", _fields(F.col("line")).alias("fields"))
+        .select(*described, "split", "row_no", fields.alias("fields"))
     )
     width = F.coalesce(
         *(F.when(F.col("split") == name, len(schema)) for name, schema in RECORDS_BY_SPLIT.items())
@@ -109,7 +111,7 @@ def daily_outcomes(checked: DataFrame) -> DataFrame:
 def latest_versions(records: DataFrame) -> DataFrame:
     """The current version of each ``id``: latest export, then highest file id, then last row.
 
-    Spark applies the rank limit before the shuffle too, so a much-revised id sends one row per task.
+    Spark applies the rank limit before the shuffle too, so a hot id sends one row per task.
     """
     newest_first = Window.partitionBy("id").orderBy(*map(F.desc, VERSION))
     ranked = records.withColumn("_age", F.row_number().over(newest_first))

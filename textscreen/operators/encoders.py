@@ -91,7 +91,8 @@ class AttentionEncoder:
         counted = SparseRows.counting(rows, tokens, len(mask))
         rows, starts = counted.rows(), counted.offsets[:-1]
         relevance = self._relevance[counted.columns]
-        attention = counted.values * np.exp(relevance - np.maximum.reduceat(relevance, starts)[rows])
+        relevance -= np.maximum.reduceat(relevance, starts)[rows]
+        attention = counted.values * np.exp(relevance)
         shares = attention / np.bincount(rows, attention)[rows]
         return counted._replace(values=shares).times(self._vectors)
 
@@ -150,7 +151,7 @@ class OnnxEncoder:
         """Run the model on a few rows at a time, since it returns a state for every position."""
         session = _open_model(self._model, self._threads)
         feeds = {"input_ids": token_ids, "attention_mask": mask, "token_type_ids": 0 * mask}
-        feeds = {wanted.name: feeds[wanted.name].astype(np.int64) for wanted in session.get_inputs()}
+        feeds = {port.name: feeds[port.name].astype(np.int64) for port in session.get_inputs()}
         states = []
         for start in range(0, len(mask), self._batch_size):
             batch = {name: feed[start : start + self._batch_size] for name, feed in feeds.items()}

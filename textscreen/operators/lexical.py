@@ -12,12 +12,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textscreen.functions.text import Cleaner, lower_only
+from textscreen.functions.text import Cleaner, lower_only, terms
 from textscreen.layout import RECORD_KEY, TEXT_FIELDS
 from textscreen.operators.cleaning import clean_fields
-from textscreen.operators.lookups import small_table
+from textscreen.operators.lookups import join_lookup, small_table
 from textscreen.operators.matrices import from_matrix, to_matrix
-from textscreen.operators.svd import FOR_FEATURES, Accuracy, Svd, fit_svds
+from textscreen.operators.svd import CONVERGED, FOR_FEATURES, Accuracy, Svd, fit_svds
 from textscreen.operators.term_matrix import Loadings, TermMatrix, TermSpace
 from textscreen.operators.vocabulary import UNPRUNED, VOCABULARY, Pruning, fit_vocabulary
 from textscreen.schemas import ddl
@@ -25,6 +25,8 @@ from textscreen.session import run_concurrently
 from textscreen.sources.storage import create_file, materialize, read_file
 
 LOADINGS = VOCABULARY | {"loadings": "array<double>"}
+# Terms that always occur together have loadings that differ by no more than a fit's error.
+TIED_LOADINGS = 2 * CONVERGED.tolerance
 
 
 def _term_spaces(vocabulary: DataFrame, fields: Sequence[str]) -> dict[str, TermSpace]:
@@ -82,17 +84,18 @@ class LexicalModel:
             )
         ]
         schema = "field string, component int, singular_value double, energy_share double"
-        # Terms that always occur together tie, apart from rounding; the first of them is named.
-        weight = F.abs("loading")
-        top = F.min(F.struct(-F.round(weight * 1e9), "term", weight.alias("weight"))).alias("top")
+        keys = ["field", "component"]
+        entries = self.loadings(spark).select(
+            "field", "term", F.posexplode("loadings").alias("component", "loading")
+        )
+        tops = materialize(entries.groupBy(keys).agg(F.max(F.abs("loading")).alias("top_loading")))
         heaviest = (
-            self.loadings(spark)
-            .select("field", "term", F.posexplode("loadings").alias("component", "loading"))
-            .groupBy("field", "component")
-            .agg(top)
-            .selectExpr("field", "component", "top.term AS top_term", "top.weight AS top_loading")
+            join_lookup(entries, tops, keys, salt_by="term")
+            .filter(F.abs("loading") >= F.col("top_loading") - TIED_LOADINGS)
+            .groupBy(keys)
+            .agg(F.min("term").alias("top_term"), F.max("top_loading").alias("top_loading"))
         )
-        return small_table(spark, spectrum, schema).join(heaviest, ["field", "component"])
+        return small_table(spark, spectrum, schema).join(heaviest, keys)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder."""
@@ -139,7 +142,7 @@ class TermCounts:
         fields: Sequence[str] = TEXT_FIELDS,
         keys: Sequence[str] = RECORD_KEY,
     ) -> "TermCounts":
-        """Count cleaned ``texts``. They are read twice, so materialize them if cleaning is costly."""
+        """Count cleaned ``texts``. They are read more than once, so materialize them first."""
         spaces = _term_spaces(fit_vocabulary(texts, pruning, fields), fields)
         return cls(materialize(_count_fields(texts.select(*keys, *fields), spaces)), spaces, keys)
 

@@ -34,7 +34,7 @@ def collect_bounded(table: DataFrame, what: str, limit: int = BROADCAST_BYTES) -
     """Fetch a model-sized table that every task needs whole, after checking its size."""
     size = table_bytes(table)
     if size > limit:
-        raise ValueError(f"{what} takes {size:,} bytes; at most {limit:,} can be sent to every task")
+        raise ValueError(f"{what} takes {size:,} bytes; at most {limit:,} can go to every task")
     return table.toArrow()
 
 

@@ -88,7 +88,7 @@ class Folds:
         return sum(self._n_target(fold, judgement, ratio) for judgement in CLASSES)
 
     def targets(self, ratio: int = NEGATIVES_PER_POSITIVE) -> DataFrame:
-        """Per fold and class: the records on each side, the draws needed, and if they can be made."""
+        """Per fold and class: each side's records, the draws needed and if they can be made."""
         schema = "fold int, judgement int, n_valid bigint, n_train bigint, n_target bigint"
         rows = [
             (*cell, self.sizes[cell], self._n_train(*cell), self._n_target(*cell, ratio))

@@ -112,4 +112,5 @@ def fold_coverage(log: DataFrame, labels: DataFrame, runs: DataFrame) -> DataFra
         .when(F.col("n_invalid") > 0, "damaged")
         .otherwise("complete")
     )
-    return planned.join(found, fold_key, "left").fillna(0, list(counts)).withColumn("status", status)
+    coverage = planned.join(found, fold_key, "left").fillna(0, list(counts))
+    return coverage.withColumn("status", status)

@@ -30,7 +30,7 @@ SEARCH_SPACE_SIZE = 1 << 20
 
 @dataclass(frozen=True)
 class Accuracy:
-    """Stop when every direction's residual is within ``tolerance`` of its squared singular value."""
+    """Stop when no residual exceeds ``tolerance`` times its squared singular value."""
 
     tolerance: float
     max_passes: int
@@ -74,7 +74,7 @@ def fit_svds(
 
 
 class _Search:
-    """Restarted block Lanczos: each pass adds the best directions' residuals to the search space."""
+    """Restarted block Lanczos: each pass adds the best directions' residuals to the search."""
 
     def __init__(self, matrix: TermMatrix, rank: int):
         df = matrix.space.frequent["df"].to_numpy()
@@ -115,7 +115,7 @@ def _finish(rows: DataFrame, search: _Search, accuracy: Accuracy) -> Svd:
     else:
         svd = _refine_with_rare_terms(rows, matrix, loadings, rank, accuracy)
     if not svd.converged:
-        logger.warning("The %s SVD of %s fell short of %s", matrix.weighting, matrix.field, accuracy)
+        logger.warning("SVD of %s %s fell short of %s", matrix.field, matrix.weighting, accuracy)
     return replace(svd, loadings=svd.loadings.times(orientation(svd.loadings.frequent, rank)))
 
 

@@ -39,16 +39,15 @@ class TermSpace:
     @classmethod
     def of(cls, vocabulary: DataFrame) -> "TermSpace":
         """Divide a table with at least ``term``, ``df`` and ``idf``."""
-        frequent = (
-            vocabulary.filter(F.octet_length("term") <= FREQUENT_TERM_BYTES)
-            .orderBy(F.desc("df"), "term")
-            .limit(FREQUENT_TERMS)
-        )
-        fetched = frequent.toArrow()
-        if fetched.num_rows == vocabulary.count():
-            return cls(fetched, None)
-        rare = vocabulary.join(F.broadcast(frequent.select("term")), "term", "left_anti")
-        return cls(fetched, materialize(rare))
+        is_short = F.octet_length("term") <= FREQUENT_TERM_BYTES
+        n_terms, n_short = vocabulary.agg(F.count("*"), F.count_if(is_short)).first()
+        frequent, rare = vocabulary, None
+        if n_terms > min(n_short, FREQUENT_TERMS):
+            top = vocabulary.filter(is_short).orderBy(F.desc("df"), "term").limit(FREQUENT_TERMS)
+            top = F.broadcast(materialize(top.select("term")))
+            frequent = vocabulary.join(top, "term", "left_semi")
+            rare = materialize(vocabulary.join(top, "term", "left_anti"))
+        return cls(frequent.toArrow().sort_by([("df", "descending"), ("term", "ascending")]), rare)
 
     def count(self, text: Column) -> Column:
         """A text's term counts: frequent terms by their row in ``frequent``, others by name."""
@@ -128,7 +127,7 @@ class Loadings:
 
 
 class GramProduct(NamedTuple):
-    """With ``Y = X @ loadings``: ``X.T @ Y``, ``Y.T @ Y`` and the sum of ``X``'s squared entries."""
+    """With ``Y = X @ loadings``: ``X.T @ Y``, ``Y.T @ Y`` and the sum of ``X``'s squares."""
 
     image: Loadings
     gram: np.ndarray
@@ -157,7 +156,7 @@ class TermMatrix:
         return self.space.frequent["idf"].to_numpy() if self.weighting == "tfidf" else None
 
     def times(self, rows: DataFrame, loadings: Loadings) -> tuple[DataFrame, Column]:
-        """``rows`` with what their rare terms contribute, and the column ``X @ loadings`` over them."""
+        """``rows`` with their rare terms' part, and the column ``X @ loadings`` over them."""
         return self._with_rare_part(rows, loadings), self._product(loadings.frequent)
 
     def gram_times(self, rows: DataFrame, loadings: Loadings) -> GramProduct:
@@ -175,14 +174,14 @@ class TermMatrix:
         return product._replace(image=Loadings(product.image.frequent, materialize(rare)))
 
     def _rare_entries(self, rows: DataFrame, kept: Sequence[str], rare: DataFrame) -> DataFrame:
-        """Per rare term of each row: ``kept``, the term's row of ``rare`` and its unscaled weight."""
+        """Per rare term of each row: ``kept``, its row of ``rare`` and its unscaled weight."""
         entry = F.arrays_zip(F.col(self.field)["rare_terms"], F.col(self.field)["rare_counts"])
         entries = rows.select(*kept, F.inline(entry).alias("term", "count"))
         weight = F.col("count") * (F.col("idf") if self.weighting == "tfidf" else 1.0)
         return entries.join(rare.hint("merge"), "term").withColumn("weight", weight)
 
     def _with_rare_part(self, rows: DataFrame, loadings: Loadings) -> DataFrame:
-        """Add to each row's counts what its rare terms add to its product and its squared length."""
+        """Note in each row what its rare terms add to its product and to its squared length."""
         if self.space.rare is None:
             return rows
         if loadings.rare is None:
@@ -208,7 +207,7 @@ class TermMatrix:
 
         def multiply(counted: pa.Array) -> pa.Array:
             batch = _multiply(counted, *shared.value)
-            return from_matrix(batch.product * batch.scale[:, None] if scale_twice else batch.product)
+            return from_matrix(batch.product * (batch.scale[:, None] if scale_twice else 1.0))
 
         return F.arrow_udf(multiply, "array<double>")(self.field)
 
@@ -253,7 +252,8 @@ def _multiply(counted: pa.StructArray, idf: np.ndarray | None, loadings: np.ndar
     """Weight one batch of rows and multiply it by the loadings."""
     slots, counts = counted.field("slots"), counted.field("counts").flatten().to_numpy()
     offsets, columns = slots.offsets.to_numpy(), slots.flatten().to_numpy()
-    weights = SparseRows(offsets - offsets[0], columns, counts * (1.0 if idf is None else idf[columns]))
+    values = counts * (1.0 if idf is None else idf[columns])
+    weights = SparseRows(offsets - offsets[0], columns, values)
     has_rare = "rare_part" in counted.type.names
 
     rows, scale = weights.rows(), np.ones(len(counted))

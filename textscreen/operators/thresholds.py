@@ -120,8 +120,8 @@ def _classes() -> dict[str, Column]:
     return {"pos": F.col("judgement") == 1, "neg": F.col("judgement") == 0}
 
 
-def _counts(conditions: Mapping[str, Column], weight: Column | int = 1) -> list[Column]:
-    return [F.sum(F.when(holds, weight).otherwise(0)).alias(name) for name, holds in conditions.items()]
+def _counts(sides: Mapping[str, Column], weight: Column | int = 1) -> list[Column]:
+    return [F.sum(F.when(holds, weight).otherwise(0)).alias(name) for name, holds in sides.items()]
 
 
 def _confusion(pos: str = "pos", neg: str = "neg") -> dict[str, Column]:

@@ -27,7 +27,7 @@ _WALKED = ("feature", "threshold", "missing_left", "left_node", "right_node")
 
 @dataclass(frozen=True)
 class TreeModel:
-    """One fold's model. ``trees`` holds each boosting step's nodes, in order, with the root first."""
+    """One fold's model. ``trees`` holds the nodes of each tree in turn, with the root first."""
 
     view_name: str
     random_state: int
@@ -155,7 +155,7 @@ class ModelSet:
     def _view_means(self, features: pa.ListArray) -> list[np.ndarray]:
         scores = self._probabilities(features)
         return [
-            sum(sum(scores[place] for place in folds) / len(folds) for folds in states) / len(states)
+            _mean([_mean([scores[place] for place in folds]) for folds in states])
             for states in self._views.values()
         ]
 
@@ -180,6 +180,10 @@ def _describe(model: TreeModel, round_nos: np.ndarray) -> dict[str, pa.Array | n
     }
 
 
+def _mean(arrays: Sequence[np.ndarray]) -> np.ndarray:
+    return sum(arrays) / len(arrays)
+
+
 def _softplus(x: np.ndarray) -> np.ndarray:
     return np.maximum(x, 0.0) + np.log1p(np.exp(-np.abs(x)))
 
@@ -202,7 +206,7 @@ def with_models(trees: DataFrame, job: Callable[[ModelSet], DataFrame]) -> DataF
     if sum(sizes.values()) <= MAX_NODES:
         return job(_fetch_models(trees))
     if too_large := sorted(view for view, size in sizes.items() if size > MAX_NODES):
-        raise ValueError(f"The models of {', '.join(too_large)} exceed {MAX_NODES:,} nodes per view")
+        raise ValueError(f"The views {', '.join(too_large)} exceed {MAX_NODES:,} nodes each")
     results = (job(_fetch_models(trees.filter(F.col("view_name") == view))) for view in sizes)
     return reduce(DataFrame.unionByName, results)
 

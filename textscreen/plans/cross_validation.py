@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -108,9 +109,9 @@ class CrossValidation:
     learner: Learner = grow_trees
     concurrent_fits: int = CONCURRENT_JOBS
 
-    def run(self) -> list[FoldModel]:
-        """Train and save every model that the store doesn't hold yet, several at a time."""
-        wanted = [(trial, fold) for trial in self.trials for fold in range(1, self.n_fold + 1)]
+    def run(self, folds: Sequence[int] | None = None) -> list[FoldModel]:
+        """Train and save the models of ``folds``, or of all, that the store doesn't hold yet."""
+        wanted = list(product(self.trials, folds or range(1, self.n_fold + 1)))
         alike = defaultdict(list)
         models = {}
         for trial, fold in wanted:
@@ -130,8 +131,9 @@ class CrossValidation:
         """Train and save one model, and give its losses and validation AUC after every tree."""
         sample, validation = self._sides(trial, fold)
         names = view_columns(trial.view_name)
-        trees, n_best = boost(sample, validation, names, trial.settings, self.learner)
-        self._save(trial, fold, trees[:n_best])
+        with cached(self._vectors[trial.view_name]):
+            trees, n_best = boost(sample, validation, names, trial.settings, self.learner)
+            self._save(trial, fold, trees[:n_best])
         sample, validation = as_scoring_input(sample), as_scoring_input(validation)
         grown = ModelSet([TreeModel(trial.view_name, trial.random_state, fold, trees)], names)
         train = grown.loss_curves(sample).selectExpr("round_no", "log_loss AS train_loss")
@@ -158,8 +160,8 @@ class CrossValidation:
     def _examples(self) -> DataFrame:
         """Each example once, with its fold per shuffle and how often each fold's sample drew it.
 
-        Folds and draws are settled on the ids alone, so the wide rows are shuffled once at most, and
-        repeated draws become weights instead of copies.
+        Folds and draws are settled on the ids alone, so the wide rows are shuffled once at most.
+        Repeated draws become weights instead of copies.
         """
         plan = None
         for state, folds in self._folds.items():

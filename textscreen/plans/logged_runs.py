@@ -91,7 +91,8 @@ class LoggedRuns:
             )
         )
         answered = F.col("judgement").isNotNull()
-        outcomes = materialize(answers.groupBy("exp_name").agg(F.every(answered).alias("submitted")))
+        submitted = F.every(answered).alias("submitted")
+        outcomes = materialize(answers.groupBy("exp_name").agg(submitted))
         answers = join_lookup(answers, outcomes, ["exp_name"])
 
         withheld = (

@@ -77,7 +77,7 @@ FROM ({CHECKED_ROWS_SQL}) WHERE reason IS NULL
 
 
 def quarantine_record_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered row that breaks the record schemas, with the reason, for its source to fix."""
+    """Every delivered row that breaks the record schemas, and why, for its source to fix."""
     checked = check_rows(distinct_files(read_table(spark, data_dir, "record_files")))
     return quarantine(checked, scratch_folder(spark, "quarantine")).drop("fields")
 

@@ -12,7 +12,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_class_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fold's class counts, the draws for 20 negatives per positive, and if they can be made."""
+    """Each fold's class counts, the draws for 20 negatives per positive, and their feasibility."""
     return Folds.deal(read_labels(spark, data_dir)).targets()
 
 

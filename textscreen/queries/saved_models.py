@@ -27,7 +27,8 @@ def _leaves_sql(table: str) -> str:
         SELECT tree_id, unnest(range(len(nodes)))::INT AS place, unnest(nodes, recursive := true)
         FROM saved_trees
     ), walk AS (
-        SELECT id, unnest((SELECT list(tree_id) FROM saved_trees)) AS tree_id, 0 AS place FROM {table}
+        SELECT id, unnest((SELECT list(tree_id) FROM saved_trees)) AS tree_id, 0 AS place
+        FROM {table}
         UNION ALL
         SELECT id, tree_id,
                if(if(x IS NULL OR isnan(x), missing_left, x <= threshold), left_node, right_node)
@@ -35,7 +36,8 @@ def _leaves_sql(table: str) -> str:
         WHERE feature IS NOT NULL
     )
     SELECT id, {_MODEL_SQL}, round_no, leaf_value
-    FROM walk JOIN node USING (tree_id, place) JOIN saved_trees USING (tree_id) WHERE feature IS NULL
+    FROM walk JOIN node USING (tree_id, place) JOIN saved_trees USING (tree_id)
+    WHERE feature IS NULL
     """
 
 
@@ -122,13 +124,14 @@ WITH marked AS (
            min(log_loss) OVER so_far AS best_loss, round_no AS stop_round
     FROM marked WINDOW so_far AS (PARTITION BY {_MODEL_SQL} ORDER BY round_no)
 )
-SELECT *, stop_round - best_round = 100 AS stopped FROM walked WHERE stopped OR stop_round = n_rounds
+SELECT *, stop_round - best_round = 100 AS stopped FROM walked
+WHERE stopped OR stop_round = n_rounds
 QUALIFY row_number() OVER (PARTITION BY {_MODEL_SQL} ORDER BY stop_round) = 1
 """
 
 
 def score_truncated_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each model cut back to its best trees, and score the unjudged records from the copies."""
+    """Save each model cut back to its best trees, and score unjudged records with the copies."""
     trees, features = (read_table(spark, data_dir, name) for name in ("saved_trees", "test_x"))
     shortened = keep_best_trees(trees, early_stopping_round(spark, data_dir))
     saved = write_table(shortened, scratch_folder(spark, "models"), *MODEL_KEY)
@@ -144,7 +147,7 @@ WHERE round_no <= best_round GROUP BY id, {_MODEL_SQL}
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved view's 50 features with the most split gain, and how that varies between models."""
+    """Each saved view's 50 features with the most split gain, and its spread over the models."""
     ranked = rank_features(read_table(spark, data_dir, "saved_trees"))
     return ranked.filter(F.col("feature_rank") <= TOP_FEATURES)
 

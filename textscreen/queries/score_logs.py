@@ -73,7 +73,8 @@ def audit_oof_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 AUDIT_OOF_COVERAGE_SQL = """
 WITH planned AS (
     SELECT run_id, random_state, unnest(range(1, n_fold + 1))::INT AS fold
-    FROM (SELECT DISTINCT run_id, n_fold, unnest(random_states) AS random_state FROM experiment_runs)
+    FROM (SELECT DISTINCT run_id, n_fold, unnest(random_states) AS random_state
+          FROM experiment_runs)
 ), counted AS (
     SELECT run_id, random_state, fold, count(DISTINCT s.id) AS n_records,
            count(s.id) - count(DISTINCT s.id) AS n_repeats,
@@ -105,7 +106,8 @@ SELECT run_id, id,
        max(valid) FILTER (random_state = 777) AS score_777,
        max(valid) FILTER (random_state = 778) AS score_778,
        max(valid) FILTER (random_state = 779) AS score_779
-FROM (SELECT *, if(score BETWEEN 0 AND 1 AND NOT isnan(score), score, NULL) AS valid FROM oof_scores)
+FROM (SELECT *, if(score BETWEEN 0 AND 1 AND NOT isnan(score), score, NULL) AS valid
+      FROM oof_scores)
 GROUP BY run_id, id
 """
 

@@ -1,4 +1,4 @@
-"""Queries that replay the stored tables through the streaming jobs and return their final tables."""
+"""Queries that replay the stored tables through the streaming jobs, giving their final tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ def stream_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_OUTCOMES_SQL = f"""
-SELECT make_timestamp(epoch_us(exported_at))::DATE AS export_day, coalesce(reason, split) AS outcome,
-       count(*) AS n_rows, count(DISTINCT file_id) AS n_files
+SELECT make_timestamp(epoch_us(exported_at))::DATE AS export_day,
+       coalesce(reason, split) AS outcome, count(*) AS n_rows, count(DISTINCT file_id) AS n_files
 FROM ({CHECKED_ROWS_SQL}) GROUP BY export_day, outcome
 """
 
@@ -39,7 +39,8 @@ def stream_upsert_text_features(spark: SparkSession, data_dir: str) -> DataFrame
     """Keep every delivered record's cleaned texts and counts current as revisions arrive."""
     folder = scratch_folder(spark, "text-stream")
     job = TextFeatureStream(spark, folder, read_stop_words(spark, data_dir))
-    replay(_sources(spark, data_dir, "record_files"), F.unix_micros("received_at"), job.writer, folder)
+    files = _sources(spark, data_dir, "record_files")
+    replay(files, F.unix_micros("received_at"), job.writer, folder)
     counts = statistic_columns(MODEL_STATISTICS)
     return job.features.read().select("id", "file_id", *TEXT_FIELDS, *counts)
 
@@ -48,7 +49,8 @@ def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep term frequencies as records arrive, marking the terms of the pruned vocabulary."""
     folder = scratch_folder(spark, "vocabulary-stream")
     job = VocabularyStream(spark, folder, read_stop_words(spark, data_dir))
-    replay(_sources(spark, data_dir, "train_records", "test_records"), F.col("id"), job.writer, folder)
+    records = _sources(spark, data_dir, "train_records", "test_records")
+    replay(records, F.col("id"), job.writer, folder)
     return job.frequencies()
 
 
@@ -91,7 +93,8 @@ GROUP BY run_id, random_state, id, n_fold HAVING count(*) = n_fold
 
 def stream_running_fbeta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep confusion counts and F7 at six fixed thresholds as out-of-fold scores arrive."""
-    job = QualityStream(spark, scratch_folder(spark, "quality-stream"), read_labels(spark, data_dir))
+    labels = read_labels(spark, data_dir)
+    job = QualityStream(spark, scratch_folder(spark, "quality-stream"), labels)
     log = _sources(spark, data_dir, "oof_scores")
     replay(log, F.unix_micros("scored_at"), job.writer, job.folder)
     return job.quality().withColumnRenamed("fbeta", "f7")

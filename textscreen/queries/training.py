@@ -30,7 +30,7 @@ QUICK_BOOSTING = BoostingSettings(round_limit=10)
 COMPARED_RATIOS = (1, 5, 10, 20)
 
 
-def _cross_validation(spark: SparkSession, data_dir: str, trials: Sequence[Trial]) -> CrossValidation:
+def _training_job(spark: SparkSession, data_dir: str, trials: Sequence[Trial]) -> CrossValidation:
     return CrossValidation(
         read_table(spark, data_dir, "train_x"),
         read_labels(spark, data_dir),
@@ -41,14 +41,14 @@ def _cross_validation(spark: SparkSession, data_dir: str, trials: Sequence[Trial
 
 def train_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every judged record with a model that learned from a rebalanced sample of the rest."""
-    models = _cross_validation(spark, data_dir, [Trial(QUICK_BOOSTING)]).run()
+    models = _training_job(spark, data_dir, [Trial(QUICK_BOOSTING)]).run()
     return read_oof_scores(spark, paths_of(models)).select("id", "judgement", "fold", "score")
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of one model that learns from all of folds 2 to 5 and validates on 1."""
     trial = Trial(QUICK_BOOSTING, ratio=None)
-    curve = _cross_validation(spark, data_dir, [trial]).learning_curve(trial, fold=1)
+    curve = _training_job(spark, data_dir, [trial]).learning_curve(trial, fold=1)
     return curve.withColumn("round_limit", F.lit(QUICK_BOOSTING.round_limit))
 
 
@@ -57,10 +57,10 @@ def resume_fold_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Attempt 1 is stopped while it writes fold 3. Attempt 2 shares nothing with it but the store.
     """
-    job = _cross_validation(spark, data_dir, [Trial(QUICK_BOOSTING)])
+    job = _training_job(spark, data_dir, [Trial(QUICK_BOOSTING)])
     with suppress(PlannedStop):
         stopping = StoppingStore(spark, job.store.root, stop_at="fold-3")
-        replace(job, store=stopping, concurrent_fits=1).run()
+        replace(job, store=stopping).run(folds=[1, 2, 3])
     models = job.run()
     reloaded = with_models(
         read_trees(spark, paths_of(models)),
@@ -76,9 +76,9 @@ def resume_fold_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_sampling_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate 1, 5, 10 and 20 negatives per positive on the same folds, and mark the best."""
+    """Cross-validate 1, 5, 10 and 20 negatives per positive on the same folds; mark the best."""
     trials = [Trial(QUICK_BOOSTING, ratio=ratio) for ratio in COMPARED_RATIOS]
-    job = _cross_validation(spark, data_dir, trials)
+    job = _training_job(spark, data_dir, trials)
     tuned = assess_scores(read_oof_scores(spark, paths_of(job.run())), ["view_name", "ratio"])
     n_draws = F.coalesce(*(F.when(F.col("ratio") == t.ratio, job.n_draws(t)) for t in trials))
     return (
@@ -100,7 +100,7 @@ def compare_sampling_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model per fold without resampling, and rank the features by their total split gain."""
-    models = _cross_validation(spark, data_dir, [Trial(QUICK_BOOSTING, ratio=None)]).run()
+    models = _training_job(spark, data_dir, [Trial(QUICK_BOOSTING, ratio=None)]).run()
     trees, names = read_trees(spark, paths_of(models)), view_columns(DEFAULT_VIEW)
     return (
         model_gains(trees, names)

@@ -56,6 +56,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
         for field in TEXT_FIELDS
         for stage, cleaner in stages.items()
     }
-    totals = estimate_term_totals(read_corpus(spark, data_dir).withColumns(variants), list(variants))
+    texts = read_corpus(spark, data_dir).withColumns(variants)
+    totals = estimate_term_totals(texts, list(variants))
     name = F.split("field", "_")
     return totals.select(name[0].alias("field"), name[1].alias("stage"), "n_occurrences", "n_terms")

@@ -167,7 +167,7 @@ FROM (
 
 
 def positive_miss_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the kept views miss each relevant record, to find hard texts and doubtful labels."""
+    """How often kept views miss each relevant record, to find hard texts and doubtful labels."""
     rates = miss_rates(_logged_runs(spark, data_dir).judged_votes())
     relevant = read_table(spark, data_dir, "train_records").filter("judgement = 1")
     return relevant.select("id", "title").join(rates, "id")
@@ -182,7 +182,7 @@ WHERE judgement = 1 GROUP BY id, title
 
 
 def append_experiment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enter each experiment's best run in a new ledger, the earlier half first, and read it back."""
+    """Enter each experiment's best run in a new ledger, in two appends, and read it back."""
     entries = materialize(_logged_runs(spark, data_dir).best_runs())
     started = F.unix_micros("started_at")
     halfway = entries.agg(F.percentile_approx(started, 0.5)).first()[0]

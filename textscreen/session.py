@@ -1,25 +1,26 @@
 """Session set-up: recommended settings, code distribution and concurrent jobs."""
 
-import io
 import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import Broadcast, SparkContext, inheritable_thread_target
+from pyspark import Broadcast, SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from textscreen.sources.storage import create_file, qualified, scratch_folder
-
 T = TypeVar("T")
 
 SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+    # Remove a checkpoint's files as soon as no table uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column slows down plans with hundreds of them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_JOBS = 8
 
@@ -31,21 +32,19 @@ def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's settings. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("textscreen").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(__package__).config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers that don't have it installed."""
+    """Have Spark hand this package to every executor, as ``--py-files`` would."""
     with _shipping:
         if spark.sparkContext in _shipped_to:
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        path = Path(SparkFiles.getRootDirectory(), f"{__package__}-{uuid.uuid4().hex}.zip")
+        with zipfile.ZipFile(path, "x") as archive:
             _add_modules(archive, resources.files(__package__), __package__)
-        path = f"{scratch_folder(spark, __package__)}.zip"
-        create_file(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(qualified(spark, path))
+        spark.sparkContext.addPyFile(str(path))
         _shipped_to.add(spark.sparkContext)
 
 

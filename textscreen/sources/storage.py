@@ -18,12 +18,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as a full URI, on the default file system unless it names another."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -75,9 +69,11 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="textscreen-")
-    if context.getCheckpointDir() is None:
+    file_system, location = _locate(spark, folder)
+    folder = file_system.makeQualified(location).toString()
+    if not (context.getCheckpointDir() or "").startswith(folder):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -86,20 +82,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal ``rows`` to all cores if the files they come from have too few row groups for that.
+    """Deal ``rows`` to all cores if the files they come from would keep half of them idle.
 
     A large table or a stream is returned as it is, so it never pays for this shuffle.
     """
     spark, files = rows.sparkSession, [] if rows.isStreaming else rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(files) < cores:
+    if not 0 < len(files) <= cores / 2:
         return rows
-    size = sum(stored_bytes(spark, unquote(path)) for path in files)
-    return rows.repartition(cores) if size < cores * ROW_GROUP_BYTES else rows
+    row_groups = sum(1 + stored_bytes(spark, unquote(path)) // ROW_GROUP_BYTES for path in files)
+    return rows.repartition(cores) if row_groups <= cores / 2 else rows
 
 
 def write_table(table: DataFrame, path: str, *folders: str) -> DataFrame:
-    """Write a new Parquet table, partitioned by the ``folders`` columns, and return it as stored."""
+    """Write a new Parquet table, partitioned by the ``folders`` columns; return it as stored."""
     table.write.partitionBy(*folders).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
 
@@ -112,7 +108,7 @@ def materialize(table: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(*tables: DataFrame) -> Iterator[None]:
-    """Keep tables on the executors while a block reads them repeatedly; lost parts are recomputed."""
+    """Keep tables on the executors while a block rereads them; lost parts are recomputed."""
     for table in tables:
         table.persist()
     try:

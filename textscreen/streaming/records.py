@@ -40,7 +40,7 @@ _EVERY_RECORD = ""
 
 @dataclass(frozen=True)
 class DeliveryStream:
-    """Validates deliveries, appending to ``records`` and ``quarantine`` and keeping daily counts."""
+    """Validates deliveries, appends to ``records`` and ``quarantine`` and keeps daily counts."""
 
     spark: SparkSession
     folder: str
@@ -68,7 +68,8 @@ class DeliveryStream:
     @property
     def quarantine(self) -> MergedTable:
         """The rejected rows, by reason."""
-        return MergedTable(self.spark, f"{self.folder}/quarantine", REJECTED_ROWS, folders=["reason"])
+        path = f"{self.folder}/quarantine"
+        return MergedTable(self.spark, path, REJECTED_ROWS, folders=["reason"])
 
     @property
     def daily_counts(self) -> MergedTable:
@@ -98,7 +99,8 @@ class TextFeatureStream:
     @property
     def features(self) -> MergedTable:
         """One row per record, from its latest export."""
-        schema = TEST_RECORDS | VERSION | dict.fromkeys(statistic_columns(MODEL_STATISTICS), "bigint")
+        counts = dict.fromkeys(statistic_columns(MODEL_STATISTICS), "bigint")
+        schema = TEST_RECORDS | VERSION | counts
         return MergedTable(self.spark, f"{self.folder}/features", schema, latest_versions)
 
 
@@ -117,7 +119,8 @@ class VocabularyStream:
     def apply(self, records: DataFrame, batch_id: int) -> None:
         """Add one batch of records to the counts."""
         texts = field_texts(clean_fields(records, full_cleaner(self.stop_words)), [], TEXT_FIELDS)
-        counts = token_frequencies(texts, ["field"], F.array_append(terms(F.col("text")), _EVERY_RECORD))
+        tokens = F.array_append(terms(F.col("text")), _EVERY_RECORD)
+        counts = token_frequencies(texts, ["field"], tokens)
         self._counts.apply(counts.withColumnRenamed("token", "term"), batch_id)
 
     def frequencies(self, pruning: Pruning = PRUNED) -> DataFrame:

@@ -3,13 +3,21 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from textscreen.operators.arrivals import arrival_batches
 from textscreen.schemas import Schema, ddl
 from textscreen.sources.storage import spread
 
 REPLAY_BATCHES = 3
+# State that never expires outgrows the executors' heaps, so it is kept on their disks.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_arrivals(
@@ -29,9 +37,22 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/progress")
 
 
+def start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a job with those ``STATE_SETTINGS`` that the session has no value of its own for."""
+    conf = SparkSession.active().conf
+    unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+    for name in unset:
+        conf.set(name, STATE_SETTINGS[name])
+    try:
+        return writer.start()
+    finally:
+        for name in unset:
+            conf.unset(name)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the job last stopped, then stop again."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(writer.trigger(availableNow=True)).awaitTermination()
 
 
 def replay(

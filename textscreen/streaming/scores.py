@@ -1,17 +1,19 @@
 """Streaming jobs that score arriving feature rows and follow arriving score logs.
 
 Each job keeps its tables and its progress in one folder. The jobs over logs use no watermark,
-because a score may arrive or be retried days late; their state is one small key per score.
+because a score may arrive or be retried days late. They drop repeats by aggregating, which,
+unlike ``dropDuplicates``, merges a much-repeated row's copies before the shuffle.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from textscreen.functions.scores import binarize, is_probability
+from textscreen.functions.vectors import array_sum
 from textscreen.operators.lookups import join_lookup
 from textscreen.operators.metrics import confusion_counts
 from textscreen.operators.score_logs import attach_labels
@@ -28,6 +30,11 @@ _SHUFFLE = {"run_id": "bigint", "random_state": "int"}
 _PREDICTIONS = "id bigint, score double, threshold double, judgement int"
 
 
+def _batch_time() -> Column:
+    """When the current batch began. Spark logs it, so a replayed batch gets the same time."""
+    return F.current_timestamp()
+
+
 class ScoringStream:
     """Judges arriving feature rows with one view's saved models and a threshold fixed beforehand.
 
@@ -76,21 +83,24 @@ class FoldMeanStream:
     runs: DataFrame
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        """The job, for a stream of fold scores.
+        """The job, for a stream of fold scores. Its state is each group's few reports.
 
-        Repeats are dropped first, so a complete group is never updated again and comes out once.
+        A group comes out in the one batch that brings the last of its folds for the first time.
         """
-        planned = join_lookup(log, self.runs.select("run_id", "n_fold"), ["run_id"])
+        report = F.struct("fold", "score", "scored_at", "seen_at")
+        earlier = F.filter("reports", lambda known: known["seen_at"] != _batch_time())
+        reported = F.transform("reports", lambda known: known.dropFields("seen_at"))
         complete = (
-            planned.filter(is_probability(F.col("score")) & F.col("fold").between(1, F.col("n_fold")))
-            .dropDuplicates([*_SHUFFLE, "id", "fold"])
-            .groupBy(*_SHUFFLE, "id")
-            .agg(
-                F.avg("score").alias("score"),
-                F.max("scored_at").alias("completed_at"),
-                (F.count("*") == F.max("n_fold")).alias("is_complete"),
-            )
-            .filter("is_complete")
+            join_lookup(log, self.runs.select("run_id", "n_fold"), ["run_id"])
+            .filter(is_probability(F.col("score")) & F.col("fold").between(1, F.col("n_fold")))
+            .withColumn("seen_at", _batch_time())
+            .groupBy(*_SHUFFLE, "id", "n_fold")
+            .agg(F.collect_set(report).alias("reports"))
+            .filter(F.array_size(F.array_distinct("reports.fold")) == F.col("n_fold"))
+            .filter(F.array_size(F.array_distinct(earlier["fold"])) < F.col("n_fold"))
+            .withColumn("reports", F.sort_array(F.array_distinct(reported)))
+            .withColumn("score", array_sum("reports.score") / F.col("n_fold"))
+            .withColumn("completed_at", F.array_max("reports.scored_at"))
         )
         return for_each_batch(complete, self.folder, self.means.apply).outputMode("update")
 
@@ -111,9 +121,16 @@ class QualityStream:
     percents: Sequence[int] = WATCHED_PERCENTS
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        """The job, for a stream of out-of-fold scores."""
-        valid = log.filter(is_probability(F.col("score"))).select(*_SHUFFLE, "id", "score")
-        return for_each_batch(valid.dropDuplicates([*_SHUFFLE, "id"]), self.folder, self.apply)
+        """The job, for a stream of out-of-fold scores. Its state is one small row per score."""
+        is_new = F.min("seen_at") == F.max("seen_at")
+        new_scores = (
+            log.filter(is_probability(F.col("score")))
+            .withColumn("seen_at", _batch_time())
+            .groupBy(*_SHUFFLE, "id")
+            .agg(F.max("score").alias("score"), is_new.alias("is_new"))
+            .filter("is_new")
+        )
+        return for_each_batch(new_scores, self.folder, self.apply).outputMode("update")
 
     def apply(self, scores: DataFrame, batch_id: int) -> None:
         """Add one batch of new scores to the counts."""
