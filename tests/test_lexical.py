@@ -17,7 +17,7 @@ from textscreen.operators.lexical import (
     vectorize_with_stages,
 )
 from textscreen.operators.lookups import small_table
-from textscreen.operators.svd import Accuracy
+from textscreen.operators.svd import CONVERGED, Accuracy
 from textscreen.operators.vocabulary import UNPRUNED
 from textscreen.queries import lexical as queries
 from textscreen.sources.tables import read_corpus, read_stop_words
@@ -100,6 +100,16 @@ def test_a_fit_that_is_cut_short_says_so(spark, odd_dir, caplog):
     assert "fell short" in caplog.text
 
 
+def test_a_badly_scaled_matrix_converges(spark):
+    rows = [(1, "aa " * 200_000 + "bb"), (2, "bb cc"), (3, "cc dd dd"), (4, "aa dd")]
+    texts = small_table(spark, rows, "id int, title string")
+    svd = TermCounts.of(texts, UNPRUNED, ["title"], ["id"]).fit(["count"], 6, CONVERGED)["count"]
+    plain = [text for _, text in rows]
+    matrix = brute_force.term_matrix(plain, brute_force.vocabulary(plain, pruned=False), "count")
+    assert svd.svds["title"].converged
+    assert svd.svds["title"].singular_values == pytest.approx(np.linalg.svdvals(matrix), rel=1e-4)
+
+
 def test_a_field_without_terms_gets_zeros(spark):
     corpus = small_table(spark, [(1, "? x", "aa aa"), (2, "", "")], "id int, a string, b string")
     vectors = vectorize_text(corpus, rank=2, fields=["a", "b"], keys=["id"])

@@ -52,7 +52,8 @@ def test_exporting_a_run_again_leaves_the_others_alone(spark, tmp_path):
     both_runs = make_log(spark, [(1, 1, 7, 1, 0.1 + 0.2), (1, 2, 7, 1, NAN)])
     export_state_matrix(both_runs, str(tmp_path))
     first_run = files_under(tmp_path / "run_id=1")
-    export = export_state_matrix(make_log(spark, [(5, 2, 7, 1, 0.5)]), str(tmp_path))
+    changed = make_log(spark, [(5, 1, 7, 1, 0.9), (5, 2, 7, 1, 0.5)])
+    export = export_state_matrix(changed, str(tmp_path), run_ids=[2])
     assert sorted(export.collect()) == [(1, 1, 0.1 + 0.2), (2, 5, 0.5)]
     assert files_under(tmp_path / "run_id=1") == first_run
     assert csv_lines(tmp_path / "run_id=2") == [["id", "score_7"], ["5", "0.5"]]
@@ -108,6 +109,7 @@ def test_only_complete_experiments_are_submitted_and_a_rerun_replaces_them(spark
     assert csv_lines(tmp_path / "submissions/exp_name=good") == [["10", "1"], ["11", "0"]]
     assert not (tmp_path / "submissions/exp_name=gap").exists()
     assert csv_lines(tmp_path / "unanswered/exp_name=gap") == [["id"], ["11"]]
+    assert csv_lines(tmp_path / "views/exp_name=gap")[1] == ["false", "all", "0.6", "1.0", "true"]
 
     logged.submit(scores, template.filter("id = 11"), str(tmp_path))
     assert csv_lines(tmp_path / "submissions/exp_name=good") == [["11", "0"]]

@@ -50,8 +50,10 @@ class LexicalModel:
         """Add a vector ``<field>_<name>`` per field. The texts must be cleaned as for the fit."""
         originals = {f"_{field}": field for field in self.spaces}
         kept = texts.withColumns({copy: F.col(field) for copy, field in originals.items()})
-        projected = self.project(_count_fields(kept, self.spaces), name, keys)
-        return projected.withColumnsRenamed(originals)
+        counts = _count_fields(kept, self.spaces)
+        if any(space.rare is not None for space in self.spaces.values()):
+            counts = materialize(counts)
+        return self.project(counts, name, keys).withColumnsRenamed(originals)
 
     def project(self, counts: DataFrame, name: str, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
         """Replace each field's term counts by its vector ``<field>_<name>``."""

@@ -86,12 +86,13 @@ class _Search:
 
     def next_probe(self) -> np.ndarray:
         """Orthonormal directions that the search space doesn't hold yet."""
-        probe = self._directions
-        # One projection leaves rounding errors as large as a tiny residual; a second removes them.
-        for _ in range(2):
-            probe = probe - self.basis @ (self.basis.T @ probe)
-            probe = probe @ _whitening(probe.T @ probe)
-        return probe
+        probe = self._outside(self._directions)
+        # Scaling up a tiny remainder scales up its rounding errors, so project a second time and
+        # drop whatever was nothing but such errors.
+        probe = self._outside(probe @ _whitening(probe.T @ probe))
+        remaining, rotation = np.linalg.eigh(probe.T @ probe)
+        is_new = remaining > 0.5
+        return probe @ (rotation[:, is_new] / np.sqrt(remaining[is_new]))
 
     def absorb(self, probe: np.ndarray, product: GramProduct) -> None:
         """Extend the search space by a probe whose product is known, and rotate it best first."""
@@ -102,9 +103,13 @@ class _Search:
         best = slice(self.width)
         residuals = self._image[:, best] / self.eigenvalues[best] - self.basis[:, best]
         lengths = np.linalg.norm(residuals, axis=0)
-        self.residual = lengths[: self.rank].max(initial=0.0)
+        is_exhausted = probe.shape[1] == 0
+        self.residual = 0.0 if is_exhausted else lengths[: self.rank].max(initial=0.0)
         self._directions = residuals[:, lengths > NOISE]
 
+    def _outside(self, directions: np.ndarray) -> np.ndarray:
+        return directions - self.basis @ (self.basis.T @ directions)
+
 
 def _finish(rows: DataFrame, search: _Search, accuracy: Accuracy) -> Svd:
     matrix, rank = search.matrix, search.rank

@@ -1,6 +1,7 @@
 """Finish earlier experiments from the scores they logged, without their models."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -76,8 +77,8 @@ class LoggedRuns:
     def submit(self, test_log: DataFrame, template: DataFrame, folder: str) -> DataFrame:
         """Answer the template for every experiment in ``test_log`` and write the submissions.
 
-        An experiment that leaves an id unanswered gets no submission; ``withheld`` lists its
-        views' scores and ``unanswered`` the ids. A rerun replaces an experiment's files.
+        An experiment that leaves ids ``unanswered`` gets no submission. ``views`` has each
+        experiment's scores and says if it was submitted. A rerun replaces the files it writes.
         """
         scoring_runs = self.runs.join(test_log.select("run_id").distinct(), "run_id", "left_semi")
         names = collect_bounded(scoring_runs.select("exp_name").distinct(), "The experiment list")
@@ -95,10 +96,8 @@ class LoggedRuns:
         outcomes = materialize(answers.groupBy("exp_name").agg(submitted))
         answers = join_lookup(answers, outcomes, ["exp_name"])
 
-        withheld = (
-            outcomes.filter(~F.col("submitted"))
-            .join(self.winners, "exp_name", "left")
-            .select("exp_name", "view_name", "threshold", "fbeta", "kept")
+        views = outcomes.join(self.winners, "exp_name", "left").select(
+            "exp_name", "submitted", "view_name", "threshold", "fbeta", "kept"
         )
         by_experiment = {"folders": ["exp_name"], "mode": "overwrite"}
         complete, unanswered = answers.filter("submitted"), answers.filter(~answered).select(*keys)
@@ -106,7 +105,7 @@ class LoggedRuns:
             template.sparkSession,
             [
                 lambda: write_submission(complete, f"{folder}/submissions", **by_experiment),
-                lambda: write_csv(withheld, f"{folder}/withheld", **by_experiment),
+                lambda: write_csv(views, f"{folder}/views", **by_experiment),
                 lambda: write_csv(unanswered, f"{folder}/unanswered", **by_experiment),
             ],
         )
@@ -125,13 +124,16 @@ class LoggedRuns:
         return cast_votes(means, voters, RUN)
 
 
-def export_state_matrix(log: DataFrame, folder: str) -> DataFrame:
+def export_state_matrix(log: DataFrame, folder: str, run_ids: Sequence[int] = ()) -> DataFrame:
     """Write each run's scores as CSV with a column per shuffle, and return them as read back.
 
-    Every run has its own subfolder, so exporting a run again leaves the others alone.
+    Every run has its own subfolder, so exporting some ``run_ids`` again leaves the others alone.
+    All runs get a column for every shuffle in ``log``.
     """
     spark = log.sparkSession
     states = collect_bounded(log.select("random_state").distinct(), "The list of random states")
     matrix = state_matrix(log, sorted(states["random_state"].to_pylist()))
+    if run_ids:
+        matrix = matrix.filter(F.col("run_id").isin(*run_ids))
     write_csv(matrix.hint("rebalance", "run_id"), folder, folders=["run_id"], mode="overwrite")
     return read_csv(spark, folder, dict(matrix.dtypes)).select(*matrix.columns)

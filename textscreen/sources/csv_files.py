@@ -37,9 +37,11 @@ def write_csv(
 ) -> None:
     """Write ``rows``, in one subfolder per value of the ``folders`` columns.
 
-    With ``folders``, the mode ``overwrite`` replaces only the subfolders that ``rows`` has data
-    for. Sorted rows keep their order when the parts are read by name.
+    The mode ``overwrite`` replaces only the subfolders that ``rows`` has data for, never ``path``
+    as a whole. Sorted rows keep their order when the parts are read by name.
     """
+    if mode == "overwrite" and not folders:
+        raise ValueError(f"Only subfolders of {path} can be replaced")
     writer = rows.write.options(**_DIALECT, header=header, partitionOverwriteMode="dynamic")
     writer.partitionBy(*folders).mode(mode).csv(path)
 

@@ -94,10 +94,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if row_groups <= cores / 2 else rows
 
 
-def write_table(table: DataFrame, path: str, *folders: str) -> DataFrame:
-    """Write a new Parquet table, partitioned by the ``folders`` columns; return it as stored."""
-    table.write.partitionBy(*folders).parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
+def write_table(table: DataFrame, path: str, *folders: str, repetitive: bool = True) -> DataFrame:
+    """Write a new Parquet table, partitioned by the ``folders`` columns; return it as stored.
+
+    Feature values are not ``repetitive``, and writing them is twice as fast without dictionaries.
+    """
+    table.write.option("parquet.enable.dictionary", repetitive).partitionBy(*folders).parquet(path)
+    stored = table.sparkSession.read.schema(table.schema).parquet(path)
+    return stored.select(*table.columns) if folders else stored
 
 
 def materialize(table: DataFrame) -> DataFrame:

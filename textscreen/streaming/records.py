@@ -4,6 +4,7 @@ Each job keeps its tables and its progress in one folder. None uses a watermark,
 file must still count; a batch that is replayed after a stop changes nothing.
 """
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
@@ -34,6 +35,8 @@ from textscreen.sources.merged_table import MergedTable, counter_table
 from textscreen.sources.storage import cached
 from textscreen.streaming.runner import for_each_batch
 
+logger = logging.getLogger(__name__)
+
 # No real term is empty, so the count of this one can stand for the number of records.
 _EVERY_RECORD = ""
 
@@ -58,6 +61,7 @@ class DeliveryStream:
             (self.daily_counts, daily_outcomes(checked)),
         )
         with cached(checked):
+            logger.info("Batch %d has %d new rows", batch_id, checked.count())
             run_concurrently(self.spark, [partial(t.apply, rows, batch_id) for t, rows in changes])
 
     @property
