@@ -1,6 +1,7 @@
 """Whole experiments, from their inputs to the files that they leave."""
 
 import json
+import shutil
 from collections import defaultdict
 from pathlib import Path
 from statistics import mean
@@ -156,3 +157,21 @@ def test_new_rows_are_judged_from_a_stored_attempt(spark, reports, tmp_path):
     data_dir, out = write_tables(spark, tmp_path / "data", test_x=test_x), tmp_path / "out"
     assert cli.main(["predict", f"--attempt={reports}", f"--data={data_dir}", f"--out={out}"]) == 0
     assert csv_lines(out / "submission") == [[str(i), str(j)] for i, j in enumerate(judgements)]
+
+
+def test_later_records_are_judged_from_their_texts_without_refitting(spark, odd_dir, tmp_path):
+    relevant, other = ("Serum assay trial", None), ("Graft cohort", "")
+    judged = [(id_, *(relevant if id_ < 8 else other), int(id_ < 8)) for id_ in range(40)]
+    first = write_tables(
+        spark, tmp_path / "first", train_records=judged, test_records=[], submit_template=[]
+    )
+    later = write_tables(spark, tmp_path / "later", test_records=[(1, *other), (2, *relevant)])
+    for folder in (first, later):
+        shutil.copytree(f"{odd_dir}/encoder_vocab.parquet", f"{folder}/encoder_vocab.parquet")
+
+    screen = ["screen", f"--data={first}", f"--out={tmp_path}", '--grid={"min_leaf_records": [1]}']
+    assert cli.main([*screen, *"--exp-name text --folds 2 --ratio 0 --round-limit 1".split()]) == 0
+    attempt, out = tmp_path / "text" / "attempt-0001", tmp_path / "answers"
+    stored = [f"--attempt={attempt}", f"--transforms={attempt}/transforms"]
+    assert cli.main(["predict", f"--data={later}", f"--out={out}", *stored]) == 0
+    assert csv_lines(out / "submission") == [["1", "0"], ["2", "1"]]

@@ -99,8 +99,10 @@ def test_feature_files_have_402_flat_columns(spark, job, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "train_y"), [(r[0], r[3]) for r in TRAIN])
 
 
-def test_stored_transforms_reproduce_the_stored_features(inputs, job):
-    again = job.transforms().transform(inputs[0])
+def test_stored_transforms_reproduce_the_stored_features(spark, inputs, job, tmp_path):
+    corpus, settings, _ = inputs
+    job.save_transforms(str(tmp_path))
+    again = FeatureTransforms.load(spark, str(tmp_path), settings.encoder).transform(corpus)
     assert_rows(again, rows_of(job.features().drop("judgement")))
 
 
@@ -113,7 +115,7 @@ def test_a_changed_setting_redoes_only_its_own_block(inputs, job):
 
 
 def test_saved_transforms_refuse_another_encoder(spark, job, tmp_path):
-    job.transforms().save(spark, str(tmp_path))
+    job.save_transforms(str(tmp_path))
     pieces = [(place, piece, [1.0]) for place, piece in enumerate(PIECES)]
     other = AttentionEncoder(make_table(spark, "encoder_vocab", pieces))
     with pytest.raises(ValueError, match="another encoder"):

@@ -9,13 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textscreen.layout import DEFAULT_VIEW, VIEWS
 from textscreen.operators.boosting import BoostingSettings
-from textscreen.operators.corpus import stack_splits
+from textscreen.operators.corpus import as_split, stack_splits
 from textscreen.operators.embedding import MAX_LEN
-from textscreen.operators.encoders import AttentionEncoder, OnnxEncoder
+from textscreen.operators.encoders import AttentionEncoder, Encoder, OnnxEncoder
 from textscreen.operators.sampling import N_FOLD, NEGATIVES_PER_POSITIVE, RANDOM_STATE
+from textscreen.operators.views import flatten_vectors
 from textscreen.operators.voting import GATE
 from textscreen.plans.experiment import Experiment, ExperimentSettings, Tuning
-from textscreen.plans.features import FeatureJob, FeatureSettings, write_feature_files
+from textscreen.plans.features import (
+    FeatureJob,
+    FeatureSettings,
+    FeatureTransforms,
+    write_feature_files,
+)
 from textscreen.plans.ingestion import ingest
 from textscreen.plans.submission import submit
 from textscreen.schemas import RECORDS_BY_SPLIT
@@ -38,12 +44,14 @@ def _corpus(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spread(stack_splits(*splits))
 
 
-def _feature_settings(spark: SparkSession, args: argparse.Namespace) -> FeatureSettings:
+def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder:
     if args.encoder:
-        encoder = OnnxEncoder(spark, args.encoder)
-    else:
-        encoder = AttentionEncoder(read_table(spark, args.data, "encoder_vocab"))
-    return FeatureSettings(read_stop_words(spark, args.data), encoder, args.max_len)
+        return OnnxEncoder(spark, args.encoder)
+    return AttentionEncoder(read_table(spark, args.data, "encoder_vocab"))
+
+
+def _feature_settings(spark: SparkSession, args: argparse.Namespace) -> FeatureSettings:
+    return FeatureSettings(read_stop_words(spark, args.data), _encoder(spark, args), args.max_len)
 
 
 def _experiment(spark: SparkSession, args: argparse.Namespace) -> Experiment:
@@ -74,7 +82,7 @@ def _run_features(spark: SparkSession, args: argparse.Namespace) -> int:
     store = ArtifactStore(spark, args.store or f"{args.out}/blocks")
     job = FeatureJob(_corpus(spark, args), _feature_settings(spark, args), store).run()
     write_feature_files(job.features(), args.out)
-    job.transforms().save(spark, f"{args.out}/transforms")
+    job.save_transforms(f"{args.out}/transforms")
     return 0
 
 
@@ -95,7 +103,13 @@ def _run_screen(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _run_predict(spark: SparkSession, args: argparse.Namespace) -> int:
-    tuning, features = Tuning.load(spark, args.attempt), read_table(spark, args.data, "test_x")
+    if args.transforms:
+        transforms = FeatureTransforms.load(spark, args.transforms, _encoder(spark, args))
+        records = as_split(read_table(spark, args.data, "test_records"), "test")
+        features = flatten_vectors(materialize(transforms.transform(spread(records))))
+    else:
+        features = read_table(spark, args.data, "test_x")
+    tuning = Tuning.load(spark, args.attempt)
     votes = materialize(tuning.vote(features))
     return _exit_code(submit(votes, tuning.winners, features.select("id"), args.out), args.out)
 
@@ -108,8 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--csv", action="store_true", help="the inputs are CSV files, not Parquet")
 
-    text = argparse.ArgumentParser(add_help=False)
-    text.add_argument("--encoder", help="folder with model.onnx and tokenizer.json")
+    encoder = argparse.ArgumentParser(add_help=False)
+    encoder.add_argument("--encoder", help="folder with model.onnx and tokenizer.json")
+
+    text = argparse.ArgumentParser(add_help=False, parents=[encoder])
     text.add_argument("--max-len", type=int, default=MAX_LEN, help="tokens that the encoder reads")
 
     training = argparse.ArgumentParser(add_help=False)
@@ -123,6 +139,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--ratio", type=int, default=NEGATIVES_PER_POSITIVE, help="0 turns resampling off")
     option("--gate", type=float, default=GATE, help="F7 that a view needs in order to vote")
 
+    stored = argparse.ArgumentParser(add_help=False, parents=[encoder])
+    stored.add_argument("--attempt", required=True, help="an experiment's attempt folder")
+    stored.add_argument("--transforms", help="saved feature transforms, to start from raw records")
+
     parser = argparse.ArgumentParser(prog="textscreen")
     jobs = parser.add_subparsers(dest="job", required=True)
     for name, run, parents, purpose in (
@@ -130,11 +150,10 @@ def _parser() -> argparse.ArgumentParser:
         ("features", _run_features, [files, text], "build the feature files from texts"),
         ("experiment", _run_experiment, [files, training], "train on feature files and submit"),
         ("screen", _run_screen, [files, text, training], "go from texts to a submission"),
-        ("predict", _run_predict, [], "judge new feature rows with an experiment's winners"),
+        ("predict", _run_predict, [stored], "judge new records with an experiment's winners"),
     ):
         jobs.add_parser(name, parents=[folders, *parents], help=purpose).set_defaults(run=run)
     jobs.choices["features"].add_argument("--store", help="folder of reusable feature blocks")
-    jobs.choices["predict"].add_argument("--attempt", required=True, help="an attempt's folder")
     return parser
 
 

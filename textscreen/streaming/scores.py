@@ -130,14 +130,14 @@ class QualityStream:
             .agg(F.max("score").alias("score"), is_new.alias("is_new"))
             .filter("is_new")
         )
-        return for_each_batch(new_scores, self.folder, self.apply).outputMode("update")
+        judged = attach_labels(new_scores, self.labels)
+        return for_each_batch(judged, self.folder, self.apply).outputMode("update")
 
-    def apply(self, scores: DataFrame, batch_id: int) -> None:
-        """Add one batch of new scores to the counts."""
+    def apply(self, judged: DataFrame, batch_id: int) -> None:
+        """Add one batch of new scores, with their judgements, to the counts."""
         flagged = binarize(F.col("score"), F.col("threshold_pct") / 100)
         counts = (
-            attach_labels(scores, self.labels)
-            .withColumn("threshold_pct", F.explode(F.lit(list(self.percents))))
+            judged.withColumn("threshold_pct", F.explode(F.lit(list(self.percents))))
             .groupBy(*_SHUFFLE, "threshold_pct")
             .agg(*confusion_counts(flagged))
         )
