@@ -129,12 +129,11 @@ class CrossValidation:
 
     def learning_curve(self, trial: Trial, fold: int) -> DataFrame:
         """Train and save one model, and give its losses and validation AUC after every tree."""
-        sample, validation = self._sides(trial, fold)
-        names = view_columns(trial.view_name)
         with cached(self._vectors[trial.view_name]):
-            trees, n_best = boost(sample, validation, names, trial.settings, self.learner)
+            trees, n_best = self._boost(trial, fold)
             self._save(trial, fold, trees[:n_best])
-        sample, validation = as_scoring_input(sample), as_scoring_input(validation)
+        sample, validation = map(as_scoring_input, self._sides(trial, fold))
+        names = view_columns(trial.view_name)
         grown = ModelSet([TreeModel(trial.view_name, trial.random_state, fold, trees)], names)
         train = grown.loss_curves(sample).selectExpr("round_no", "log_loss AS train_loss")
         valid = grown.loss_curves(validation).selectExpr("round_no", "log_loss AS valid_loss")
@@ -221,10 +220,14 @@ class CrossValidation:
             rows.filter(held_out).select("id", "features", "judgement").coalesce(held_out_tasks),
         )
 
+    def _boost(self, trial: Trial, fold: int) -> tuple[pa.ListArray, int]:
+        n_rows = self._folds[trial.random_state].sample_size(fold, trial.ratio)
+        names, settings = view_columns(trial.view_name), trial.settings.for_sample(n_rows)
+        return boost(*self._sides(trial, fold), names, settings, self.learner)
+
     def _train(self, alike: Sequence[Trial], fold: int) -> list[FoldModel]:
         """Fit once for trials whose settings act the same, and save the model under each."""
-        names, settings = view_columns(alike[0].view_name), alike[0].settings
-        trees, n_best = boost(*self._sides(alike[0], fold), names, settings, self.learner)
+        trees, n_best = self._boost(alike[0], fold)
         return [self._save(trial, fold, trees[:n_best]) for trial in alike]
 
     def _save(self, trial: Trial, fold: int, trees: pa.ListArray) -> FoldModel:
