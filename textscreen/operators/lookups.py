@@ -1,24 +1,28 @@
 """Joins of a large, skewed table to a lookup table. Nothing is broadcast before it is measured."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 BROADCAST_BYTES = 64 << 20
 SALTS = 64
 # A row wider than this is never treated as hot, which bounds the size of the hot rows together.
 HOT_ROW_BYTES = 4096
+# A salted join gives a key one salt per this many facts, and salts the most frequent keys first.
+FACTS_PER_SALT = 200
+SALTED_KEYS = 1_000_000
 
 
 def _row_bytes(table: DataFrame) -> Column:
     """Memory taken by a row of scalars, strings and arrays of numbers."""
     size = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType):
             size += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
@@ -38,6 +42,15 @@ def collect_bounded(table: DataFrame, what: str, limit: int = BROADCAST_BYTES) -
     return table.toArrow()
 
 
+def collect_in_parts(
+    table: DataFrame, key: Sequence[str], limit: int = BROADCAST_BYTES
+) -> Iterator[pa.Table]:
+    """Fetch a model table of any size in parts of about ``limit`` bytes at most, one at a time."""
+    n_parts = max(1, math.ceil(table_bytes(table) / limit))
+    for part in range(n_parts):
+        yield table.filter(F.pmod(F.xxhash64(*key), F.lit(n_parts)) == part).toArrow()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few local rows. Handed over as Arrow, it is read without a Python worker."""
     struct = StructType.fromDDL(schema)
@@ -68,13 +81,50 @@ def join_lookup(
     return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], frequency: str, how: str = "inner"
+) -> DataFrame:
+    """Shuffle-join ``facts`` to a ``lookup`` whose column ``frequency`` counts each key's facts.
+
+    A frequent key's lookup row is copied in proportion to its facts, which are dealt to the copies
+    by their content. Only hashes of those keys are broadcast, so keys may have any length.
+    """
+    wanted = F.ceil(F.col(frequency) / FACTS_PER_SALT)
+    most = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(
+        lookup.filter(wanted > 1)
+        .groupBy(F.xxhash64(*keys).alias("_hot"))
+        .agg(F.max(wanted).alias("_salts"))
+        .orderBy(F.desc("_salts"), "_hot")
+        .limit(SALTED_KEYS)
+    )
+    n_salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(most))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("_hot", F.xxhash64(*keys)).join(hot, "_hot", "left")
+        return marked.select(*rows.columns, salt.alias("_salt"))
+
+    dealt = salted(facts, F.pmod(F.xxhash64(F.lit(1), *facts.columns), n_salts))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_skewed(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], frequency: str, how: str = "inner"
+) -> DataFrame:
+    """Broadcast a ``lookup`` that is measured to be small, and use ``join_salted`` otherwise."""
+    if table_bytes(lookup) <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(facts, lookup, keys, frequency, how)
+
+
 def join_long_tail(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], frequency: str
 ) -> DataFrame:
     """Inner-join ``facts`` to a ``lookup`` that has a few hot keys and very many rare ones.
 
     A small lookup is broadcast. Of a large one, only the rows with the highest ``frequency`` are,
-    so hot keys still never shuffle; the rest meet their facts in a shuffle join.
+    so hot keys still never shuffle; the rest meet their facts in a salted join.
     """
     keys = list(keys)
     if table_bytes(lookup) <= BROADCAST_BYTES:
@@ -84,5 +134,5 @@ def join_long_tail(
         .orderBy(F.desc(frequency), *keys)
         .limit(BROADCAST_BYTES // HOT_ROW_BYTES)
     )
-    rare = facts.join(hot, keys, "left_anti").join(lookup.hint("merge"), keys)
+    rare = join_salted(facts.join(hot, keys, "left_anti"), lookup, keys, frequency)
     return facts.join(hot, keys).unionByName(rare)

@@ -1,11 +1,11 @@
 """Access to shared storage through Hadoop's file system API, so any cluster URI works."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,6 +18,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which names the same place on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -61,14 +67,15 @@ def read_file(spark: SparkSession, path: str) -> bytes:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset. It then works in a folder that Spark itself made for
+    the session and removes at its end.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="textscreen-")
+        folder = f"file:{SparkFiles.getRootDirectory()}/shared"
     file_system, location = _locate(spark, folder)
     folder = file_system.makeQualified(location).toString()
     if not (context.getCheckpointDir() or "").startswith(folder):
