@@ -1,8 +1,8 @@
 """Averaging, voting and submitting from score logs with retried, failed and missing rows."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, csv_lines, files_under, make_table
@@ -11,6 +11,7 @@ from textscreen.operators import score_logs
 from textscreen.operators.lookups import small_table
 from textscreen.operators.voting import grid_winners, reading_order, tally_votes
 from textscreen.plans.logged_runs import LoggedRuns, export_state_matrix
+from textscreen.sources.editions import Editions
 
 NAN = float("nan")
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
@@ -27,15 +28,27 @@ def make_runs(spark, rows):
     return make_table(spark, "experiment_runs", [(*row, *settings) for row in rows])
 
 
-@pytest.mark.parametrize("max_columns", [score_logs.MAX_MODEL_COLUMNS, 1])
-def test_shuffles_weigh_the_same_and_repeats_count_once(spark, monkeypatch, max_columns):
-    monkeypatch.setattr(score_logs, "MAX_MODEL_COLUMNS", max_columns)
+def test_shuffles_weigh_the_same_and_repeats_count_once(spark):
     rows = [(1, 1, 7, 1, 0.0)] * 50 + [(1, 1, 7, 2, 0.5), (1, 1, -8, 1, 1.0), (1, 1, -8, 2, NAN)]
     rows += [(1, 1, 9, 1, None), (2, 1, 7, 1, 1.5), (2, 1, 7, 2, -0.1), (1, 2, 7, 1, 0.125)]
     means = score_logs.mean_over_folds(make_log(spark, rows))
     assert_rows(means, [(1, 1, 0.625, 2, 3), (2, 1, 0.125, 1, 1)])
 
 
+def test_one_voter_is_as_good_as_its_vote_whatever_else_the_log_holds(spark):
+    winner = [(1, 1, state, 1, score) for state, score in enumerate([0.1, 0.3, 0.2])]
+    winner += [(2, 1, state, 1, score) for state, score in enumerate([0.3, 0.2, 0.1])]
+    loser = [(id_, 2, state, 1, 0.5) for id_ in (1, 2, 3) for state in range(100, 170)]
+    logged = LoggedRuns(
+        make_runs(spark, [(1, "e", "all", 0), (2, "e", "all", 1)]),
+        make_log(spark, winner + loser),
+        make_table(spark, "train_y", [(1, 1), (2, 1), (3, 0)]),
+    )
+    assert_rows(logged.ensemble_quality().select("fbeta", "best_view_fbeta"), [(1.0, 1.0)])
+    alone, among = (score_logs.mean_over_states(make_log(spark, winner + n * loser)) for n in (0, 1))
+    assert sorted(alone.collect()) == sorted(among.filter("run_id = 1").collect())
+
+
 def test_coverage_tells_complete_damaged_and_missing_folds(spark):
     rows = [(1, 1, 7, 1, 0.5)] * 3 + [(9, 1, 7, 1, 0.1), (1, 2, 7, 1, NAN), (2, 2, 7, 1, None)]
     unplanned = [(2, 1, 8, 1, 0.5), (2, 1, 7, 3, 0.5)]
@@ -51,12 +64,13 @@ def test_coverage_tells_complete_damaged_and_missing_folds(spark):
 def test_exporting_a_run_again_leaves_the_others_alone(spark, tmp_path):
     both_runs = make_log(spark, [(1, 1, 7, 1, 0.1 + 0.2), (1, 2, 7, 1, NAN)])
     export_state_matrix(both_runs, str(tmp_path))
-    first_run = files_under(tmp_path / "run_id=1")
+    before = files_under(tmp_path)
     changed = make_log(spark, [(5, 1, 7, 1, 0.9), (5, 2, 7, 1, 0.5)])
     export = export_state_matrix(changed, str(tmp_path), run_ids=[2])
     assert sorted(export.collect()) == [(1, 1, 0.1 + 0.2), (2, 5, 0.5)]
-    assert files_under(tmp_path / "run_id=1") == first_run
-    assert csv_lines(tmp_path / "run_id=2") == [["id", "score_7"], ["5", "0.5"]]
+    assert before.items() <= files_under(tmp_path).items()
+    current = Editions(spark, str(tmp_path)).current("scores")
+    assert csv_lines(current["run_id=2"]) == [["id", "score_7"], ["5", "0.5"]]
 
 
 def test_a_score_at_the_threshold_is_flagged_and_nan_abstains(spark):
@@ -106,10 +120,29 @@ def test_only_complete_experiments_are_submitted_and_a_rerun_replaces_them(spark
     expected = [("good", 10, 1, True), ("good", 11, 0, True)]
     expected += [("gap", 10, 0, False), ("gap", 11, None, False)]
     assert_rows(logged.submit(scores, template, str(tmp_path)), expected)
-    assert csv_lines(tmp_path / "submissions/exp_name=good") == [["10", "1"], ["11", "0"]]
-    assert not (tmp_path / "submissions/exp_name=gap").exists()
-    assert csv_lines(tmp_path / "unanswered/exp_name=gap") == [["id"], ["11"]]
-    assert csv_lines(tmp_path / "views/exp_name=gap")[1] == ["false", "all", "0.6", "1.0", "true"]
 
-    logged.submit(scores, template.filter("id = 11"), str(tmp_path))
-    assert csv_lines(tmp_path / "submissions/exp_name=good") == [["11", "0"]]
+    def in_force(table):
+        folders = Editions(spark, str(tmp_path)).current(table).items()
+        return {name.removeprefix("exp_name="): csv_lines(folder) for name, folder in folders}
+
+    assert in_force("submissions") == {"good": [["10", "1"], ["11", "0"]]}
+    assert in_force("unanswered") == {"gap": [["id"], ["11"]]}
+    assert in_force("views")["gap"][1] == ["false", "all", "0.6", "1.0", "true"]
+
+    before, only_good = files_under(tmp_path), scores.filter("run_id != 3")
+    logged.submit(only_good.filter("id = 11"), template, str(tmp_path))
+    assert in_force("submissions") == {}
+    assert in_force("unanswered") == {"gap": [["id"], ["11"]], "good": [["id"], ["10"]]}
+
+    logged.submit(only_good, template.filter("id = 11"), str(tmp_path))
+    assert in_force("submissions") == {"good": [["11", "0"]]}
+    assert in_force("unanswered") == {"gap": [["id"], ["11"]]}
+    assert before.items() <= files_under(tmp_path).items()
+
+
+def test_an_edition_that_was_stopped_does_not_count(spark, tmp_path):
+    editions = Editions(spark, str(tmp_path))
+    first = editions.publish(lambda folder: Path(folder, "table", "key=1").mkdir(parents=True))
+    (tmp_path / "edition-0002" / "table" / "key=1").mkdir(parents=True)
+    assert editions.current("table") == {"key=1": f"{first}/table/key=1"}
+    assert editions.publish(lambda folder: None).endswith("edition-0003")

@@ -37,13 +37,39 @@ def test_a_record_file_from_another_tool(spark, tmp_path):
     assert [kind for _, kind in inferred.dtypes] == ["int", "string", "string", "int"]
 
 
-@pytest.mark.parametrize("content", ["id,abstract,title\n1,a,b\n", "id,title,abstract\nx,a,b\n"])
-def test_a_wrong_header_or_row_fails_the_read(spark, tmp_path, content):
+@pytest.mark.parametrize(
+    ("content", "problem"),
+    [
+        ("id,Title,abstract\n1,a,b\n", "test.csv has no columns named title"),
+        ("id,title,abstract,id\n1,a,b,2\n", "test.csv has 2 columns named id"),
+        ("id,title,abstract\nx,a,b\n", "FAILED_READ_FILE"),
+        ("", "has no header"),
+    ],
+)
+def test_a_wrong_header_or_row_fails_the_read(spark, tmp_path, content, problem):
     (tmp_path / "test.csv").write_text(content)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=problem):
         csv_files.read_records(spark, str(tmp_path / "test.csv"), "test").collect()
 
 
+def test_an_import_finds_columns_by_name_and_spreads_a_large_file(spark, tmp_path):
+    exports = tmp_path / "my exports"
+    exports.mkdir()
+    (exports / "a.csv").write_text('\ufeffabstract,"x,y",id,title\r\nA,"1\n2",-1,T\r\n')
+    (exports / "b.csv").write_text("title,id,abstract\n" + "".join(f"t,{n},a\n" for n in range(99)))
+    imported = csv_files.import_records(spark, str(exports), "test", str(tmp_path / "table"))
+    assert_rows(imported, [(-1, "T", "A", ["x,y"]), *((n, "t", "a", []) for n in range(99))])
+    tasks = imported.filter("id >= 0").select(F.spark_partition_id()).distinct()
+    assert tasks.count() > spark.sparkContext.defaultParallelism / 2
+
+
+def test_parts_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text(",a,b\n0,1,2\n")
+    (tmp_path / "two.csv").write_text(",b,a\n1,2,1\n")
+    with pytest.raises(SchemaError, match="differ in their headers: .*one.csv and .*two.csv"):
+        csv_files.read_numeric(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("names", "unique"), [("x x y x", "x x_1 y x_2"), ("x x x_1", "x x_2 x_1"), ("", "")]
 )
@@ -101,6 +127,11 @@ def test_a_fingerprint_sees_content_and_not_order(spark):
     assert len({of(one, other), of(one[::-1], other), of(one, one, one, other)}) == 3
 
 
+def test_a_fingerprint_sees_where_an_array_has_its_nulls(spark):
+    arrays = ([1.0, None], [None, 1.0], [1.0], [None], [], None)
+    assert len({fingerprint(small_table(spark, [(a,)], "a array<double>")) for a in arrays}) == 6
+
+
 def test_a_half_written_artifact_is_never_found(spark, tmp_path):
     def stop_halfway(path):
         spark.range(3).write.parquet(f"{path}/rows")

@@ -46,3 +46,17 @@ def ordered_mean(score: Column | str) -> Column:
     """
     scores = F.sort_array(F.collect_list(score))
     return F.try_divide(array_sum(scores), F.size(scores))
+
+
+def mean_of_state_means(scores: Column) -> Column:
+    """Average a sorted array of ``random_state``, ``fold`` and ``score`` per state, then over all.
+
+    The order of the additions depends on nothing but the record's own scores.
+    """
+
+    def mean_of(state: Column) -> Column:
+        own = F.filter(scores, lambda entry: entry["random_state"] == state)["score"]
+        return array_sum(own) / F.size(own)
+
+    states = F.array_distinct(scores["random_state"])
+    return array_sum(F.transform(states, mean_of)) / F.size(states)

@@ -1,16 +1,14 @@
 """Turn raw score logs, with their retried writes and failed scores, into one score per record."""
 
 from collections.abc import Sequence
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textscreen.functions.scores import count_present, is_probability, ordered_mean, row_mean
+from textscreen.functions.scores import is_probability, mean_of_state_means
 from textscreen.operators.lookups import broadcast_if_small
 
 RUN = ("run_id",)
-MAX_MODEL_COLUMNS = 50
 
 
 def usable_scores(log: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
@@ -32,45 +30,17 @@ def mean_over_states(log: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
 def mean_over_folds(log: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
     """Average each record's valid fold scores per shuffle, then the shuffles with equal weight.
 
-    Normally each model gets a column, so that one shuffle both drops repeated rows and gathers a
-    record's scores. A log with too many models for that takes two shuffles. Either way, scores
-    are added in a fixed order.
+    One shuffle both drops repeated rows and gathers a record's scores, of which there is one per
+    fold model. They are added in the order of the models, whatever else the log holds.
     """
-    valid = log.filter(is_probability(F.col("score")))
-    models = sorted(log.select("random_state", "fold").distinct().take(MAX_MODEL_COLUMNS + 1))
-    if not 0 < len(models) <= MAX_MODEL_COLUMNS:
-        return _mean_by_rows(usable_scores(log, keys), keys)
-
-    columns = {f"model_{place}": model for place, model in enumerate(models)}
-    gathered = valid.groupBy(*keys, "id").agg(
-        *(
-            F.expr(f"max(score) FILTER (WHERE random_state = {state} AND fold = {fold}) AS {name}")
-            for name, (state, fold) in columns.items()
-        )
-    )
-    states = [
-        row_mean(list(map(F.col, names)))
-        for _, names in groupby(columns, lambda name: columns[name].random_state)
-    ]
-    return gathered.select(
+    each = F.sort_array(F.collect_set(F.struct("random_state", "fold", "score")))
+    gathered = log.filter(is_probability(F.col("score"))).groupBy(*keys, "id")
+    return gathered.agg(each.alias("each")).select(
         *keys,
         "id",
-        row_mean(states).alias("score"),
-        count_present(states).alias("n_states"),
-        count_present(list(map(F.col, columns))).alias("n_scores"),
-    )
-
-
-def _mean_by_rows(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    per_state = (
-        scores.repartition(*keys, "id")
-        .groupBy(*keys, "id", "random_state")
-        .agg(ordered_mean("score").alias("score"), F.count("*").alias("n_scores"))
-    )
-    return per_state.groupBy(*keys, "id").agg(
-        ordered_mean("score").alias("score"),
-        F.count("*").cast("int").alias("n_states"),
-        F.sum("n_scores").cast("int").alias("n_scores"),
+        mean_of_state_means(F.col("each")).alias("score"),
+        F.size(F.array_distinct("each.random_state")).alias("n_states"),
+        F.size("each").alias("n_scores"),
     )
 
 

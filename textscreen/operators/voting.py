@@ -71,11 +71,11 @@ def tally_votes(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def answer_template(template: DataFrame, tally: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every template row its tally and ``judgement``, which is null if nothing voted on it."""
+    asked = template.drop("judgement")
     return (
-        template.select(*keys)
-        .join(tally, list(keys), "left")
+        asked.join(tally, list(keys), "left")
         .fillna(0, ["n_votes", "n_yes"])
-        .select(*keys, "n_votes", "n_yes", F.col("decision").alias("judgement"))
+        .select(*asked.columns, "n_votes", "n_yes", F.col("decision").alias("judgement"))
     )
 
 

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from textscreen.operators.voting import (
 )
 from textscreen.session import run_concurrently
 from textscreen.sources.csv_files import read_csv, write_csv, write_submission
+from textscreen.sources.editions import Editions
 from textscreen.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -57,12 +58,12 @@ class LoggedRuns:
         return mark_best(self.tuned, ["exp_name"], "run_id").filter("is_best").drop("is_best")
 
     def judged_votes(self) -> DataFrame:
-        """Every winner's vote on the judged records it scored out of fold."""
-        return self._votes(self._oof_means(self._of_winners(self.oof_log)))
+        """Every kept winner's vote on the judged records it scored out of fold."""
+        return self._votes(self._oof_means(self._of_winners(self.oof_log, gated=True)))
 
-    def unjudged_votes(self, test_log: DataFrame) -> DataFrame:
-        """Every winner's vote on the unjudged records its fold models scored."""
-        return self._votes(mean_over_folds(self._of_winners(test_log)))
+    def unjudged_votes(self, test_log: DataFrame, gated: bool = True) -> DataFrame:
+        """The winners' votes on the unjudged records they scored; if ``gated``, only the kept."""
+        return self._votes(mean_over_folds(self._of_winners(test_log, gated)))
 
     def ensemble_quality(self) -> DataFrame:
         """F-beta of each experiment's majority vote, beside that of its best single view."""
@@ -78,7 +79,8 @@ class LoggedRuns:
         """Answer the template for every experiment in ``test_log`` and write the submissions.
 
         An experiment that leaves ids ``unanswered`` gets no submission. ``views`` has each
-        experiment's scores and says if it was submitted. A rerun replaces the files it writes.
+        experiment's scores and says if it was submitted. ``folder`` holds ``Editions``, so a rerun
+        supersedes all three kinds of file for its experiments, and for no others.
         """
         scoring_runs = self.runs.join(test_log.select("run_id").distinct(), "run_id", "left_semi")
         names = collect_bounded(scoring_runs.select("exp_name").distinct(), "The experiment list")
@@ -99,25 +101,30 @@ class LoggedRuns:
         views = outcomes.join(self.winners, "exp_name", "left").select(
             "exp_name", "submitted", "view_name", "threshold", "fbeta", "kept"
         )
-        by_experiment = {"folders": ["exp_name"], "mode": "overwrite"}
-        complete, unanswered = answers.filter("submitted"), answers.filter(~answered).select(*keys)
-        run_concurrently(
-            template.sparkSession,
-            [
-                lambda: write_submission(complete, f"{folder}/submissions", **by_experiment),
-                lambda: write_csv(views, f"{folder}/views", **by_experiment),
-                lambda: write_csv(unanswered, f"{folder}/unanswered", **by_experiment),
-            ],
+        outputs = (
+            (write_submission, answers.filter("submitted"), "submissions"),
+            (write_csv, views, "views"),
+            (write_csv, answers.filter(~answered).select(*keys), "unanswered"),
         )
-        logger.info("Submissions, and reports on those withheld, are in %s", folder)
+
+        def write_all(edition: str) -> None:
+            writes = [
+                partial(write, rows, f"{edition}/{name}", folders=["exp_name"])
+                for write, rows, name in outputs
+            ]
+            run_concurrently(template.sparkSession, writes)
+
+        edition = Editions(template.sparkSession, folder).publish(write_all)
+        logger.info("Submissions, and reports on those withheld, are in %s", edition)
         return answers.select(*keys, "judgement", "submitted")
 
     def _oof_means(self, log: DataFrame) -> DataFrame:
         return attach_labels(mean_over_states(log), self.labels)
 
-    def _of_winners(self, log: DataFrame) -> DataFrame:
-        """Drop the losing runs' rows before they are shuffled."""
-        return join_lookup(log, self.winners.select("run_id"), RUN)
+    def _of_winners(self, log: DataFrame, gated: bool) -> DataFrame:
+        """Drop the rows of runs that won't vote before they are shuffled."""
+        voters = self.winners.filter("kept") if gated else self.winners
+        return join_lookup(log, voters.select("run_id"), RUN)
 
     def _votes(self, means: DataFrame) -> DataFrame:
         voters = self.winners.select("run_id", "exp_name", "view_name", "threshold", "kept")
@@ -127,7 +134,7 @@ class LoggedRuns:
 def export_state_matrix(log: DataFrame, folder: str, run_ids: Sequence[int] = ()) -> DataFrame:
     """Write each run's scores as CSV with a column per shuffle, and return them as read back.
 
-    Every run has its own subfolder, so exporting some ``run_ids`` again leaves the others alone.
+    ``folder`` holds ``Editions``, so exporting some ``run_ids`` again leaves the others alone.
     All runs get a column for every shuffle in ``log``.
     """
     spark = log.sparkSession
@@ -135,5 +142,8 @@ def export_state_matrix(log: DataFrame, folder: str, run_ids: Sequence[int] = ()
     matrix = state_matrix(log, sorted(states["random_state"].to_pylist()))
     if run_ids:
         matrix = matrix.filter(F.col("run_id").isin(*run_ids))
-    write_csv(matrix.hint("rebalance", "run_id"), folder, folders=["run_id"], mode="overwrite")
-    return read_csv(spark, folder, dict(matrix.dtypes)).select(*matrix.columns)
+    editions, by_run = Editions(spark, folder), matrix.hint("rebalance", "run_id")
+    editions.publish(lambda edition: write_csv(by_run, f"{edition}/scores", folders=["run_id"]))
+    scores, paths = matrix.drop("run_id"), list(editions.current("scores").values())
+    run_id = F.regexp_extract("_metadata.file_path", r"run_id=(-?\d+)/[^/]+$", 1).cast("bigint")
+    return read_csv(spark, paths, dict(scores.dtypes)).select(run_id.alias("run_id"), "*")

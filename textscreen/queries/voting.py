@@ -25,8 +25,9 @@ def _logged_runs(spark: SparkSession, data_dir: str) -> LoggedRuns:
     )
 
 
-def _unjudged_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _logged_runs(spark, data_dir).unjudged_votes(read_table(spark, data_dir, "test_scores"))
+def _unjudged_votes(spark: SparkSession, data_dir: str, gated: bool = True) -> DataFrame:
+    test_log = read_table(spark, data_dir, "test_scores")
+    return _logged_runs(spark, data_dir).unjudged_votes(test_log, gated)
 
 
 def best_grid_point(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ FROM ({SEED_MEAN_SCORES_SQL}) JOIN ({BEST_GRID_POINT_SQL}) USING (run_id) WHERE
 
 def view_prediction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each experiment's 0/1 predictions with a column per view, before the gate."""
-    matrix = materialize(vote_matrix(_unjudged_votes(spark, data_dir), EXPERIMENT_RECORD, VIEWS))
+    votes = _unjudged_votes(spark, data_dir, gated=False)
+    matrix = materialize(vote_matrix(votes, EXPERIMENT_RECORD, VIEWS))
     write_csv(matrix, scratch_folder(spark, "predictions"), folders=["exp_name"])
     return matrix
 

@@ -7,8 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from textscreen.sources.storage import create_file, exists, list_names
 
@@ -20,13 +21,19 @@ def fingerprints(table: DataFrame, selections: Sequence[Sequence[str]]) -> list[
     """Digests of several selections of columns, from one scan, whatever the order of the rows."""
     totals = []
     for columns in selections:
-        # xxhash64 skips nulls, so it needs the flags to tell which column a value stood in.
-        row = F.xxhash64(*columns, *map(F.isnull, columns))
+        # xxhash64 skips nulls, so it needs the flags to tell where a value stood.
+        row = F.xxhash64(*columns, *(_null_flags(table, name) for name in columns))
         totals.append(F.sum(row.cast("decimal(38,0)")))
     n_rows, *totals = table.agg(F.count("*"), *totals).first()
     return [digest([columns, n_rows, str(total)]) for columns, total in zip(selections, totals)]
 
 
+def _null_flags(table: DataFrame, name: str) -> Column:
+    if isinstance(table.schema[name].dataType, ArrayType):
+        return F.struct(F.isnull(name), F.array_size(name), F.transform(name, lambda x: x.isNull()))
+    return F.isnull(name)
+
+
 def fingerprint(table: DataFrame) -> str:
     """A digest of a table's whole content."""
     return fingerprints(table, [table.columns])[0]

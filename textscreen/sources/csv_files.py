@@ -4,7 +4,10 @@ All of them follow RFC 4180: a quote inside a field is doubled, and a backslash
 """
 
 import csv
+import math
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +15,13 @@ from pyspark.sql import functions as F
 from textscreen.layout import TEXT_FIELDS
 from textscreen.operators.ranking import row_numbers
 from textscreen.schemas import LABELS, RECORDS_BY_SPLIT, Schema, SchemaError, ddl, require_schema
+from textscreen.sources.storage import stored_bytes, write_table
 
 # Field values that mean "no text".
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 ROW_INDEX = "row_idx"
+# Imported records are stored in parts of this much CSV, so that many tasks can share them.
+IMPORTED_PART_BYTES = 64 << 20
 
 _DIALECT = {
     "escape": '"',
@@ -33,22 +39,20 @@ def write_csv(
     *,
     header: bool = True,
     folders: Sequence[str] = (),
-    mode: str = "errorifexists",
+    append: bool = False,
 ) -> None:
-    """Write ``rows``, in one subfolder per value of the ``folders`` columns.
+    """Write ``rows`` to a new folder, or ``append`` them; nothing is ever overwritten.
 
-    The mode ``overwrite`` replaces only the subfolders that ``rows`` has data for, never ``path``
-    as a whole. Sorted rows keep their order when the parts are read by name.
+    Each value of the ``folders`` columns gets a subfolder. Sorted rows keep their order when the
+    parts are read by name.
     """
-    if mode == "overwrite" and not folders:
-        raise ValueError(f"Only subfolders of {path} can be replaced")
-    writer = rows.write.options(**_DIALECT, header=header, partitionOverwriteMode="dynamic")
-    writer.partitionBy(*folders).mode(mode).csv(path)
+    writer = rows.write.options(**_DIALECT, header=header).partitionBy(*folders)
+    writer.mode("append" if append else "errorifexists").csv(path)
 
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: Schema | None,
     *,
     header: bool = True,
@@ -81,18 +85,57 @@ def write_records(records: DataFrame, path: str, split: str) -> None:
     write_csv(require_schema(records, schema, f"{split} records").select(*schema), path)
 
 
+def read_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files at ``path`` by the names in their first line; fails if none has a line."""
+    lines = spark.read.text(path).filter("_metadata.file_block_start = 0 AND value != ''")
+    numbered = lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() n")
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for file, line in sorted(numbered.groupBy("file_path").agg(F.min_by("value", "n")).collect()):
+        headers.setdefault(tuple(next(csv.reader([line]))), []).append(unquote(file))
+    if not headers:
+        raise SchemaError(f"{path} has no header")
+    return headers
+
+
 def read_records(spark: SparkSession, path: str, split: str) -> DataFrame:
-    """Read the judged (``train``) or unjudged (``test``) records, texts unchanged."""
-    records = read_csv(spark, path, RECORDS_BY_SPLIT[split], multi_line=True)
+    """Read the judged (``train``) or unjudged (``test``) records, texts unchanged.
+
+    Columns are found by name in each file's own header, and any others are ignored. A text may
+    hold line breaks, so each file is read by one task; ``import_records`` undoes that.
+    """
+    return _read_layouts(spark, path, RECORDS_BY_SPLIT[split]).drop("ignored_columns")
+
+
+def import_records(spark: SparkSession, path: str, split: str, table: str) -> DataFrame:
+    """Store ``read_records`` as a Parquet table of many parts, with each file's ``ignored_columns``."""
+    records = _read_layouts(spark, path, RECORDS_BY_SPLIT[split])
+    n_parts = math.ceil(stored_bytes(spark, path) / IMPORTED_PART_BYTES)
+    n_parts = max(n_parts, spark.sparkContext.defaultParallelism)
+    return write_table(records.repartition(n_parts), table)
+
+
+def _read_layouts(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    layouts = []
+    for header, files in read_headers(spark, path).items():
+        for name in schema:
+            if header.count(name) != 1:
+                found = header.count(name) or "no"
+                raise SchemaError(f"{files[0]} has {found} columns named {name}; it needs one")
+        by_place = {f"_{place}": schema.get(name, "string") for place, name in enumerate(header)}
+        rows = read_csv(spark, files, by_place, multi_line=True, check_header=False)
+        ignored = F.lit([name for name in header if name not in schema]).cast("array<string>")
+        found = (F.col(f"_{header.index(name)}").alias(name) for name in schema)
+        layouts.append(rows.select(*found, ignored.alias("ignored_columns")))
+    records = reduce(DataFrame.union, layouts)
     return records.withColumns({field: text_or_null(F.col(field)) for field in TEXT_FIELDS})
 
 
 def write_submission(
-    answers: DataFrame, path: str, folders: Sequence[str] = (), mode: str = "errorifexists"
+    answers: DataFrame, path: str, folders: Sequence[str] = (), order: str = "id"
 ) -> None:
-    """Write ``id,judgement`` without a header, in id order."""
-    ordered = answers.select(*folders, *LABELS).orderBy(*folders, "id")
-    write_csv(ordered, path, header=False, folders=folders, mode=mode)
+    """Write ``id,judgement`` without a header, sorted by the column ``order``."""
+    ordered = answers.orderBy(*folders, order).select(*folders, *LABELS)
+    write_csv(ordered, path, header=False, folders=folders)
 
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
@@ -126,12 +169,14 @@ def read_numeric(spark: SparkSession, path: str) -> DataFrame:
     """Read a feature or label file whose first column is its key.
 
     An unnamed key is a row index and becomes ``row_idx``. Repeated names are made unique.
-    ``judgement`` is read as an integer and every other column as a double.
+    ``judgement`` is read as an integer and every other column as a double. All parts of the file
+    must have the same header.
     """
-    first_line = spark.read.text(path).first()
-    if first_line is None:
-        raise SchemaError(f"{path} has no header")
-    key, *names = next(csv.reader([first_line.value]))
+    headers = read_headers(spark, path)
+    if len(headers) > 1:
+        examples = " and ".join(files[0] for files in headers.values())
+        raise SchemaError(f"The parts of {path} differ in their headers: {examples}")
+    ((key, *names),) = headers
     key, *names = unique_names([key or ROW_INDEX, *names])
     schema = {key: "bigint"} | {name: LABELS.get(name, "double") for name in names}
     return read_csv(spark, path, schema, check_header=False)
