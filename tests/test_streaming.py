@@ -11,7 +11,7 @@ from tests.odd_trees import MODELS, ROWS, make_features, make_trees
 from tests.support import assert_rows, deliver, forget_last_commit, make_table
 from textscreen.operators.lookups import small_table
 from textscreen.queries.streams import stream_vocabulary
-from textscreen.streaming.runner import catch_up
+from textscreen.streaming.runner import catch_up, state_settings
 from textscreen.streaming.scores import FoldMeanStream, QualityStream, ScoringStream
 
 NOW = datetime(2024, 3, 20, tzinfo=UTC)
@@ -40,6 +40,18 @@ def test_a_group_is_released_once_when_its_last_fold_arrives(spark, tmp_path):
     assert_rows(job.means.read(), [(1, 7, 1, 0.5, NOW), (1, 7, 2, 0.75, NOW)])
 
 
+def test_a_batch_that_is_sent_again_adds_no_state(spark, tmp_path):
+    rows = [(1, 1, 7, 1, 0.25, NOW), (2, 1, 7, 1, 0.5, NOW), (2, 1, 7, 2, 1.0, NOW)]
+    runs = small_table(spark, [(1, 2)], "run_id bigint, n_fold int")
+    job = FoldMeanStream(spark, str(tmp_path / "job"), runs)
+    for _ in range(3):
+        catch_up(job.writer(deliver(make_table(spark, "test_scores", rows), tmp_path)))
+    with state_settings(spark):
+        state = spark.read.format("statestore").load(f"{job.folder}/progress").select("value.*")
+        assert state.count() == len(rows) and "array" not in state.schema.simpleString()
+    assert (job.means.read().count(), job.waiting.read().count()) == (1, 1)
+
+
 def test_running_counts_take_each_score_once(spark, tmp_path):
     first = [(1, 1, 7, 1, 0.25, NOW), (9, 1, 7, 1, 0.9, NOW), (3, 1, 7, 1, float("nan"), NOW)]
     batches = [first * 2, [*first, (2, 1, 7, 2, 0.3, LONG_AGO)]]

@@ -12,8 +12,8 @@ from textscreen.operators import trees as tree_scoring
 from textscreen.operators.early_stopping import apply_patience
 from textscreen.operators.importance import rank_features
 from textscreen.operators.lookups import small_table
-from textscreen.operators.trees import with_models
-from textscreen.plans.submission import score_views, submit
+from textscreen.operators.trees import score_views, with_models
+from textscreen.plans.submission import submit
 from textscreen.schemas import SchemaError
 
 
@@ -28,6 +28,12 @@ def test_folds_are_averaged_before_states(spark, monkeypatch, max_nodes):
     assert_rows(score_views(make_trees(spark), make_features(spark)), expected)
 
 
+def test_an_oversized_view_gets_the_same_scores_to_the_last_bit(spark, monkeypatch):
+    together = sorted(score_views(make_trees(spark), make_features(spark)).collect())
+    monkeypatch.setattr(tree_scoring, "MAX_NODES", 4)
+    assert sorted(score_views(make_trees(spark), make_features(spark)).collect()) == together
+
+
 def test_a_feature_that_the_rows_lack_is_named(spark):
     with pytest.raises(SchemaError, match="column b is absent"):
         score_views(make_trees(spark), make_features(spark).drop("b"))

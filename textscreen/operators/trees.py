@@ -6,21 +6,24 @@ The models go to the rows, so scoring is one scan without a shuffle, however man
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscreen.functions.scores import mean_of_state_means
 from textscreen.functions.vectors import pack
+from textscreen.operators.lookups import small_table
 from textscreen.operators.matrices import from_matrix, to_matrix
 from textscreen.schemas import NUMBER, TREES, ddl, require_schema
 from textscreen.session import broadcast
+from textscreen.sources.storage import spread
 
 MODEL_KEY = ("view_name", "random_state", "fold")
-# The most nodes that are sent to the tasks at once: some 300 MB.
-MAX_NODES = 5_000_000
+# The most nodes that are sent to the tasks at once: some 300 MB in a Python worker.
+MAX_NODES = 1_500_000
 
 _WALKED = ("feature", "threshold", "missing_left", "left_node", "right_node")
 
@@ -39,16 +42,20 @@ class TreeModel:
         rows = _describe(self, np.arange(1, len(self.trees) + 1)) | {"nodes": self.trees}
         return spark.createDataFrame(pa.table(rows), ddl(TREES)).coalesce(1)
 
-    def margins(self, columns: Mapping[str, np.ndarray], n_rows: int) -> Iterator[np.ndarray]:
-        """The rows' log odds after each tree."""
+    @cached_property
+    def _walks(self) -> list[tuple[list[tuple], np.ndarray]]:
+        """Each tree's splits and leaf values, unpacked once per Python worker."""
         nodes = self.trees.flatten()
         splits = list(zip(*(nodes.field(name).to_pylist() for name in _WALKED)))
         values = nodes.field("leaf_value").to_numpy(zero_copy_only=False)
-        margin, start = np.zeros(n_rows), 0
-        for size in self.trees.value_lengths().to_pylist():
-            tree = slice(start, start + size)
-            margin = margin + values[tree].take(_leaves(splits[tree], 0, columns))
-            start += size
+        bounds = pairwise(accumulate(self.trees.value_lengths().to_pylist(), initial=0))
+        return [(splits[start:end], values[start:end]) for start, end in bounds]
+
+    def margins(self, columns: Mapping[str, np.ndarray], n_rows: int) -> Iterator[np.ndarray]:
+        """The rows' log odds after each tree."""
+        margin = np.zeros(n_rows)
+        for splits, values in self._walks:
+            margin = margin + values.take(_leaves(splits, 0, columns))
             yield margin
 
     def probabilities(self, columns: Mapping[str, np.ndarray], n_rows: int) -> np.ndarray:
@@ -198,17 +205,52 @@ def _unfold(rows: DataFrame, scores: Column, described: Mapping[str, list]) -> D
 
 
 def with_models(trees: DataFrame, job: Callable[[ModelSet], DataFrame]) -> DataFrame:
-    """Run ``job`` with the models in a table of ``schemas.TREES``.
+    """Run a ``job`` that gives rows per model, with the models in a table of ``schemas.TREES``.
 
-    Models that are too large to send together are run view by view, and the results stacked.
+    Models that are too large to send together are run in groups, and the results stacked.
     """
-    sizes = dict(trees.groupBy("view_name").agg(F.sum(F.array_size("nodes"))).collect())
-    if sum(sizes.values()) <= MAX_NODES:
-        return job(_fetch_models(trees))
-    if too_large := sorted(view for view, size in sizes.items() if size > MAX_NODES):
-        raise ValueError(f"The views {', '.join(too_large)} exceed {MAX_NODES:,} nodes each")
-    results = (job(_fetch_models(trees.filter(F.col("view_name") == view))) for view in sizes)
-    return reduce(DataFrame.unionByName, results)
+    return _stacked(_model_groups(trees), job)
+
+
+def score_views(trees: DataFrame, features: DataFrame) -> DataFrame:
+    """Per feature row and view of ``trees``: ``id``, ``view_name``, ``n_models`` and ``score``.
+
+    Models that fit into the tasks together are averaged there. Otherwise their scores are gathered
+    by a shuffle and added in the same order, so the result is the same to the last bit.
+    """
+    groups = _model_groups(trees)
+    if len(groups) == 1:
+        return _stacked(groups, lambda models: models.view_scores(spread(models.pack(features))))
+    return (
+        _stacked(groups, lambda models: models.model_scores(spread(models.pack(features))))
+        .groupBy("id", "view_name")
+        .agg(F.sort_array(F.collect_list(F.struct("random_state", "fold", "score"))).alias("each"))
+        .select(
+            "id",
+            "view_name",
+            F.size("each").alias("n_models"),
+            mean_of_state_means(F.col("each")).alias("score"),
+        )
+    )
+
+
+def _stacked(groups: Sequence[DataFrame], job: Callable[[ModelSet], DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (job(_fetch_models(group)) for group in groups))
+
+
+def _model_groups(trees: DataFrame) -> list[DataFrame]:
+    """Whole models in groups of at most ``MAX_NODES``; a larger model is a group by itself."""
+    groups, room = [], 0
+    for *key, size in sorted(trees.groupBy(*MODEL_KEY).agg(F.sum(F.size("nodes"))).collect()):
+        if size > room:
+            groups, room = [*groups, []], MAX_NODES
+        groups[-1].append(key)
+        room -= size
+    if len(groups) <= 1:
+        return [trees]
+    schema = ddl({name: TREES[name] for name in MODEL_KEY})
+    keys = (small_table(trees.sparkSession, group, schema) for group in groups)
+    return [trees.join(own, list(MODEL_KEY), "left_semi") for own in keys]
 
 
 def _fetch_models(trees: DataFrame) -> ModelSet:

@@ -7,8 +7,8 @@ from textscreen.layout import FEATURE_COLUMNS
 from textscreen.operators.early_stopping import apply_patience, keep_best_trees
 from textscreen.operators.importance import TOP_FEATURES, rank_features
 from textscreen.operators.score_logs import attach_labels
-from textscreen.operators.trees import MODEL_KEY, with_models
-from textscreen.plans.submission import score_views, submit, tune_views, vote_with
+from textscreen.operators.trees import MODEL_KEY, score_views, with_models
+from textscreen.plans.submission import submit, tune_views, vote_with
 from textscreen.queries.thresholds import best_point_sql
 from textscreen.sources.storage import materialize, scratch_folder, spread, write_table
 from textscreen.sources.tables import read_labels, read_table

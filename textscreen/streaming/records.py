@@ -49,12 +49,16 @@ class DeliveryStream:
     folder: str
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
-        """The job, for a stream of delivered files. Its state is the ids of the files seen."""
-        return for_each_batch(distinct_files(files), self.folder, self.apply)
+        """The job, for a stream of delivered files."""
+        return for_each_batch(files, self.folder, self.apply)
 
     def apply(self, files: DataFrame, batch_id: int) -> None:
-        """Store one batch of new files."""
-        checked = check_rows(files)
+        """Store those files of one batch that no earlier batch had.
+
+        The copies of a resent file are merged before the shuffle, and only its id is remembered.
+        """
+        new = distinct_files(files).join(self._seen.read(), "file_id", "left_anti")
+        checked = check_rows(new)
         changes = (
             (self.records, valid_records(checked)),
             (self.quarantine, rejected_rows(checked)),
@@ -63,6 +67,11 @@ class DeliveryStream:
         with cached(checked):
             logger.info("Batch %d has %d new rows", batch_id, checked.count())
             run_concurrently(self.spark, [partial(t.apply, rows, batch_id) for t, rows in changes])
+        self._seen.apply(new, batch_id)
+
+    @property
+    def _seen(self) -> MergedTable:
+        return MergedTable(self.spark, f"{self.folder}/seen", {"file_id": "bigint"})
 
     @property
     def records(self) -> MergedTable:

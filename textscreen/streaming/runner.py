@@ -1,6 +1,7 @@
 """Start streaming jobs on a folder of arriving Parquet files, and replay stored tables into one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -37,17 +38,23 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/progress")
 
 
-def start(writer: DataStreamWriter) -> StreamingQuery:
-    """Start a job with those ``STATE_SETTINGS`` that the session has no value of its own for."""
-    conf = SparkSession.active().conf
-    unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+@contextmanager
+def state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply, within a block, those ``STATE_SETTINGS`` that the session has no value for."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
-        conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
-        return writer.start()
+        yield
     finally:
         for name in unset:
-            conf.unset(name)
+            spark.conf.unset(name)
+
+
+def start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a job under the ``state_settings``."""
+    with state_settings(SparkSession.active()):
+        return writer.start()
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -8,7 +8,7 @@ unlike ``dropDuplicates``, merges a much-repeated row's copies before the shuffl
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,21 +18,38 @@ from textscreen.operators.lookups import join_lookup
 from textscreen.operators.metrics import confusion_counts
 from textscreen.operators.score_logs import attach_labels
 from textscreen.operators.thresholds import COUNTS, with_fbeta
-from textscreen.plans.submission import score_views, tune_views
+from textscreen.operators.trees import score_views
+from textscreen.plans.submission import tune_views
 from textscreen.sources.artifacts import ArtifactStore, fingerprint
 from textscreen.sources.merged_table import MergedTable, counter_table
-from textscreen.sources.storage import write_table
+from textscreen.sources.storage import cached, write_table
 from textscreen.streaming.runner import for_each_batch
 
 WATCHED_PERCENTS = (1, 2, 5, 10, 25, 50)
 
 _SHUFFLE = {"run_id": "bigint", "random_state": "int"}
+_GROUP = _SHUFFLE | {"id": "bigint"}
 _PREDICTIONS = "id bigint, score double, threshold double, judgement int"
 
 
-def _batch_time() -> Column:
-    """When the current batch began. Spark logs it, so a replayed batch gets the same time."""
-    return F.current_timestamp()
+def _first_arrivals(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Each key's ``values``, in the first batch that has the key. The state is one row per key.
+
+    A batch is known by when it began. Spark logs that time, so a replayed batch gets the same.
+    """
+    is_new = F.min("seen_at") == F.max("seen_at")
+    return (
+        log.withColumn("seen_at", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(*(F.max(name).alias(name) for name in values), is_new.alias("is_new"))
+        .filter("is_new")
+        .drop("is_new")
+    )
+
+
+def _incomplete(reports: DataFrame) -> DataFrame:
+    counted = reports.withColumn("n_reports", F.count("*").over(Window.partitionBy(*_GROUP)))
+    return counted.filter(F.col("n_reports") < F.col("n_fold")).drop("n_reports")
 
 
 class ScoringStream:
@@ -83,31 +100,37 @@ class FoldMeanStream:
     runs: DataFrame
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        """The job, for a stream of fold scores. Its state is each group's few reports.
-
-        A group comes out in the one batch that brings the last of its folds for the first time.
-        """
-        report = F.struct("fold", "score", "scored_at", "seen_at")
-        earlier = F.filter("reports", lambda known: known["seen_at"] != _batch_time())
-        reported = F.transform("reports", lambda known: known.dropFields("seen_at"))
-        complete = (
-            join_lookup(log, self.runs.select("run_id", "n_fold"), ["run_id"])
-            .filter(is_probability(F.col("score")) & F.col("fold").between(1, F.col("n_fold")))
-            .withColumn("seen_at", _batch_time())
-            .groupBy(*_SHUFFLE, "id", "n_fold")
-            .agg(F.collect_set(report).alias("reports"))
-            .filter(F.array_size(F.array_distinct("reports.fold")) == F.col("n_fold"))
-            .filter(F.array_size(F.array_distinct(earlier["fold"])) < F.col("n_fold"))
-            .withColumn("reports", F.sort_array(F.array_distinct(reported)))
-            .withColumn("score", array_sum("reports.score") / F.col("n_fold"))
-            .withColumn("completed_at", F.array_max("reports.scored_at"))
-        )
-        return for_each_batch(complete, self.folder, self.means.apply).outputMode("update")
+        """The job, for a stream of fold scores. Its state is one small row per fold's report."""
+        valid = log.filter(is_probability(F.col("score")))
+        reports = _first_arrivals(valid, [*_GROUP, "fold"], ["score", "scored_at"])
+        planned = join_lookup(reports, self.runs.select("run_id", "n_fold"), ["run_id"])
+        expected = planned.filter(F.col("fold").between(1, F.col("n_fold")))
+        return for_each_batch(expected, self.folder, self.apply).outputMode("update")
+
+    def apply(self, reports: DataFrame, batch_id: int) -> None:
+        """Release the groups that one batch of new reports completes, and let the others wait."""
+        with cached(reports):
+            complete = (
+                reports.unionByName(self.waiting.read())
+                .groupBy(*_GROUP, "n_fold")
+                .agg(F.sort_array(F.collect_list(F.struct("fold", "score", "scored_at"))).alias("r"))
+                .filter(F.size("r") == F.col("n_fold"))
+                .withColumn("score", array_sum("r.score") / F.col("n_fold"))
+                .withColumn("completed_at", F.array_max("r.scored_at"))
+            )
+            self.means.apply(complete, batch_id)
+            self.waiting.apply(_incomplete(reports), batch_id)
+
+    @property
+    def waiting(self) -> MergedTable:
+        """The reports of the groups that still lack a fold."""
+        report = {"fold": "int", "score": "double", "scored_at": "timestamp", "n_fold": "int"}
+        return MergedTable(self.spark, f"{self.folder}/waiting", _GROUP | report, _incomplete)
 
     @property
     def means(self) -> MergedTable:
         """The released means."""
-        schema = _SHUFFLE | {"id": "bigint", "score": "double", "completed_at": "timestamp"}
+        schema = _GROUP | {"score": "double", "completed_at": "timestamp"}
         return MergedTable(self.spark, f"{self.folder}/means", schema)
 
 
@@ -122,15 +145,8 @@ class QualityStream:
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         """The job, for a stream of out-of-fold scores. Its state is one small row per score."""
-        is_new = F.min("seen_at") == F.max("seen_at")
-        new_scores = (
-            log.filter(is_probability(F.col("score")))
-            .withColumn("seen_at", _batch_time())
-            .groupBy(*_SHUFFLE, "id")
-            .agg(F.max("score").alias("score"), is_new.alias("is_new"))
-            .filter("is_new")
-        )
-        judged = attach_labels(new_scores, self.labels)
+        valid = log.filter(is_probability(F.col("score")))
+        judged = attach_labels(_first_arrivals(valid, list(_GROUP), ["score"]), self.labels)
         return for_each_batch(judged, self.folder, self.apply).outputMode("update")
 
     def apply(self, judged: DataFrame, batch_id: int) -> None:
