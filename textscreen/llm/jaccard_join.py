@@ -69,10 +69,16 @@ class JaccardJoin:
         that sit at a common hub and are still in different components remain to be checked.
         """
         first = connected_components(self._verified(self._best_hub_tiles(), Tile.merges, MERGES))
-        labelled = _labelled(self._seats, "doc_id", first)
+        labelled = self._seats.join(first.toDF("doc_id", "root"), "doc_id", "left").select(
+            *self._seats.columns, F.coalesce("root", "doc_id").alias("label")
+        )
         rest = self._verified(self._tile_pairs(_unsettled(labelled)), Tile.merges, MERGES)
-        members = _labelled(self._members, "class_id", connected_components(first.union(rest)))
-        return members.selectExpr("doc_id", "n_shingles", "label AS component_id", "class_id")
+        roots = connected_components(first.union(rest)).toDF("class_id", "root")
+        sizes = self._members.selectExpr("doc_id AS class_id", "n_copies")
+        moved = materialize(roots.join(sizes, "class_id"))
+        return join_skewed(self.classes(), moved, ["class_id"], "n_copies", "left").selectExpr(
+            "doc_id", "n_shingles", "coalesce(root, class_id) AS component_id", "class_id"
+        )
 
     def pairs(self) -> DataFrame:
         """Every link between classes: ``left_id < right_id``, ``n_common`` and ``n_union``.
@@ -104,7 +110,7 @@ class JaccardJoin:
 
     @cached_property
     def _members(self) -> DataFrame:
-        """Per document: ``n_shingles``, ``class_id``, and whether it ``may_link``."""
+        """Per document: ``n_shingles``, ``class_id``, any ``n_copies``, and ``may_link``."""
         text = F.coalesce("text", F.lit(""))
         content, size = F.unhex(F.sha2(text, 256)).alias("content"), F.octet_length(text).alias("n")
         digests = materialize(self._texts.select("doc_id", content, size))
@@ -117,9 +123,9 @@ class JaccardJoin:
         class_id = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("first_id")), "doc_id")
         return materialize(
             join_skewed(digests, copies, ["content"], "n_copies", "left")
-            .select("doc_id", "first_id")
+            .select("doc_id", "first_id", "n_copies")
             .join(sieved, "doc_id")
-            .select("doc_id", "n_shingles", class_id.alias("class_id"), "may_link")
+            .select("doc_id", "n_shingles", class_id.alias("class_id"), "n_copies", "may_link")
         )
 
     @cached_property
@@ -228,12 +234,6 @@ def _tile_among(count: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), count)
 
 
-def _labelled(rows: DataFrame, key: str, roots: DataFrame) -> DataFrame:
-    """Add the ``label`` of the component that the id in column ``key`` is in."""
-    joined = rows.join(roots.withColumnRenamed("node", key), key, "left")
-    return joined.withColumn("label", F.coalesce("root", key)).drop("root")
-
-
 def _unsettled(seats: DataFrame) -> DataFrame:
     """The seats at hubs with several labels; those of the commonest label are ``settled``."""
     seats = materialize(seats)
