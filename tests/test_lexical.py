@@ -92,12 +92,11 @@ def test_a_saved_model_gives_the_same_vectors(spark, odd_dir, tmp_path, many_par
     assert rows_of(reloaded.drop(*TEXT_FIELDS)) == rows_of(model.project(counts.rows, "svd"))
 
 
-def test_a_fit_that_is_cut_short_says_so(spark, odd_dir, caplog):
+def test_a_fit_that_is_cut_short_fails(spark, odd_dir):
     texts = clean_fields(read_corpus(spark, odd_dir), lower_only)
     counts = TermCounts.of(texts, UNPRUNED, ["title"])
-    model = counts.fit(["tfidf"], 3, Accuracy(tolerance=1e-8, max_passes=1))["tfidf"]
-    assert not model.svds["title"].converged
-    assert "fell short" in caplog.text
+    with pytest.raises(ArithmeticError, match="SVD of title tfidf missed"):
+        counts.fit(["tfidf"], 3, Accuracy(tolerance=1e-8, max_passes=1))
 
 
 def test_a_badly_scaled_matrix_converges(spark):
@@ -106,7 +105,6 @@ def test_a_badly_scaled_matrix_converges(spark):
     svd = TermCounts.of(texts, UNPRUNED, ["title"], ["id"]).fit(["count"], 6, CONVERGED)["count"]
     plain = [text for _, text in rows]
     matrix = brute_force.term_matrix(plain, brute_force.vocabulary(plain, pruned=False), "count")
-    assert svd.svds["title"].converged
     assert svd.svds["title"].singular_values == pytest.approx(np.linalg.svdvals(matrix), rel=1e-4)
 
 

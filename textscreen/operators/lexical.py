@@ -107,7 +107,6 @@ class LexicalModel:
                 "singular_values": svd.singular_values.tolist(),
                 "rank": svd.loadings.width,
                 "energy": svd.energy,
-                "converged": svd.converged,
             }
             for field, svd in self.svds.items()
         }
@@ -124,7 +123,7 @@ class LexicalModel:
             space = spaces[field]
             loadings = Loadings(to_matrix(space.frequent["loadings"], fit["rank"]), space.rare)
             values = np.array(fit["singular_values"])
-            svds[field] = Svd(values, loadings, fit["energy"], fit["converged"])
+            svds[field] = Svd(values, loadings, fit["energy"])
         return cls(summary["weighting"], spaces, svds)
 
 

@@ -5,7 +5,6 @@ loadings in one process. Here a pass multiplies a whole block of vectors (Musco
 and the loadings of rare terms stay in a table.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -20,8 +19,6 @@ from textscreen.operators.term_matrix import (
     frequent_gram_products,
 )
 
-logger = logging.getLogger(__name__)
-
 # Directions searched for beyond the rank, which speed up convergence of the weakest wanted ones.
 OVERSAMPLING = 16
 # The search space is cut back to its best directions when it holds this many numbers.
@@ -30,13 +27,16 @@ SEARCH_SPACE_SIZE = 1 << 20
 
 @dataclass(frozen=True)
 class Accuracy:
-    """Stop when no residual exceeds ``tolerance`` times its squared singular value."""
+    """Stop when no residual exceeds ``tolerance`` times its squared singular value.
+
+    A fit that needs more than ``max_passes`` for that fails, so nothing less accurate is stored.
+    """
 
     tolerance: float
     max_passes: int
 
 
-FOR_FEATURES = Accuracy(tolerance=0.08, max_passes=20)
+FOR_FEATURES = Accuracy(tolerance=0.08, max_passes=100)
 CONVERGED = Accuracy(tolerance=1e-8, max_passes=80)
 
 
@@ -51,7 +51,6 @@ class Svd:
     singular_values: np.ndarray
     loadings: Loadings
     energy: float
-    converged: bool
 
 
 def fit_svds(
@@ -114,13 +113,12 @@ class _Search:
 def _finish(rows: DataFrame, search: _Search, accuracy: Accuracy) -> Svd:
     matrix, rank = search.matrix, search.rank
     loadings = Loadings(search.basis[:, : search.width])
-    if matrix.space.rare is None:
-        converged = bool(search.residual <= accuracy.tolerance)
-        svd = Svd(np.sqrt(search.eigenvalues[:rank]), loadings, search.energy, converged)
-    else:
+    if matrix.space.rare is not None:
         svd = _refine_with_rare_terms(rows, matrix, loadings, rank, accuracy)
-    if not svd.converged:
-        logger.warning("SVD of %s %s fell short of %s", matrix.field, matrix.weighting, accuracy)
+    elif search.residual <= accuracy.tolerance:
+        svd = Svd(np.sqrt(search.eigenvalues[:rank]), loadings, search.energy)
+    else:
+        raise _not_converged(matrix, accuracy)
     return replace(svd, loadings=svd.loadings.times(orientation(svd.loadings.frequent, rank)))
 
 
@@ -141,10 +139,13 @@ def _refine_with_rare_terms(
         image_gram = image.gram()
         values, rotation = leading_eigenpairs(product_gram, rank)
         squared_residuals = np.diag(rotation.T @ image_gram @ rotation) / values**2 - 1.0
-        converged = bool(np.all(squared_residuals <= max(accuracy.tolerance**2, NOISE)))
-        if converged:
-            break
-    return Svd(np.sqrt(values), loadings.times(rotation), energy, converged)
+        if np.all(squared_residuals <= max(accuracy.tolerance**2, NOISE)):
+            return Svd(np.sqrt(values), loadings.times(rotation), energy)
+    raise _not_converged(matrix, accuracy)
+
+
+def _not_converged(matrix: TermMatrix, accuracy: Accuracy) -> ArithmeticError:
+    return ArithmeticError(f"The SVD of {matrix.field} {matrix.weighting} missed {accuracy}")
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:

@@ -166,19 +166,30 @@ class TermMatrix:
         scaled = rows.filter(F.col(self.field)["rare_energy"] > 0).withColumn(
             "scaled", self._product(loadings.frequent, scale_twice=True)
         )
-        rare = (
-            self._rare_entries(scaled, ["scaled"], self.space.rare.select("term", "idf"))
-            .groupBy("term", "idf")
+        # The idf is the same for all of a term's entries, so it is applied after they are summed.
+        # Each task then sends one vector per term instead of one per entry.
+        sums = (
+            self._rare_counts(scaled, ["scaled"])
+            .withColumnRenamed("count", "weight")
+            .groupBy("term")
             .agg(_weighted_sum("scaled", loadings.width).alias("loadings"))
+            .join(self.space.rare.select("term", "idf").hint("merge"), "term")
         )
+        rare = sums.withColumn("loadings", F.transform("loadings", lambda x: x * self._factor))
         return product._replace(image=Loadings(product.image.frequent, materialize(rare)))
 
+    @property
+    def _factor(self) -> Column:
+        return F.col("idf") if self.weighting == "tfidf" else F.lit(1.0)
+
+    def _rare_counts(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        entry = F.arrays_zip(F.col(self.field)["rare_terms"], F.col(self.field)["rare_counts"])
+        return rows.select(*kept, F.inline(entry).alias("term", "count"))
+
     def _rare_entries(self, rows: DataFrame, kept: Sequence[str], rare: DataFrame) -> DataFrame:
         """Per rare term of each row: ``kept``, its row of ``rare`` and its unscaled weight."""
-        entry = F.arrays_zip(F.col(self.field)["rare_terms"], F.col(self.field)["rare_counts"])
-        entries = rows.select(*kept, F.inline(entry).alias("term", "count"))
-        weight = F.col("count") * (F.col("idf") if self.weighting == "tfidf" else 1.0)
-        return entries.join(rare.hint("merge"), "term").withColumn("weight", weight)
+        entries = self._rare_counts(rows, kept).join(rare.hint("merge"), "term")
+        return entries.withColumn("weight", F.col("count") * self._factor)
 
     def _with_rare_part(self, rows: DataFrame, loadings: Loadings) -> DataFrame:
         """Note in each row what its rare terms add to its product and to its squared length."""
