@@ -1,26 +1,25 @@
 """Cross-validated training: one model per trial and fold, each saved as soon as it is complete."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscreen.layout import DEFAULT_VIEW, view_columns
 from textscreen.operators.boosting import (
+    Boosted,
+    Booster,
     BoostingSettings,
     Learner,
     as_learner_input,
     as_scoring_input,
-    boost,
-    grow_trees,
+    grow_tree,
 )
-from textscreen.operators.lookups import broadcast_if_small
+from textscreen.operators.lookups import broadcast_if_small, small_table
 from textscreen.operators.sampling import N_FOLD, NEGATIVES_PER_POSITIVE, RANDOM_STATE, Folds
 from textscreen.operators.score_logs import attach_labels
 from textscreen.operators.thresholds import assess_scores
@@ -33,15 +32,22 @@ from textscreen.sources.storage import cached, materialize, spread
 
 logger = logging.getLogger(__name__)
 
-OOF_SCORES = {
+_FOLD_MODEL = {
     "view_name": "string",
     "grid_idx": "int",
     "ratio": "int",
     "random_state": "int",
     "fold": "int",
-    "id": "bigint",
-    "judgement": "int",
-    "score": "double",
+}
+OOF_SCORES = _FOLD_MODEL | {"id": "bigint", "judgement": "int", "score": "double"}
+LOSS_CURVES = _FOLD_MODEL | {
+    "round_no": "int",
+    "n_valid": "bigint",
+    "start_loss": "double",
+    "valid_loss": "double",
+    "best_round": "int",
+    "stop_round": "int",
+    "round_limit": "int",
 }
 # Every task sends its histograms once per tree level, so a task should hold this many values.
 VALUES_PER_TASK = 4_000_000
@@ -51,7 +57,8 @@ VALUES_PER_TASK = 4_000_000
 class Trial:
     """One way to train: a view, tree settings, a shuffle into folds and negatives per positive.
 
-    A ``ratio`` of ``None`` learns from the whole training side, without resampling.
+    A ``ratio`` of ``None`` learns from the whole training side, without resampling. ``features``
+    may name the only features of the view that the trees can use.
     """
 
     settings: BoostingSettings = BoostingSettings()
@@ -59,12 +66,14 @@ class Trial:
     grid_idx: int = 0
     random_state: int = RANDOM_STATE
     ratio: int | None = NEGATIVES_PER_POSITIVE
+    features: tuple[str, ...] | None = None
 
     def model_name(self, fold: int) -> str:
         """Where a fold's model lies in the store."""
         sampling = "whole" if self.ratio is None else f"ratio-{self.ratio}"
         point = f"state-{self.random_state}/grid-{self.grid_idx}"
-        return f"{self.view_name}/{point}/{sampling}/fold-{fold}"
+        view = self.view_name + ("" if self.features is None else f"-{len(self.features)}")
+        return f"{view}/{point}/{sampling}/fold-{fold}"
 
 
 @dataclass(frozen=True)
@@ -86,6 +95,11 @@ def read_oof_scores(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.schema(ddl(OOF_SCORES)).parquet(*(f"{path}/scores" for path in paths))
 
 
+def read_loss_curves(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The validation loss after every tree that was fitted for the given model folders."""
+    return spark.read.schema(ddl(LOSS_CURVES)).parquet(*(f"{path}/curve" for path in paths))
+
+
 def paths_of(models: Sequence[FoldModel]) -> list[str]:
     """The models' folders."""
     return [model.artifact.path for model in models]
@@ -106,32 +120,36 @@ class CrossValidation:
     n_fold: int = N_FOLD
     sampling_state: int = RANDOM_STATE
     make_folds: Callable[[DataFrame, int, int], Folds] = Folds.deal
-    learner: Learner = grow_trees
+    learner: Learner = grow_tree
     concurrent_fits: int = CONCURRENT_JOBS
 
     def run(self, folds: Sequence[int] | None = None) -> list[FoldModel]:
         """Train and save the models of ``folds``, or of all, that the store doesn't hold yet."""
-        wanted = list(product(self.trials, folds or range(1, self.n_fold + 1)))
-        alike = defaultdict(list)
-        models = {}
-        for trial, fold in wanted:
-            if stored := self.store.find(trial.model_name(fold), self._identity(trial)):
-                models[trial, fold] = FoldModel(trial, fold, stored)
-            else:
-                same_fit = replace(trial, grid_idx=0, settings=trial.settings.effective())
-                alike[same_fit, fold].append(trial)
-        logger.info("%d models are reused, %d are fitted", len(models), len(alike))
-        jobs = [partial(self._train, trials, fold) for (_, fold), trials in alike.items()]
+        return self.train(list(product(self.trials, folds or range(1, self.n_fold + 1))))
+
+    def train(self, wanted: Sequence[tuple[Trial, int]]) -> list[FoldModel]:
+        """``run`` for pairs of a fold and one of ``trials``, perhaps with fewer ``features``."""
+        self._check_sample_sizes(wanted)
+        models = {
+            (trial, fold): FoldModel(trial, fold, stored)
+            for trial, fold in wanted
+            if (stored := self.store.find(trial.model_name(fold), self._identity(trial)))
+        }
+        missing = [key for key in wanted if key not in models]
+        logger.info("%d models are reused, %d are fitted", len(models), len(missing))
+        jobs = [partial(self._train, *key) for key in missing]
         with cached(*self._vectors.values()):
-            for trained in run_concurrently(self.features.sparkSession, jobs, self.concurrent_fits):
-                models |= {(model.trial, model.fold): model for model in trained}
+            trained = run_concurrently(self.features.sparkSession, jobs, self.concurrent_fits)
+        models.update(zip(missing, trained))
         return [models[key] for key in wanted]
 
     def learning_curve(self, trial: Trial, fold: int) -> DataFrame:
         """Train and save one model, and give its losses and validation AUC after every tree."""
+        self._check_sample_sizes([(trial, fold)])
         with cached(self._vectors[trial.view_name]):
-            trees, n_best = self._boost(trial, fold)
-            self._save(trial, fold, trees[:n_best])
+            boosted = self._boost(trial, fold)
+            self._save(trial, fold, boosted)
+        trees, n_best = boosted.trees, boosted.best_round
         sample, validation = map(as_scoring_input, self._sides(trial, fold))
         names = view_columns(trial.view_name)
         grown = ModelSet([TreeModel(trial.view_name, trial.random_state, fold, trees)], names)
@@ -220,18 +238,39 @@ class CrossValidation:
             rows.filter(held_out).select("id", "features", "judgement").coalesce(held_out_tasks),
         )
 
-    def _boost(self, trial: Trial, fold: int) -> tuple[pa.ListArray, int]:
-        n_rows = self._folds[trial.random_state].sample_size(fold, trial.ratio)
-        names, settings = view_columns(trial.view_name), trial.settings.for_sample(n_rows)
-        return boost(*self._sides(trial, fold), names, settings, self.learner)
-
-    def _train(self, alike: Sequence[Trial], fold: int) -> list[FoldModel]:
-        """Fit once for trials whose settings act the same, and save the model under each."""
-        trees, n_best = self._boost(alike[0], fold)
-        return [self._save(trial, fold, trees[:n_best]) for trial in alike]
-
-    def _save(self, trial: Trial, fold: int, trees: pa.ListArray) -> FoldModel:
-        model = TreeModel(trial.view_name, trial.random_state, fold, trees)
+    def _check_sample_sizes(self, wanted: Sequence[tuple[Trial, int]]) -> None:
+        """Name the models whose sample can't fill two leaves, and fail if that is all of them."""
+        too_small = [
+            trial.model_name(fold)
+            for trial, fold in wanted
+            if self._folds[trial.random_state].sample_size(fold, trial.ratio)
+            < 2 * trial.settings.min_leaf_records
+        ]
+        problem = f"Too few records for two leaves of min_leaf_records: {', '.join(too_small)}"
+        if len(too_small) == len(wanted) > 0:
+            raise ValueError(problem)
+        if too_small:
+            logger.warning(problem)
+
+    def _boost(self, trial: Trial, fold: int) -> Boosted:
+        names, name = view_columns(trial.view_name), trial.model_name(fold)
+        booster = Booster(names, trial.settings, self.learner, trial.features, name)
+        return booster.fit(*self._sides(trial, fold))
+
+    def _train(self, trial: Trial, fold: int) -> FoldModel:
+        return self._save(trial, fold, self._boost(trial, fold))
+
+    def _curve(self, trial: Trial, fold: int, boosted: Boosted) -> DataFrame:
+        model = (trial.view_name, trial.grid_idx, trial.ratio, trial.random_state, fold)
+        start, *losses = boosted.losses
+        ends = (boosted.best_round, len(losses), trial.settings.round_limit)
+        numbered = enumerate(losses, start=1)
+        rows = [(*model, n, boosted.n_valid, start, loss, *ends) for n, loss in numbered]
+        return small_table(self.features.sparkSession, rows, ddl(LOSS_CURVES)).coalesce(1)
+
+    def _save(self, trial: Trial, fold: int, boosted: Boosted) -> FoldModel:
+        kept = boosted.trees[: boosted.best_round]
+        model = TreeModel(trial.view_name, trial.random_state, fold, kept)
         _, validation = self._sides(trial, fold)
         scorer = ModelSet([model], view_columns(trial.view_name))
         point = {"grid_idx": F.lit(trial.grid_idx), "ratio": F.lit(trial.ratio).cast("int")}
@@ -240,6 +279,7 @@ class CrossValidation:
         def write(folder: str) -> None:
             model.to_table(self.features.sparkSession).write.parquet(f"{folder}/trees")
             scores.select(*OOF_SCORES).write.parquet(f"{folder}/scores")
+            self._curve(trial, fold, boosted).write.parquet(f"{folder}/curve")
 
         stored = self.store.put(trial.model_name(fold), self._identity(trial), write)
         return FoldModel(trial, fold, stored)

@@ -1,5 +1,6 @@
 """Queries that train boosted trees on the stored features, by cross-validation."""
 
+import os
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
@@ -7,9 +8,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textscreen.layout import DEFAULT_VIEW, view_columns
+from textscreen.layout import DEFAULT_VIEW
 from textscreen.operators.boosting import BoostingSettings
-from textscreen.operators.importance import TOP_FEATURES, model_gains, rank_features
+from textscreen.operators.importance import TOP_FEATURES, importance_table
 from textscreen.operators.thresholds import COUNTS, assess_scores
 from textscreen.operators.trees import with_models
 from textscreen.operators.voting import mark_best
@@ -21,15 +22,22 @@ from textscreen.plans.cross_validation import (
     read_trees,
 )
 from textscreen.plans.drills import PlannedStop, StoppingStore
+from textscreen.plans.selection import compare_with_top_features
 from textscreen.sources.artifacts import ArtifactStore
 from textscreen.sources.storage import scratch_folder, spread
 from textscreen.sources.tables import read_labels, read_table
 
-# The ready-made queries stop at 10 trees; an experiment that is run by name goes up to 10,000.
-QUICK_BOOSTING = BoostingSettings(round_limit=10)
+ROUND_LIMIT_VARIABLE = "TEXTSCREEN_ROUND_LIMIT"
 COMPARED_RATIOS = (1, 5, 10, 20)
 
 
+def standard_boosting(round_limit: int | None = None, **others) -> BoostingSettings:
+    """Settings with the given limit, or else that of ``TEXTSCREEN_ROUND_LIMIT``, or else 10,000."""
+    if round_limit is None:
+        round_limit = int(os.environ.get(ROUND_LIMIT_VARIABLE, BoostingSettings.round_limit))
+    return BoostingSettings(round_limit=round_limit, **others)
+
+
 def _training_job(spark: SparkSession, data_dir: str, trials: Sequence[Trial]) -> CrossValidation:
     return CrossValidation(
         read_table(spark, data_dir, "train_x"),
@@ -39,25 +47,31 @@ def _training_job(spark: SparkSession, data_dir: str, trials: Sequence[Trial]) -
     )
 
 
-def train_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_out_of_fold(
+    spark: SparkSession, data_dir: str, round_limit: int | None = None
+) -> DataFrame:
     """Score every judged record with a model that learned from a rebalanced sample of the rest."""
-    models = _training_job(spark, data_dir, [Trial(QUICK_BOOSTING)]).run()
+    models = _training_job(spark, data_dir, [Trial(standard_boosting(round_limit))]).run()
     return read_oof_scores(spark, paths_of(models)).select("id", "judgement", "fold", "score")
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted_trees(
+    spark: SparkSession, data_dir: str, round_limit: int | None = None
+) -> DataFrame:
     """The learning curve of one model that learns from all of folds 2 to 5 and validates on 1."""
-    trial = Trial(QUICK_BOOSTING, ratio=None)
+    trial = Trial(standard_boosting(round_limit), ratio=None)
     curve = _training_job(spark, data_dir, [trial]).learning_curve(trial, fold=1)
-    return curve.withColumn("round_limit", F.lit(QUICK_BOOSTING.round_limit))
+    return curve.withColumn("round_limit", F.lit(trial.settings.round_limit))
 
 
-def resume_fold_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_fold_training(
+    spark: SparkSession, data_dir: str, round_limit: int | None = None
+) -> DataFrame:
     """A recovery drill of training, showing that saved models are kept and score as they did.
 
     Attempt 1 is stopped while it writes fold 3. Attempt 2 shares nothing with it but the store.
     """
-    job = _training_job(spark, data_dir, [Trial(QUICK_BOOSTING)])
+    job = _training_job(spark, data_dir, [Trial(standard_boosting(round_limit))])
     with suppress(PlannedStop):
         stopping = StoppingStore(spark, job.store.root, stop_at="fold-3")
         replace(job, store=stopping).run(folds=[1, 2, 3])
@@ -75,9 +89,11 @@ def resume_fold_training(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_sampling_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_sampling_ratios(
+    spark: SparkSession, data_dir: str, round_limit: int | None = None
+) -> DataFrame:
     """Cross-validate 1, 5, 10 and 20 negatives per positive on the same folds; mark the best."""
-    trials = [Trial(QUICK_BOOSTING, ratio=ratio) for ratio in COMPARED_RATIOS]
+    trials = [Trial(standard_boosting(round_limit), ratio=ratio) for ratio in COMPARED_RATIOS]
     job = _training_job(spark, data_dir, trials)
     tuned = assess_scores(read_oof_scores(spark, paths_of(job.run())), ["view_name", "ratio"])
     n_draws = F.coalesce(*(F.when(F.col("ratio") == t.ratio, job.n_draws(t)) for t in trials))
@@ -98,13 +114,19 @@ def compare_sampling_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_feature_importance(
+    spark: SparkSession, data_dir: str, round_limit: int | None = None
+) -> DataFrame:
     """Fit a model per fold without resampling, and rank the features by their total split gain."""
-    models = _training_job(spark, data_dir, [Trial(QUICK_BOOSTING, ratio=None)]).run()
-    trees, names = read_trees(spark, paths_of(models)), view_columns(DEFAULT_VIEW)
-    return (
-        model_gains(trees, names)
-        .join(rank_features(trees, names), ["view_name", "feature"])
-        .withColumn("in_top", F.col("feature_rank") <= TOP_FEATURES)
-        .select("feature", "fold", "gain", "total_gain", "feature_rank", "in_top")
-    )
+    trial = Trial(standard_boosting(round_limit), ratio=None)
+    models = _training_job(spark, data_dir, [trial]).run()
+    importance = importance_table(read_trees(spark, paths_of(models)), [DEFAULT_VIEW])
+    return importance.select("feature", "fold", "gain", "total_gain", "feature_rank", "in_top")
+
+
+def retrain_on_top_features(
+    spark: SparkSession, data_dir: str, round_limit: int | None = None
+) -> DataFrame:
+    """Per fold, retrain on the 50 strongest of all features and measure what that costs."""
+    job = _training_job(spark, data_dir, [Trial(standard_boosting(round_limit), view_name="all")])
+    return compare_with_top_features(job, TOP_FEATURES)
