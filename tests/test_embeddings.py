@@ -1,5 +1,7 @@
 """Token ids, embeddings and PCA against plain Python and NumPy."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.odd_rows import CORPUS, PIECES, WEIGHTS
 from tests.support import assert_rows, make_table, write_tables
+from textscreen.operators import encoders
 from textscreen.operators.embedding import pad_tokens, with_embedding
 from textscreen.operators.encoders import AttentionEncoder
 from textscreen.operators.lookups import small_table
@@ -105,3 +108,20 @@ def test_pca_centres_and_survives_saving(spark, tmp_path):
 def test_identical_vectors_have_no_components(spark):
     points = small_table(spark, [([0.1, 0.7],)] * 9, "point array<double>")
     assert not fit_pca(points, "point", width=2, rank=3).directions.any()
+
+
+def test_an_exported_encoder_is_read_at_position_zero(spark, tmp_path, monkeypatch):
+    # Made up for the test: a model whose state at each position is that position's id and mask.
+    def run(outputs, feeds):
+        return [np.stack([feeds["input_ids"], feeds["attention_mask"]], axis=-1)]
+
+    ports = [SimpleNamespace(name=name) for name in ("input_ids", "attention_mask")]
+    model = SimpleNamespace(get_inputs=lambda: ports, run=run)
+    tokenizer = SimpleNamespace(encode_batch_fast=lambda texts: [SimpleNamespace(ids=[2, 3])])
+    monkeypatch.setattr(encoders, "_open_model", lambda *_: model)
+    monkeypatch.setattr(encoders, "_open_tokenizer", lambda _: tokenizer)
+    for name in ("model.onnx", "tokenizer.json"):
+        (tmp_path / name).write_text("unused")
+    encoder = encoders.OnnxEncoder(spark, str(tmp_path), batch_size=2)
+    states = encoder.first_states(np.array([[5, 6], [7, 8], [9, 0]]), np.ones((3, 2)))
+    assert (encoder.width, states.tolist()) == (2, [[5, 1], [7, 1], [9, 1]])

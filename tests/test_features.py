@@ -99,6 +99,12 @@ def test_feature_files_have_402_flat_columns(spark, job, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "train_y"), [(r[0], r[3]) for r in TRAIN])
 
 
+def test_fresh_vectors_are_not_shuffled_and_equal_the_stored_ones(inputs, job, capsys):
+    job.features().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_rows(FeatureJob(*inputs).run().features(), rows_of(job.features()))
+
+
 def test_stored_transforms_reproduce_the_stored_features(spark, inputs, job, tmp_path):
     corpus, settings, _ = inputs
     job.save_transforms(str(tmp_path))
@@ -109,8 +115,9 @@ def test_stored_transforms_reproduce_the_stored_features(spark, inputs, job, tmp
 def test_a_changed_setting_redoes_only_its_own_block(inputs, job):
     corpus, settings, store = inputs
     before = files_under(store.root)
-    blocks = FeatureJob(corpus, replace(settings, max_len=8), store).run().blocks
-    assert [name for name, block in blocks.items() if not block.reused] == ["embed"]
+    again = FeatureJob(corpus, replace(settings, max_len=8), store).run()
+    assert [name for name, block in again.blocks.items() if not block.reused] == ["embed"]
+    assert_rows(again.features().drop("embed_pca"), rows_of(job.features().drop("embed_pca")))
     assert before.items() <= files_under(store.root).items()
 
 

@@ -73,6 +73,15 @@ def test_a_large_lookup_is_salted_not_broadcast(spark, many_partitions, monkeypa
     assert salted.filter("run = 0").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_hot_key_of_any_length_is_dealt_to_several_tasks(spark, many_partitions):
+    long = "x" * 10_000
+    facts = spark.range(2_000).withColumn("term", F.when(F.col("id") > 1, long).otherwise("rare"))
+    lookup = small_table(spark, [(long, 1_998), ("unused", 1)], "term string, df bigint")
+    joined = lookups.join_salted(facts, lookup, ["term"], "df", "left")
+    assert_rows(joined.select("id", "df"), [(n, 1_998 if n > 1 else None) for n in range(2_000)])
+    assert joined.filter("id > 1").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_an_oversized_model_is_refused(spark):
     with pytest.raises(ValueError, match="The list takes 1,600 bytes"):
         collect_bounded(spark.range(100), "The list", limit=1000)
@@ -110,6 +119,7 @@ def test_sparse_products_equal_dense_ones(cells):
         (text.raw_text_statistics, 0, 0),
         (text.clean_text_statistics, 0, 2),
         (embeddings.encode_token_ids, 0, 2),
+        (embeddings.embed_records, 0, 2),
         (embeddings.token_truncation_report, 1, 2),
         (vocabulary.approx_vocabulary_size, 1, 2),
         (vocabulary.tfidf_for_new_records, 1, 1),

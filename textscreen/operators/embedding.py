@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +16,19 @@ from textscreen.session import broadcast
 MAX_LEN = 256
 
 
-def _tokens(encoder: Broadcast[Encoder]) -> Column:
-    def tokenize(texts: pa.Array) -> pa.Array:
-        return encoder.value.tokenize(texts)
+def raw_text() -> Column:
+    """What the encoder reads of a record: its uncleaned title and abstract."""
+    return encoder_text(F.col("title"), F.col("abstract"))
+
 
-    return F.arrow_udf(tokenize, "array<bigint>")(encoder_text(F.col("title"), F.col("abstract")))
+def _check_length(max_len: int) -> None:
+    if max_len < 1:
+        raise ValueError(f"max_len must be at least 1, not {max_len}")
 
 
 def pad_tokens(tokens: Column, max_len: int) -> tuple[Column, Column]:
     """The first ``max_len`` ids padded with 0, and a mask that is 1 for ids and 0 for padding."""
-    if max_len < 1:
-        raise ValueError(f"max_len must be at least 1, not {max_len}")
+    _check_length(max_len)
     n_kept = F.least(F.array_size(tokens), F.lit(max_len))
     padding = F.array_repeat(F.lit(0), max_len - n_kept)
     return (
@@ -36,20 +39,32 @@ def pad_tokens(tokens: Column, max_len: int) -> tuple[Column, Column]:
 
 def with_tokens(corpus: DataFrame, encoder: Encoder) -> DataFrame:
     """Add ``tokens``: the whole, uncut id sequence of each record's title and abstract."""
-    return corpus.withColumn("tokens", _tokens(broadcast(encoder)))
+    shared = broadcast(encoder)
 
+    def tokenize(texts: pa.Array) -> pa.Array:
+        return shared.value.tokenize(texts)
 
-def with_embedding(corpus: DataFrame, encoder: Encoder, max_len: int = MAX_LEN) -> DataFrame:
-    """Add ``embedding``: the encoder's state at position 0, given inputs of ``max_len`` tokens."""
+    return corpus.withColumn("tokens", F.arrow_udf(tokenize, "array<bigint>")(raw_text()))
+
+
+def embedding_of(text: Column | str, encoder: Encoder, max_len: int = MAX_LEN) -> Column:
+    """The encoder's state at position 0, given the text's ids as ``pad_tokens`` shapes them."""
+    _check_length(max_len)
     shared = broadcast(encoder)
 
-    def embed(token_ids: pa.Array, mask: pa.Array) -> pa.Array:
-        inputs = (column.flatten().to_numpy().reshape(-1, max_len) for column in (token_ids, mask))
-        return from_matrix(shared.value.first_states(*inputs))
+    def embed(texts: pa.Array) -> pa.Array:
+        kept = pc.list_slice(shared.value.tokenize(texts), 0, max_len)
+        mask = np.arange(max_len) < kept.value_lengths().to_numpy()[:, None]
+        token_ids = np.zeros(mask.shape, np.int64)
+        token_ids[mask] = kept.flatten().to_numpy()
+        return from_matrix(shared.value.first_states(token_ids, mask.astype(np.int32)))
 
-    embedding = F.arrow_udf(embed, "array<double>")(*pad_tokens(F.col("_tokens"), max_len))
-    tokenized = corpus.withColumn("_tokens", _tokens(shared))
-    return tokenized.withColumn("embedding", embedding).drop("_tokens")
+    return F.arrow_udf(embed, "array<double>")(text)
+
+
+def with_embedding(corpus: DataFrame, encoder: Encoder, max_len: int = MAX_LEN) -> DataFrame:
+    """Add the ``embedding`` of each record's title and abstract."""
+    return corpus.withColumn("embedding", embedding_of(raw_text(), encoder, max_len))
 
 
 def truncation_report(
