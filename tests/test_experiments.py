@@ -9,15 +9,22 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from tests.support import csv_lines, rows_of, write_tables
+from tests import brute_force
+from tests.support import csv_lines, files_under, rows_of, write_tables
 from textscreen import cli
 from textscreen.layout import FEATURE_COLUMNS, VIEWS
+from textscreen.operators.boosting import Booster
 from textscreen.plans.cross_validation import read_trees
 from textscreen.plans.experiment import Experiment, ExperimentSettings, Tuning
+from textscreen.plans.features import FeatureFitter
 from textscreen.queries import experiments as queries
 from textscreen.sources.ledger import read_ledger
 from textscreen.sources.tables import read_table
 
+N_TREES = 10
+# The jobs with tens of models must reach the same accuracy with fewer trees, to save time.
+FEW_TREES = 3
+
 
 def template_ids(spark, data_dir):
     return sorted(row.id for row in read_table(spark, data_dir, "submit_template").collect())
@@ -27,7 +34,7 @@ def template_ids(spark, data_dir):
     ("query", "least_auc"), [(queries.screen_records, 0.85), (queries.screen_from_text, 0.8)]
 )
 def test_screening_answers_the_template(spark, small_dir, query, least_auc):
-    rows = sorted(query(spark, small_dir).collect())
+    rows = sorted(query(spark, small_dir, N_TREES).collect())
     assert [row.id for row in rows] == template_ids(spark, small_dir)
     ((threshold, f7, auc),) = {(row.threshold, row.oof_f7, row.oof_auc) for row in rows}
     assert auc >= least_auc
@@ -38,7 +45,7 @@ def test_screening_answers_the_template(spark, small_dir, query, least_auc):
 
 def test_all_views_vote_by_majority(spark, small_dir):
     by_id = defaultdict(list)
-    for row in queries.screen_records_all_views(spark, small_dir).collect():
+    for row in queries.screen_records_all_views(spark, small_dir, FEW_TREES).collect():
         assert row.kept == (row.oof_f7 >= 0.83) and row.vote == (row.score >= row.threshold)
         assert row.oof_auc >= 0.85 or row.view_name in ("tfidf_only", "count_only", "count_tfidf")
         by_id[row.id].append(row)
@@ -49,17 +56,20 @@ def test_all_views_vote_by_majority(spark, small_dir):
         assert {row.judgement for row in rows} == {int(mean(votes) > 0.5)}
 
 
-def test_tune_grid(spark, small_dir):
-    rows = sorted(queries.tune_grid(spark, small_dir).collect())
+def test_tune_grid(spark, small_dir, monkeypatch):
+    fits, fit = [], Booster.fit
+    monkeypatch.setattr(Booster, "fit", lambda own, *rows: fits.append(own.name) or fit(own, *rows))
+    rows = sorted(queries.tune_grid(spark, small_dir, FEW_TREES).collect())
     points = [(a, b, c) for a in (31, 63) for b in (8, 10) for c in (0.01, 0.001)]
     assert [row[:4] for row in rows] == [(place, *point) for place, point in enumerate(points)]
+    assert len(set(fits)) == len(fits) == 40
     assert len({(row.n_examples, row.n_positive) for row in rows}) == 1
     (best,) = (row for row in rows if row.is_best)
     assert best == max(rows, key=lambda row: row.f7) and best.auc >= 0.85
 
 
 def test_multi_seed_predict(spark, small_dir):
-    rows = queries.multi_seed_predict(spark, small_dir).collect()
+    rows = queries.multi_seed_predict(spark, small_dir, FEW_TREES).collect()
     assert len(rows) == read_table(spark, small_dir, "test_x").count()
     assert any(row.score_777 != row.score_778 for row in rows)
     for row in rows:
@@ -67,6 +77,42 @@ def test_multi_seed_predict(spark, small_dir):
         assert row.judgement == (row.score >= row.threshold) and row.oof_auc >= 0.85
 
 
+def test_screen_new_records(spark, small_dir):
+    rows = queries.screen_new_records(spark, small_dir, N_TREES).collect()
+    ((threshold, f7),) = {(row.threshold, row.oof_f7) for row in rows}
+    for row in rows:
+        assert row.prediction == (row.score >= threshold)
+        assert row.judgement == (row.prediction if f7 >= 0.83 else None)
+    known = [(row.known_judgement, row.score) for row in rows if row.known_judgement is not None]
+    assert brute_force.auc(known) >= 0.8
+
+
+def test_experiment_loss_curves(spark, small_dir):
+    rows = queries.experiment_loss_curves(spark, small_dir, FEW_TREES).collect()
+    curves = defaultdict(list)
+    for row in sorted(rows):
+        curves[row.grid_idx, row.fold].append(row)
+    assert len(curves) == 10
+    for curve in curves.values():
+        best = min(curve, key=lambda row: row.valid_loss)
+        assert [row.round_no for row in curve] == list(range(1, best.stop_round + 1))
+        assert best.round_no == best.best_round and best.oof_loss == pytest.approx(best.valid_loss)
+    fast, slow = (mean(curves[n, fold][-1].valid_loss for fold in range(1, 6)) for n in (0, 1))
+    assert fast < slow < mean(row.start_loss for row in rows)
+
+
+def test_experiment_feature_importance(spark, tiny_dir):
+    rows = queries.experiment_feature_importance(spark, tiny_dir, round_limit=2).collect()
+    models = defaultdict(list)
+    for row in rows:
+        assert (row.gain > 0) == (row.n_splits > 0) and row.in_top == (row.feature_rank <= 50)
+        models[row.view_name, row.fold].append(row)
+    assert sorted(map(len, models.values())) == [134] * 5 + [390] * 5
+    for own in models.values():
+        assert 0 < sum(row.n_splits for row in own) <= 14 * own[0].n_trees
+        assert sorted(row.feature_rank for row in own) == list(range(1, len(own) + 1))
+
+
 @pytest.mark.parametrize(
     "settings", [{"views": ["tfidf"]}, {"views": []}, {"random_states": [1, 1]}]
 )
@@ -159,7 +205,22 @@ def test_new_rows_are_judged_from_a_stored_attempt(spark, reports, tmp_path):
     assert csv_lines(out / "submission") == [[str(i), str(j)] for i, j in enumerate(judgements)]
 
 
-def test_later_records_are_judged_from_their_texts_without_refitting(spark, odd_dir, tmp_path):
+def test_a_feature_file_answers_a_template_in_its_line_order(command, reports, tmp_path):
+    predict = ["predict", "--csv", f"--data={command[3]}", f"--out={tmp_path}"]
+    assert cli.main([*predict, f"--attempt={reports}"]) == 0
+    answers = zip(TEST_IDS, make_rows(len(TEST_IDS))[1])
+    assert csv_lines(tmp_path / "submission") == [list(map(str, answer)) for answer in answers]
+
+
+def test_an_absent_or_incomplete_experiment_is_named(spark, reports, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no finished experiment"):
+        Tuning.load(spark, str(tmp_path))
+    points = Tuning.load(spark, str(reports)).points
+    with pytest.raises(FileNotFoundError, match=f"lacks {tmp_path}"):
+        Tuning(points.selectExpr("is_best", f"array('{tmp_path}') model_paths")).winning_trees()
+
+
+def test_later_texts_are_judged_without_refitting(spark, odd_dir, tmp_path, monkeypatch):
     relevant, other = ("Serum assay trial", None), ("Graft cohort", "")
     judged = [(id_, *(relevant if id_ < 8 else other), int(id_ < 8)) for id_ in range(40)]
     first = write_tables(
@@ -173,5 +234,9 @@ def test_later_records_are_judged_from_their_texts_without_refitting(spark, odd_
     assert cli.main([*screen, *"--exp-name text --folds 2 --ratio 0 --round-limit 1".split()]) == 0
     attempt, out = tmp_path / "text" / "attempt-0001", tmp_path / "answers"
     stored = [f"--attempt={attempt}", f"--transforms={attempt}/transforms"]
+    monkeypatch.delattr(Booster, "fit")
+    monkeypatch.delattr(FeatureFitter, "__init__")
+    before = files_under(tmp_path / "text")
     assert cli.main(["predict", f"--data={later}", f"--out={out}", *stored]) == 0
     assert csv_lines(out / "submission") == [["1", "0"], ["2", "1"]]
+    assert files_under(tmp_path / "text") == before

@@ -9,39 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textscreen.layout import DEFAULT_VIEW, VIEWS
 from textscreen.operators.boosting import BoostingSettings
-from textscreen.operators.corpus import as_split, stack_splits
+from textscreen.operators.corpus import stack_splits
 from textscreen.operators.embedding import MAX_LEN
 from textscreen.operators.encoders import AttentionEncoder, Encoder, OnnxEncoder
 from textscreen.operators.sampling import N_FOLD, NEGATIVES_PER_POSITIVE, RANDOM_STATE
-from textscreen.operators.views import flatten_vectors
 from textscreen.operators.voting import GATE
 from textscreen.plans.experiment import Experiment, ExperimentSettings, Tuning
-from textscreen.plans.features import (
-    FeatureJob,
-    FeatureSettings,
-    FeatureTransforms,
-    write_feature_files,
-)
+from textscreen.plans.features import FeatureJob, FeatureSettings, write_feature_files
 from textscreen.plans.ingestion import ingest
-from textscreen.plans.submission import submit
+from textscreen.plans.prediction import judge_feature_csv, judge_features, judge_records
 from textscreen.schemas import RECORDS_BY_SPLIT
 from textscreen.session import create_session
 from textscreen.sources.artifacts import ArtifactStore
-from textscreen.sources.csv_files import read_records, read_submission
+from textscreen.sources.csv_files import import_records, read_submission, with_line_numbers
 from textscreen.sources.datasets import Dataset
-from textscreen.sources.storage import materialize, spread
-from textscreen.sources.tables import read_corpus, read_stop_words, read_table
+from textscreen.sources.storage import scratch_folder
+from textscreen.sources.tables import read_corpus, read_stop_words, read_table, table_path
 
 logger = logging.getLogger(__name__)
 
 SUBMISSION_WITHHELD = 3
 
 
+def _imported(spark: SparkSession, data_dir: str, split: str, out: str | None = None) -> DataFrame:
+    table = table_path(out or scratch_folder(spark, "imported"), f"{split}_records")
+    return import_records(spark, f"{data_dir}/{split}.csv", split, table).drop("ignored_columns")
+
+
 def _corpus(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not args.csv:
         return read_corpus(spark, args.data)
-    splits = (read_records(spark, f"{args.data}/{split}.csv", split) for split in RECORDS_BY_SPLIT)
-    return spread(stack_splits(*splits))
+    return stack_splits(*(_imported(spark, args.data, split) for split in RECORDS_BY_SPLIT))
 
 
 def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder:
@@ -57,7 +55,7 @@ def _feature_settings(spark: SparkSession, args: argparse.Namespace) -> FeatureS
 def _experiment(spark: SparkSession, args: argparse.Namespace) -> Experiment:
     settings = ExperimentSettings(
         views=args.views,
-        boosting=BoostingSettings(round_limit=args.round_limit),
+        boosting=BoostingSettings(round_limit=args.round_limit, patience=args.patience),
         grid=args.grid,
         n_fold=args.folds,
         random_states=args.random_states,
@@ -78,6 +76,12 @@ def _run_ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _run_import(spark: SparkSession, args: argparse.Namespace) -> int:
+    for split in RECORDS_BY_SPLIT:
+        logger.info("%d %s records", _imported(spark, args.data, split, args.out).count(), split)
+    return 0
+
+
 def _run_features(spark: SparkSession, args: argparse.Namespace) -> int:
     store = ArtifactStore(spark, args.store or f"{args.out}/blocks")
     job = FeatureJob(_corpus(spark, args), _feature_settings(spark, args), store).run()
@@ -103,15 +107,23 @@ def _run_screen(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _run_predict(spark: SparkSession, args: argparse.Namespace) -> int:
+    template_path = args.template or (f"{args.data}/sample_submit.csv" if args.csv else None)
+    if args.csv and not args.transforms:
+        features_path = f"{args.data}/test_x.csv"
+        outcome = judge_feature_csv(spark, args.attempt, features_path, template_path, args.out)
+        return _exit_code(outcome.answers, args.out)
+    template = with_line_numbers(read_submission(spark, template_path)) if template_path else None
     if args.transforms:
-        transforms = FeatureTransforms.load(spark, args.transforms, _encoder(spark, args))
-        records = as_split(read_table(spark, args.data, "test_records"), "test")
-        features = flatten_vectors(materialize(transforms.transform(spread(records))))
+        if args.csv:
+            records = _imported(spark, args.data, "test")
+        else:
+            records = read_table(spark, args.data, "test_records")
+        encoder = _encoder(spark, args)
+        outcome = judge_records(records, args.attempt, encoder, args.out, template, args.transforms)
     else:
         features = read_table(spark, args.data, "test_x")
-    tuning = Tuning.load(spark, args.attempt)
-    votes = materialize(tuning.vote(features))
-    return _exit_code(submit(votes, tuning.winners, features.select("id"), args.out), args.out)
+        outcome = judge_features(Tuning.load(spark, args.attempt), features, args.out, template)
+    return _exit_code(outcome.answers, args.out)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -134,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--views", nargs="+", choices=VIEWS, default=[DEFAULT_VIEW])
     option("--grid", type=json.loads, default={}, help='JSON such as {"num_leaves": [31, 63]}')
     option("--round-limit", type=int, default=BoostingSettings.round_limit, help="trees at most")
+    option("--patience", type=int, default=BoostingSettings.patience, help="trees without a gain")
     option("--folds", type=int, default=N_FOLD)
     option("--random-states", type=int, nargs="+", default=[RANDOM_STATE])
     option("--ratio", type=int, default=NEGATIVES_PER_POSITIVE, help="0 turns resampling off")
@@ -142,15 +155,17 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False, parents=[encoder])
     stored.add_argument("--attempt", required=True, help="an experiment's attempt folder")
     stored.add_argument("--transforms", help="saved feature transforms, to start from raw records")
+    stored.add_argument("--template", help="id,judgement CSV whose lines are answered in order")
 
     parser = argparse.ArgumentParser(prog="textscreen")
     jobs = parser.add_subparsers(dest="job", required=True)
     for name, run, parents, purpose in (
         ("ingest", _run_ingest, [], "validate CSV deliveries of records"),
+        ("import", _run_import, [], "store train.csv and test.csv as typed tables"),
         ("features", _run_features, [files, text], "build the feature files from texts"),
         ("experiment", _run_experiment, [files, training], "train on feature files and submit"),
         ("screen", _run_screen, [files, text, training], "go from texts to a submission"),
-        ("predict", _run_predict, [stored], "judge new records with an experiment's winners"),
+        ("predict", _run_predict, [files, stored], "judge new records with stored models"),
     ):
         jobs.add_parser(name, parents=[folders, *parents], help=purpose).set_defaults(run=run)
     jobs.choices["features"].add_argument("--store", help="folder of reusable feature blocks")
