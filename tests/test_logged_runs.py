@@ -45,7 +45,7 @@ def test_one_voter_is_as_good_as_its_vote_whatever_else_the_log_holds(spark):
         make_table(spark, "train_y", [(1, 1), (2, 1), (3, 0)]),
     )
     assert_rows(logged.ensemble_quality().select("fbeta", "best_view_fbeta"), [(1.0, 1.0)])
-    alone, among = (score_logs.mean_over_states(make_log(spark, winner + n * loser)) for n in (0, 1))
+    alone, among = map(score_logs.mean_over_states, (make_log(spark, winner), logged.oof_log))
     assert sorted(alone.collect()) == sorted(among.filter("run_id = 1").collect())
 
 

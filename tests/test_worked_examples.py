@@ -13,7 +13,8 @@ from textscreen.queries import inputs, saved_models, voting
 NAN = float("nan")
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 RECORDS = [(1, "easy", None, 1), (2, None, None, 1), *((n, "", None, 0) for n in range(3, 203))]
-RUNS = [(1, "e", "all", 0), (2, "e", "embed_only", 0), (3, "e", "count_only", 0), (4, "e", "all", 1)]
+POINTS = [("all", 0), ("embed_only", 0), ("count_only", 0), ("all", 1)]
+RUNS = [(run, "e", *point) for run, point in enumerate(POINTS, start=1)]
 # Runs 1 and 4 tie with a perfect threshold of 0.6. Run 2 has no score for record 1, and its
 # threshold of 0.7 also flags record 3. Run 3 does best to miss record 2, and fails the gate.
 OOF = {

@@ -107,7 +107,7 @@ def read_records(spark: SparkSession, path: str, split: str) -> DataFrame:
 
 
 def import_records(spark: SparkSession, path: str, split: str, table: str) -> DataFrame:
-    """Store ``read_records`` as a Parquet table of many parts, with each file's ``ignored_columns``."""
+    """Store ``read_records`` as Parquet in many parts, with each file's ``ignored_columns``."""
     records = _read_layouts(spark, path, RECORDS_BY_SPLIT[split])
     n_parts = math.ceil(stored_bytes(spark, path) / IMPORTED_PART_BYTES)
     n_parts = max(n_parts, spark.sparkContext.defaultParallelism)

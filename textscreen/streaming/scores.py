@@ -109,14 +109,15 @@ class FoldMeanStream:
 
     def apply(self, reports: DataFrame, batch_id: int) -> None:
         """Release the groups that one batch of new reports completes, and let the others wait."""
+        in_order = F.sort_array(F.collect_list(F.struct("fold", "score", "scored_at")))
         with cached(reports):
             complete = (
                 reports.unionByName(self.waiting.read())
                 .groupBy(*_GROUP, "n_fold")
-                .agg(F.sort_array(F.collect_list(F.struct("fold", "score", "scored_at"))).alias("r"))
-                .filter(F.size("r") == F.col("n_fold"))
-                .withColumn("score", array_sum("r.score") / F.col("n_fold"))
-                .withColumn("completed_at", F.array_max("r.scored_at"))
+                .agg(in_order.alias("folds"))
+                .filter(F.size("folds") == F.col("n_fold"))
+                .withColumn("score", array_sum("folds.score") / F.col("n_fold"))
+                .withColumn("completed_at", F.array_max("folds.scored_at"))
             )
             self.means.apply(complete, batch_id)
             self.waiting.apply(_incomplete(reports), batch_id)
