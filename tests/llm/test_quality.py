@@ -104,9 +104,14 @@ def test_a_third_of_spam_does_not_move_the_references(spark):
     assert keep_quality(documents(spark, CLEAN), fitted).count() == len(CLEAN)
 
 
+def test_documents_are_their_own_reference_by_default(spark):
+    docs = documents(spark, [*CLEAN, *odd_rows(), (None, prose(1, 90), None, None)])
+    assert_rows(assess_quality(docs), assess_quality(docs, fit_references(docs)).collect())
+
+
 def test_too_few_documents_give_no_reference(spark):
     assert fit_references(documents(spark, [])) == fit_references(documents(spark, CLEAN[:4])) == []
-    assert assess_quality(documents(spark, []), []).isEmpty()
+    assert assess_quality(documents(spark, [])).isEmpty()
     assert keep_quality(documents(spark, CLEAN[:4]), []).count() == 4
 
 

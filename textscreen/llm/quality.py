@@ -49,6 +49,7 @@ class QualityRules:
     repeated three-word windows. A histogram is only judged if it counts ``min_class_sample``
     characters or ``min_word_sample`` words. Even then a short text diverges by chance alone, so
     ``chance_allowance`` times the divergence expected at its length is added to the squared limit.
+    ``n_common`` and ``min_documents`` are for ``fit_references``.
     """
 
     min_words: int = 50
@@ -58,6 +59,8 @@ class QualityRules:
     min_class_sample: int = 200
     min_word_sample: int = 80
     chance_allowance: float = 2.0
+    n_common: int = 20
+    min_documents: int = 10
 
 
 def _words(text: Column) -> Column:
@@ -97,19 +100,26 @@ def _parsed(references: Sequence[LanguageReference]) -> Column:
     )
 
 
-def _class_shares(parsed: Column) -> Column:
-    counts = F.array(
+def _histograms(parsed: Column) -> Column:
+    """A text's sizes, the shares of its character classes and the count of each common word."""
+    classes = F.array(
         parsed.word_chars - F.length(parsed.rarer),
         parsed.n_chars - parsed.word_chars,
         *(_count(parsed.rarer, pattern) for pattern in _RARER_CLASSES),
     )
-    return _shares(counts, parsed.n_chars)
+    found, distinct = parsed.common, F.array_distinct(parsed.common)
+    counts = F.transform(distinct, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+    return F.struct(
+        F.size(parsed.words).alias("n_words"),
+        parsed.n_chars.alias("n_chars"),
+        _shares(classes, parsed.n_chars).alias("class_shares"),
+        F.map_from_arrays(distinct, counts).alias("word_counts"),
+    )
 
 
-def _word_shares(parsed: Column, common_words: Column) -> Column:
-    found = parsed.common
-    counts = F.transform(common_words, lambda w: F.size(found) - F.size(F.array_remove(found, w)))
-    return _shares(counts, F.size(parsed.words))
+def _word_shares(histograms: Column, common_words: Column) -> Column:
+    counts = F.transform(common_words, lambda word: F.zeroifnull(histograms.word_counts[word]))
+    return _shares(counts, histograms.n_words)
 
 
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
@@ -135,28 +145,49 @@ def _repeated_words(words: Column) -> Column:
     n_windows = F.size(words) - 2
 
     def sorted_windows(low: Column) -> Column:
-        def window(word: Column, at: Column) -> Column:
-            return F.xxhash64(word, words[at + 1], words[at + 2]).bitwiseOR(low) - low + at
+        def numbers(second: Column, third: Column) -> Column:
+            return F.transform(
+                F.slice(words, 1, n_windows),
+                lambda w, at: F.xxhash64(w, second[at], third[at]).bitwiseOR(low).bitwiseXOR(at),
+            )
 
-        return F.sort_array(F.transform(F.slice(words, 1, n_windows), window))
+        seconds, thirds = (F.slice(words, start, n_windows) for start in (2, 3))
+        return F.sort_array(let(seconds, lambda b: let(thirds, lambda c: numbers(b, c))))
 
     def covered(windows: Column, low: Column) -> Column:
-        def places(at: Column) -> list[Column]:
-            return [windows[side].bitwiseAND(low).cast("int") for side in (at - 1, at)]
-
-        def repeats(at: Column) -> Column:
-            first, second = (F.slice(words, place + 1, 3) for place in places(at))
-            return (windows[at - 1].bitwiseOR(low) >= windows[at]) & (first == second)
+        def twin_places(later: Column, at: Column) -> Column:
+            places = [F.bitwise_not(w).bitwiseAND(low).cast("int") for w in (windows[at], later)]
+            first, second = (F.slice(words, place + 1, 3) for place in places)
+            equal = (windows[at].bitwiseOR(low) >= later) & (first == second)
+            return F.when(equal, F.concat(*(F.sequence(place, place + 2) for place in places)))
 
-        twins = F.filter(F.sequence(F.lit(1), n_windows - 1), repeats)
-        spans = F.transform(twins, lambda at: F.concat(*(F.sequence(p, p + 2) for p in places(at))))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        twins = F.array_compact(F.transform(F.slice(windows, 2, n_windows), twin_places))
+        return F.size(F.array_distinct(F.flatten(twins)))
 
     low_bits = F.pow(2, F.length(F.bin(n_windows))).cast("bigint") - 1
     count = let(low_bits, lambda low: let(sorted_windows(low), lambda keys: covered(keys, low)))
     return F.when(n_windows > 1, count).otherwise(0)
 
 
+def _profile(references: Sequence[LanguageReference]) -> Column:
+    """All that a verdict needs of a text: the ``counts`` of the base rules, and ``histograms``."""
+
+    def measure(parsed: Column) -> Column:
+        counts = {
+            "n_words": F.size(parsed.words),
+            "word_chars": parsed.word_chars,
+            "n_symbols": _count(parsed.rarer, _SYMBOLS),
+            "n_dup_lines": _duplicate_lines(F.coalesce("text", F.lit(""))),
+            "n_repeat_words": _repeated_words(parsed.words),
+        }
+        return F.struct(
+            F.struct(*(n.cast("bigint").alias(name) for name, n in counts.items())).alias("counts"),
+            _histograms(parsed).alias("histograms"),
+        )
+
+    return let(_parsed(references), measure)
+
+
 def _candidates(references: Sequence[LanguageReference], language: Column) -> Column:
     """The reference of a language, or all references if the language is null."""
     known = F.from_json(F.lit(json.dumps([asdict(each) for each in references])), _REFERENCES)
@@ -164,11 +195,7 @@ def _candidates(references: Sequence[LanguageReference], language: Column) -> Co
 
 
 def fit_references(
-    docs: DataFrame,
-    language: str = "lang",
-    n_common: int = 20,
-    min_words: int = QualityRules.min_words,
-    min_documents: int = 10,
+    docs: DataFrame, rules: QualityRules = QualityRules(), language: str = "lang"
 ) -> list[LanguageReference]:
     """Learn a reference for each language that has ``min_documents`` texts of ``min_words`` words.
 
@@ -176,18 +203,24 @@ def fit_references(
     do; ties go to the smaller word. Each share is the median over those texts. So neither junk, nor
     one huge text, nor a third of the corpus being copies of one text, drags the reference along.
     """
-    labelled = docs.select(F.col(language).alias("language"), "text").dropna()
-    drafts = _common_words(labelled, n_common, min_words, min_documents)
+    texts = docs.select(F.col(language).alias("language"), "text")
+    drafts = _common_words(texts, rules)
+    return _with_shares(drafts, texts, let(_parsed(drafts), _histograms), rules)
+
+
+def _with_shares(
+    drafts: Sequence[LanguageReference], rows: DataFrame, histograms: Column, rules: QualityRules
+) -> list[LanguageReference]:
     own = F.get(_candidates(drafts, F.col("language")), 0)
 
-    def bins(parsed: Column) -> Column:
-        shares = F.concat(_class_shares(parsed), _word_shares(parsed, own.common_words))
-        return F.when(F.size(parsed.words) >= min_words, shares)
+    def bins(found: Column) -> Column:
+        shares = F.concat(found.class_shares, _word_shares(found, own.common_words))
+        return F.when(found.n_words >= rules.min_words, shares)
 
     # Rounded shares take few values, so the exact median needs little memory in any group.
     medians = (
-        labelled.filter(own.isNotNull())
-        .select("language", F.posexplode(let(_parsed(drafts), bins)).alias("bin", "share"))
+        rows.filter(own.isNotNull())
+        .select("language", F.posexplode(let(histograms, bins)).alias("bin", "share"))
         .groupBy("language", "bin")
         .agg(F.median(F.rint(F.col("share") * 2000)).alias("share"))
     )
@@ -206,23 +239,22 @@ def _normalized(amounts: Sequence[float]) -> list[float]:
     return [amount / (sum(amounts) or 1) for amount in amounts]
 
 
-def _common_words(
-    labelled: DataFrame, n_common: int, min_words: int, min_documents: int
-) -> list[LanguageReference]:
+def _common_words(texts: DataFrame, rules: QualityRules) -> list[LanguageReference]:
     def distinct(words: Column) -> Column:
         # Every text also has the empty word, which therefore counts the texts and ranks first.
-        return F.when(F.size(words) >= min_words, F.array_union(F.array(F.lit("")), words))
+        return F.when(F.size(words) >= rules.min_words, F.array_union(F.array(F.lit("")), words))
 
-    ranking = Window.partitionBy("language").orderBy(F.desc("count"), "word")
+    ranking, n_texts = Window.partitionBy("language").orderBy(F.desc("count"), "word"), F.col("n")
     top = (
-        labelled.select("language", F.explode(let(_words(F.col("text")), distinct)).alias("word"))
+        texts.dropna()
+        .select("language", F.explode(let(_words(F.col("text")), distinct)).alias("word"))
         .groupBy("language", "word")
         .count()
-        .filter(2 * F.col("count") > min_documents)
+        .filter(2 * F.col("count") > rules.min_documents)
         .withColumn("rank", F.row_number().over(ranking))
-        .filter(F.col("rank") <= n_common + 1)
-        .withColumn("n_texts", F.first("count").over(ranking))
-        .filter((F.col("n_texts") >= min_documents) & (2 * F.col("count") > F.col("n_texts")))
+        .filter(F.col("rank") <= rules.n_common + 1)
+        .withColumn("n", F.first("count").over(ranking))
+        .filter((n_texts >= rules.min_documents) & (2 * F.col("count") > n_texts))
     )
     rows = collect_bounded(materialize(top), "The common words", REFERENCE_BYTES)
     words: dict[str, list[str]] = {}
@@ -232,11 +264,12 @@ def _common_words(
 
 
 def _assessment(
-    references: Sequence[LanguageReference], rules: QualityRules, language: str
+    profile: Column, language: Column, references: Sequence[LanguageReference], rules: QualityRules
 ) -> Column:
-    def measure(parsed: Column) -> Column:
+    def judge(own: Column) -> Column:
         def compare(reference: Column) -> Column:
-            words, classes = _word_shares(parsed, reference.common_words), _class_shares(parsed)
+            words = _word_shares(own.histograms, reference.common_words)
+            classes = own.histograms.class_shares
             return F.struct(
                 jensen_shannon_distance(words, reference.word_shares).alias("word_distance"),
                 jensen_shannon_distance(classes, reference.class_shares).alias("class_distance"),
@@ -244,37 +277,24 @@ def _assessment(
                 F.size(reference.word_shares).alias("word_bins"),
             )
 
-        counts = {
-            "n_words": F.size(parsed.words),
-            "word_chars": parsed.word_chars,
-            "n_symbols": _count(parsed.rarer, _SYMBOLS),
-            "n_dup_lines": _duplicate_lines(F.coalesce("text", F.lit(""))),
-            "n_repeat_words": _repeated_words(parsed.words),
-        }
-        comparisons = F.transform(_candidates(references, F.col(language)), compare)
-        return F.struct(
-            F.struct(*(n.cast("bigint").alias(name) for name, n in counts.items())).alias("counts"),
-            parsed.n_chars.alias("n_chars"),
-            F.array_min(comparisons).alias("closest"),
-        )
+        closest = F.array_min(F.transform(_candidates(references, language), compare))
+        return let(closest, lambda found: _verdict(own, found, rules))
 
-    return let(let(_parsed(references), measure), lambda measures: _verdict(measures, rules))
+    return let(profile, judge)
 
 
-def _verdict(measures: Column, rules: QualityRules) -> Column:
-    counts, closest = measures.counts, measures.closest
+def _verdict(profile: Column, closest: Column, rules: QualityRules) -> Column:
+    counts, n_chars = profile.counts, profile.histograms.n_chars
 
     def too_far(distance: Column, limit: float, n_bins: Column | int, sample: Column) -> Column:
         by_chance = (n_bins - 1) / (8 * math.log(2) * F.greatest(sample, F.lit(1)))
         return distance**2 > limit**2 + rules.chance_allowance * by_chance
 
-    classes = F.when(measures.n_chars >= rules.min_class_sample, closest.class_distance)
+    classes = F.when(n_chars >= rules.min_class_sample, closest.class_distance)
     words = F.when(counts.n_words >= rules.min_word_sample, closest.word_distance)
     too_short = counts.n_words < rules.min_words
     repetitive = 100 * counts.n_repeat_words > rules.max_repeat_percent * counts.n_words
-    odd_characters = too_far(
-        classes, rules.max_class_distance, len(CHARACTER_CLASSES), measures.n_chars
-    )
+    odd_characters = too_far(classes, rules.max_class_distance, len(CHARACTER_CLASSES), n_chars)
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
@@ -293,11 +313,11 @@ def _verdict(measures: Column, rules: QualityRules) -> Column:
 
 def assess_quality(
     docs: DataFrame,
-    references: Sequence[LanguageReference],
+    references: Sequence[LanguageReference] | None = None,
     rules: QualityRules = QualityRules(),
     language: str = "lang",
 ) -> DataFrame:
-    """Measure and judge every row of ``docs``.
+    """Measure and judge every row of ``docs``, by default against their own ``fit_references``.
 
     Words are runs of anything but ASCII white space. The result has ``doc_id`` and:
 
@@ -314,8 +334,15 @@ def assess_quality(
     by itself, so null ids and repeated rows stay as they are. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    assessed = docs.select("doc_id", _assessment(references, rules, language).alias("quality"))
-    return assessed.select("doc_id", "quality.*")
+    texts = docs.select("doc_id", F.col(language).alias("language"), "text")
+    drafts = _common_words(texts.drop("doc_id"), rules) if references is None else references
+    profiles = texts.select("doc_id", "language", _profile(drafts).alias("profile"))
+    if references is None:
+        # The small profiles serve both the references and the verdicts, which saves a pass.
+        profiles = materialize(profiles)
+        references = _with_shares(drafts, profiles, F.col("profile.histograms"), rules)
+    quality = _assessment(F.col("profile"), F.col("language"), references, rules)
+    return profiles.select("doc_id", quality.alias("quality")).select("doc_id", "quality.*")
 
 
 def keep_quality(
@@ -325,4 +352,4 @@ def keep_quality(
     language: str = "lang",
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns unchanged."""
-    return docs.filter(_assessment(references, rules, language).kept)
+    return docs.filter(_assessment(_profile(references), F.col(language), references, rules).kept)

@@ -12,7 +12,7 @@ from textscreen.llm.licenses import scan_licenses
 from textscreen.llm.line_dedup import LineDedup
 from textscreen.llm.piece_codec import encode_documents
 from textscreen.llm.piece_model import PieceModel
-from textscreen.llm.quality import assess_quality, fit_references
+from textscreen.llm.quality import assess_quality
 from textscreen.llm.token_counts import count_tokens
 from textscreen.llm.token_store import TokenStore
 from textscreen.llm.url_filter import RULES, judge_urls
@@ -68,8 +68,7 @@ QUALIFY row_number() OVER (
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document against references that are learned from all of them."""
-    docs = spread(_read(spark, data_dir, "documents"))
-    return assess_quality(docs, fit_references(docs))
+    return assess_quality(spread(_read(spark, data_dir, "documents")))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
