@@ -32,7 +32,7 @@ ODD_TEXTS = [
     " " * 70 + "x" * 70,
 ]
 # Names that the operators use for their own columns.
-CLASHING = ("row", "count", "kept", "leaks", "matches", "n_tokens", "cut", "label", "content", "a.b")
+CLASHING = "row count kept leaks matches n_tokens cut label content language profile a.b".split()
 
 texts = st.one_of(st.text(max_size=60), st.text(" \n\rabehnt.,1é語😀𝔘\u0301\xa0'", max_size=80))
 

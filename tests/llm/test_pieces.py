@@ -87,7 +87,8 @@ def test_a_full_cache_still_spells_every_word():
 
 def test_decoding_of_control_unknown_and_broken_ids(spark, piece_model):
     library, word, byte = piece_model.processor, piece_model.ids[" a"], piece_model.byte_ids
-    lists = [[], [1], [1, word, word, 2], [0, word], [byte[32], word], [byte[0xE2], byte[0x96], word]]
+    lists = [[], [1], [1, word, word, 2], [0, word], [byte[32], word]]
+    lists.append([byte[0xE2], byte[0x96], word])
     expected = [(ids, library.decode(ids)) for ids in lists]
     expected += [(None, None), ([None, -1, 10**6], library.decode([0, 0, 0]))]
     table = small_table(spark, [(ids,) for ids, _ in expected], "ids array<int>").coalesce(1)

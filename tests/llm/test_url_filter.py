@@ -10,7 +10,7 @@ from textscreen.operators.lookups import small_table
 
 LONG_PATH = "/es" + "/x" * 100_000
 CASES = [
-    ("https://WWW.Example.ORG/en/123?q#f", "www.example.org", "/en/123", "example.org/en/1", "block"),
+    ("https://M.Example.ORG/en/123?q#f", "m.example.org", "/en/123", "example.org/en/1", "block"),
     ("http://example.org/en/2", "example.org", "/en/2", "org/", "allow"),
     ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
     ("http://example.org/es", "example.org", "/es", "org/", "allow"),

@@ -59,7 +59,8 @@ def outline(content, **limits):
 def test_each_check_quarantines_exactly_the_bad_bytes(middle, damage):
     content = PACKED[0] + middle + PLAIN[2] + PACKED[3]
     assert outline(content) == [0, damage, 2, 3]
-    assert entries(content)[1] == {"offset": len(PACKED[0]), "length": len(middle), "damage": damage}
+    gap = entries(content)[1]
+    assert gap == {"offset": len(PACKED[0]), "length": len(middle), "damage": damage}
 
 
 @given(st.sampled_from([PLAIN, PACKED]), st.integers(0, 700), st.integers(0, 700), st.binary())
