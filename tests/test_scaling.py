@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
 from textscreen.operators import lookups, matrices
+from textscreen.operators.embedding import with_embedding
 from textscreen.operators.lookups import collect_bounded, join_lookup, small_table
 from textscreen.operators.matrices import SparseRows, sum_over_batches
 from textscreen.operators.ranking import row_numbers, running_totals
@@ -24,6 +25,7 @@ from textscreen.queries import (
     vocabulary,
 )
 from textscreen.sources import storage
+from textscreen.sources.tables import read_table
 
 
 @pytest.fixture
@@ -119,7 +121,6 @@ def test_sparse_products_equal_dense_ones(cells):
         (text.raw_text_statistics, 0, 0),
         (text.clean_text_statistics, 0, 2),
         (embeddings.encode_token_ids, 0, 2),
-        (embeddings.embed_records, 0, 2),
         (embeddings.token_truncation_report, 1, 2),
         (vocabulary.approx_vocabulary_size, 1, 2),
         (vocabulary.tfidf_for_new_records, 1, 1),
@@ -137,6 +138,12 @@ def test_shuffles_and_python_steps(spark, tiny_dir, plan_of, query, shuffles, py
     assert "BatchEvalPython" not in plan
 
 
+def test_a_text_is_tokenised_and_embedded_in_one_python_step(spark, tiny_dir, plan_of):
+    records = read_table(spark, tiny_dir, "test_records")
+    embedded = with_embedding(records, embeddings.supplied_encoder(spark, tiny_dir))
+    assert plan_of(embedded).count("ArrowEvalPython") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir, plan_of):
     plan = plan_of(score_logs.seed_mean_scores(spark, tiny_dir))
     assert "GreaterThanOrEqual(score,0.0)" in plan
