@@ -36,27 +36,34 @@ class LeakRules:
     """How items are retrieved, and when one counts as leaked.
 
     Words are runs of letters and digits, in any case. A term is a run of ``term_words`` words.
-    Passages have ``passage_words`` words and overlap by half; a longer question than that half is
-    indexed in parts, so each part lies whole in some passage. A passage retrieves the parts for
-    which it has at least ``min_score`` of the BM25 score that their own words would get.
+    Items are indexed in parts of ``part_words`` words and texts are queried in passages of
+    ``passage_words``. Both overlap by half, so any stretch of half a part lies whole in some part,
+    and any part whole in some passage. A passage retrieves the parts for which it has at least
+    ``min_score`` of the BM25 score that their own words would get.
 
     An overlap is the share of words that lie in a run of ``overlap_words`` that the document has
-    too. An item has leaked if question and answer both reach ``min_overlap``, or if a question of
-    ``min_words`` reaches ``min_lone_overlap`` by itself. A shorter question is indexed together
-    with its answer. Items with fewer words in all turn up by chance, and never count.
+    too. A retrieved item has leaked if
+
+    - question and answer both reach ``min_overlap``, or
+    - a question of ``min_words`` or more reaches ``min_lone_overlap`` by itself, or
+    - the document has ``min_run`` consecutive words of the item.
+
+    Items with fewer than ``min_words`` words in all turn up by chance, and never count.
     """
 
     term_words: int = 3
+    part_words: int = 32
     passage_words: int = 128
     min_score: float = 0.3
     overlap_words: int = 3
     min_overlap: float = 0.5
     min_lone_overlap: float = 0.7
+    min_run: int = 13
     min_words: int = 8
 
     def __post_init__(self) -> None:
-        if not 1 <= self.term_words <= min(self.min_words, self.passage_words // 4):
-            raise ValueError(f"A term must fit into the shortest item and part: {self}")
+        if not 1 <= self.term_words <= self.min_words < self.part_words <= self.passage_words // 2:
+            raise ValueError(f"Terms must fit into items, and parts into half a passage: {self}")
         if not 0 < self.min_score <= 1:
             raise ValueError(f"Scores are above 0 and at most 1: {self}")
 
@@ -70,11 +77,9 @@ class LeakFinder:
         self._items = _questions_and_answers(items)
         parts, self._item_of_part = [], []
         for number, (question, answer) in enumerate(self._items):
-            words = question if len(question) >= rules.min_words else np.append(question, answer)
-            if len(words) >= rules.min_words:
-                for part in np.array_split(words, -(-len(words) // (rules.passage_words // 2))):
-                    parts.append(grams(part, rules.term_words))
-                    self._item_of_part.append(number)
+            for part in _parts(question, answer, rules):
+                parts.append(grams(part, rules.term_words))
+                self._item_of_part.append(number)
         self._index = Bm25Index(parts)
 
     def find(self, texts: pa.Array) -> pa.ListArray:
@@ -117,7 +122,17 @@ class LeakFinder:
         overlaps = [_overlap(part, around, rules.overlap_words) for part in (question, answer)]
         together = all(share >= rules.min_overlap for share in overlaps if share is not None)
         alone = len(question) >= rules.min_words and overlaps[0] >= rules.min_lone_overlap
-        return tuple(overlaps) if together or alone else None
+        runs = (grams(words, rules.min_run) for words in (np.append(question, answer), around))
+        return tuple(overlaps) if together or alone or np.isin(*runs).any() else None
+
+
+def _parts(question: np.ndarray, answer: np.ndarray, rules: LeakRules) -> list[np.ndarray]:
+    """Overlapping stretches of an item, and a short question by itself as well."""
+    whole, step = np.append(question, answer), rules.part_words // 2
+    parts = [whole[at : at + rules.part_words] for at in range(0, max(len(whole) - step, 1), step)]
+    if len(answer) and len(question) < rules.part_words:
+        parts.append(question)
+    return [part for part in parts if len(part) >= rules.min_words]
 
 
 def _questions_and_answers(items: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
