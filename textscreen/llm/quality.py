@@ -5,6 +5,7 @@ Everything here is a built-in Spark expression, and no text is ever shuffled.
 
 import json
 import math
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -16,7 +17,9 @@ from textscreen.operators.lookups import collect_bounded
 from textscreen.sources.storage import materialize
 
 CHARACTER_CLASSES = ("small or caseless", "white space", "capital", "digit", "punctuation", "other")
-_SMALL_LETTERS = r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# A class of listed ASCII characters is matched far faster, so it takes out most of a text first.
+_COMMONEST = f"[{string.ascii_lowercase} ]+"
+_SMALL_OR_WHITE = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\x09-\x0D]+"
 _RARER_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"[\p{P}&&[^#*%\&]]+")
 _SYMBOLS = "[#*$%&|<>]+"
 # The references are written into the plan, which every task gets.
@@ -49,7 +52,7 @@ class QualityRules:
     repeated three-word windows. A histogram is only judged if it counts ``min_class_sample``
     characters or ``min_word_sample`` words. Even then a short text diverges by chance alone, so
     ``chance_allowance`` times the divergence expected at its length is added to the squared limit.
-    ``n_common`` and ``min_documents`` are for ``fit_references``.
+    The last three settings are for ``fit_references``.
     """
 
     min_words: int = 50
@@ -60,11 +63,13 @@ class QualityRules:
     min_word_sample: int = 80
     chance_allowance: float = 2.0
     n_common: int = 20
+    max_common_length: int = 5
     min_documents: int = 10
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+def _between_spaces(text: Column) -> Column:
+    """What stands between the white space characters of a text: its words, and empty strings."""
+    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -86,18 +91,17 @@ def _parsed(references: Sequence[LanguageReference]) -> Column:
     text = F.coalesce("text", F.lit(""))
     common = sorted({word for reference in references for word in reference.common_words})
 
-    def parts(words: Column, joined: Column) -> Column:
+    def parts(pieces: Column, n_chars: Column) -> Column:
+        rarer = F.regexp_replace(F.regexp_replace(text, _COMMONEST, ""), _SMALL_OR_WHITE, "")
         return F.struct(
-            words.alias("words"),
-            F.filter(words, lambda word: word.isin(common)).alias("common"),
-            F.length(text).alias("n_chars"),
-            F.length(joined).alias("word_chars"),
-            F.regexp_replace(joined, _SMALL_LETTERS, "").alias("rarer"),
+            F.array_remove(pieces, "").alias("words"),
+            F.filter(pieces, lambda word: word.isin(common)).alias("common"),
+            n_chars.alias("n_chars"),
+            (n_chars - (F.size(pieces) - 1)).alias("word_chars"),
+            rarer.alias("rarer"),
         )
 
-    return let(
-        _words(text), lambda words: let(F.concat_ws("", words), lambda tight: parts(words, tight))
-    )
+    return let(_between_spaces(text), lambda found: let(F.length(text), lambda n: parts(found, n)))
 
 
 def _histograms(parsed: Column) -> Column:
@@ -155,14 +159,17 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(let(seconds, lambda b: let(thirds, lambda c: numbers(b, c))))
 
     def covered(windows: Column, low: Column) -> Column:
-        def twin_places(later: Column, at: Column) -> Column:
-            places = [F.bitwise_not(w).bitwiseAND(low).cast("int") for w in (windows[at], later)]
+        def with_equal_hash(following: Column) -> Column:
+            all_but_last = F.sequence(F.lit(0), n_windows - 2)
+            return F.filter(all_but_last, lambda at: windows[at].bitwiseOR(low) >= following[at])
+
+        def twin_places(at: Column) -> Column:
+            places = [F.bitwise_not(windows[n]).bitwiseAND(low).cast("int") for n in (at, at + 1)]
             first, second = (F.slice(words, place + 1, 3) for place in places)
-            equal = (windows[at].bitwiseOR(low) >= later) & (first == second)
-            return F.when(equal, F.concat(*(F.sequence(place, place + 2) for place in places)))
+            return F.when(first == second, F.concat(*(F.sequence(n, n + 2) for n in places)))
 
-        twins = F.array_compact(F.transform(F.slice(windows, 2, n_windows), twin_places))
-        return F.size(F.array_distinct(F.flatten(twins)))
+        twins = F.transform(let(F.slice(windows, 2, n_windows), with_equal_hash), twin_places)
+        return F.size(F.array_distinct(F.flatten(F.array_compact(twins))))
 
     low_bits = F.pow(2, F.length(F.bin(n_windows))).cast("bigint") - 1
     count = let(low_bits, lambda low: let(sorted_windows(low), lambda keys: covered(keys, low)))
@@ -199,9 +206,10 @@ def fit_references(
 ) -> list[LanguageReference]:
     """Learn a reference for each language that has ``min_documents`` texts of ``min_words`` words.
 
-    Its common words are the ``n_common`` that the most of those texts have, if over half of them
-    do; ties go to the smaller word. Each share is the median over those texts. So neither junk, nor
-    one huge text, nor a third of the corpus being copies of one text, drags the reference along.
+    Common words stand for a language's function words, which are short. They are the ``n_common``
+    of up to ``max_common_length`` characters that the most of those texts have, if over half of
+    them do; ties go to the smaller word. Each share is the median over those texts. So neither
+    junk, nor one huge text, nor a third of the corpus being one text, drags the reference along.
     """
     texts = docs.select(F.col(language).alias("language"), "text")
     drafts = _common_words(texts, rules)
@@ -240,14 +248,16 @@ def _normalized(amounts: Sequence[float]) -> list[float]:
 
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> list[LanguageReference]:
-    def distinct(words: Column) -> Column:
-        # Every text also has the empty word, which therefore counts the texts and ranks first.
-        return F.when(F.size(words) >= rules.min_words, F.array_union(F.array(F.lit("")), words))
+    def if_enough(words: Column) -> Column:
+        # Every text also gets the empty word, which therefore counts the texts and ranks first.
+        return F.when(F.size(words) >= rules.min_words, F.array_append(words, ""))
 
+    words = let(F.array_remove(_between_spaces(F.col("text")), ""), if_enough)
     ranking, n_texts = Window.partitionBy("language").orderBy(F.desc("count"), "word"), F.col("n")
     top = (
         texts.dropna()
-        .select("language", F.explode(let(_words(F.col("text")), distinct)).alias("word"))
+        .select("language", F.explode(F.array_distinct(words)).alias("word"))
+        .filter(F.length("word") <= rules.max_common_length)
         .groupBy("language", "word")
         .count()
         .filter(2 * F.col("count") > rules.min_documents)
