@@ -37,7 +37,7 @@ def library():
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, "byte_bpe_50k.json"])
 def both(request):
     own = JsonTokenizer(tokenizer_bytes(request.param))
-    assert own.drops_white_space == (request.param == WORD_TOKENIZER)
+    assert own.drops_white_space == own.folds_words == (request.param == WORD_TOKENIZER)
     return own, Tokenizer.from_buffer(own.content)
 
 
@@ -93,7 +93,7 @@ def test_a_lost_task_leaves_no_visible_file(tmp_path):
 
 
 @settings(deadline=None)
-@given(batch=st.lists(texts, min_size=1, max_size=5))
+@given(batch=st.lists(texts | st.from_regex(r"[A-Za-z]+[!-@]*", fullmatch=True), min_size=1))
 def test_ids_equal_those_of_whole_texts(both, batch):
     own, library = both
     assert own.encode(pa.array(batch)).to_pylist() == [library.encode(text).ids for text in batch]

@@ -74,6 +74,13 @@ def ragged(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets_of(sizes)[run]
 
 
+def spell_each_once(words: pa.ListArray, spell: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each list of words, end to end; ``spell`` gets only the distinct words."""
+    coded = words.values.dictionary_encode()
+    spelled = spell(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(spelled.offsets.take(words.offsets), spelled.values)
+
+
 class WordCache:
     """Spells words as token ids, and remembers up to ``capacity`` bytes of them."""
 
@@ -86,9 +93,7 @@ class WordCache:
 
     def encode(self, words: pa.ListArray) -> pa.ListArray:
         """The ids of each list of words, end to end."""
-        coded = words.values.dictionary_encode()
-        spelled = self._look_up(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(spelled.offsets.take(words.offsets), spelled.values)
+        return spell_each_once(words, self._look_up)
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         asked = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()

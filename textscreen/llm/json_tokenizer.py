@@ -1,17 +1,34 @@
 """Encode batches of texts with a ``tokenizer.json`` file of the ``tokenizers`` package."""
 
+import string
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from textscreen.llm.batches import SLICE_BYTES, WordCache, slices
+from textscreen.llm.batches import SLICE_BYTES, WordCache, slices, spell_each_once
 from textscreen.llm.files import read_model
 from textscreen.llm.words import WHITE_SPACE, Words
 
 _PROBE_WORDS = ("It's", "12", "été", "?!", "'s", "\N{COMBINING ACUTE ACCENT}a", "New", "York")
+_PLAIN_PROBES = ("a", "The", "UNHEARDOF", "camelCase.", "zxqj,", "dogs'", "x?!", "--", "y_$")
+
+
+def _folded(words: pa.Array) -> pa.ListArray:
+    """Each word as two parts: ASCII letters in lower case, and the punctuation after them.
+
+    A word of any other form is left whole, with an empty second part.
+    """
+    letters = pc.ascii_rtrim(words, string.punctuation)
+    plain = pc.ascii_is_alpha(letters)
+    heads = pc.if_else(plain, pc.ascii_lower(letters), words)
+    tails = pc.if_else(plain, pc.ascii_ltrim(words, string.ascii_letters), "")
+    places = np.arange(2 * len(words) + 1)
+    in_turn = pa.concat_arrays([heads, tails]).take(places[:-1].reshape(2, -1).T.ravel())
+    return pa.ListArray.from_arrays(places[::2], in_turn)
 
 
 class JsonTokenizer:
@@ -19,7 +36,7 @@ class JsonTokenizer:
 
     If the tokenizer drops white space, the words between it are encoded independently. Then each
     distinct word goes through it once, which is several times faster. Other tokenizers get whole
-    texts.
+    texts. Probes of the tokenizer's behaviour decide which way is safe.
     """
 
     def __init__(self, content: bytes) -> None:
@@ -41,16 +58,27 @@ class JsonTokenizer:
     @cached_property
     def drops_white_space(self) -> bool:
         """Whether white space only ever separates words, and leaves no trace in the ids."""
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        added = "".join(self._added_tokens)
         apart = sum(self._spell(list(_PROBE_WORDS)), [])
         joined = self._spell([(n * gap).join(_PROBE_WORDS) for gap in WHITE_SPACE for n in (1, 2)])
-        return set(WHITE_SPACE).isdisjoint("".join(added)) and all(ids == apart for ids in joined)
+        return set(WHITE_SPACE).isdisjoint(added) and all(ids == apart for ids in joined)
+
+    @cached_property
+    def folds_words(self) -> bool:
+        """Whether a run of ASCII letters reaches the model by itself, just in lower case."""
+        plain = (text.lstrip(string.ascii_letters) for text in self._added_tokens)
+        hides_token = any(not rest.strip(string.punctuation) for rest in plain)
+        folded = WordCache(self._spell_folded).encode(_folded(pa.array(_PLAIN_PROBES)))
+        return not hides_token and folded.to_pylist() == self._spell(list(_PLAIN_PROBES))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if self.drops_white_space:
-            words = Words.between_spaces(texts)
-            return self._cache.encode(pa.ListArray.from_arrays(words.bounds, words.strings))
+            found = Words.between_spaces(texts)
+            words = pa.ListArray.from_arrays(found.bounds, found.strings)
+            if self.folds_words:
+                return spell_each_once(words, lambda each: self._cache.encode(_folded(each)))
+            return self._cache.encode(words)
         runs = slices(pc.binary_length(texts), SLICE_BYTES // 16)
         spelled = (self._spell(texts[rows].to_pylist()) for rows in runs)
         return pa.chunked_array(spelled, pa.list_(pa.int32())).combine_chunks()
@@ -64,7 +92,21 @@ class JsonTokenizer:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._spell)
+        return WordCache(self._spell_folded if self.folds_words else self._spell)
+
+    @property
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
+    def _spell_folded(self, words: list[str]) -> list[list[int]]:
+        """Hand runs of ASCII letters straight to the model, which is less than half the work."""
+        tokenize = self._tokenizer.model.tokenize
+        return [
+            [token.id for token in tokenize(word)]
+            if word.isascii() and word.isalpha()
+            else self._spell([word])[0]
+            for word in words
+        ]
 
     def _spell(self, texts: list[str]) -> list[list[int]]:
         # Not encode_batch: it would start a thread for every core of the machine in each task.
