@@ -32,8 +32,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that five or more sources have, and bring ``n_chars`` up to date.
 
-    A document that had nothing else goes. Null and empty texts, null ids and repeated rows stay,
-    and a null source counts as one source.
+    A document that had nothing else goes, but the first copy of a syndicated text keeps it. Null
+    and empty texts, null ids and repeated rows stay, and a null source counts as one source.
     """
     return LineDedup().remove(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 

@@ -5,6 +5,7 @@ from tests.llm.corpus import (
     documents,
     odd_rows,
     physical_plan,
+    prose,
     with_clashing_columns,
 )
 from tests.support import assert_rows
@@ -38,6 +39,25 @@ def test_only_lines_of_enough_sites_go(spark, monkeypatch, broadcast_bytes):
     )
 
 
+def test_a_syndicated_text_stays_in_its_first_copy_alone(spark):
+    own, article = prose(0, 30), f"{prose(1, 30)}\n{prose(2, 30)}"
+    cases = [
+        (1, "a", f"menu\n{own}", own),
+        *[(2, "a", f"menu\n{article}", article)] * 2,
+        (3, "b", f"{article}\nmenu\na comment", "a comment"),
+        (None, "c", f"menu\n{article}", ""),
+        # Exactly half of the bytes is not enough, however often the row is repeated.
+        *[(4, "a", "half\nown", "own")] * 2,
+        (5, "b", "half", ""),
+        (6, "c", "half", ""),
+    ]
+    docs = documents(spark, [(n, text, "en", site) for n, site, text, _ in cases])
+    report = LineDedup(min_sites=3).report(docs)
+    assert_rows(report.select("doc_id", "text"), [(n, left) for n, _, _, left in cases])
+    unspared = LineDedup(min_sites=3, original_share=1).remove(docs)
+    assert_rows(unspared.select("doc_id"), [(1,), (3,), (4,), (4,)])
+
+
 def test_exact_counts_mend_what_a_coarse_sketch_gets_wrong(spark):
     spreads = [*range(90, 111), 10, 900]
     rows = [(n, f"on {n}", "en", f"site {n}-{site}") for n in spreads for site in range(n)]

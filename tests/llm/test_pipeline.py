@@ -20,7 +20,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, piece_model
     clean = {n: prose(n, 200) for n in range(30)}
     planted = {
         "quality_rules": {100: prose(100, 200).upper(), 101: "too short", 102: None},
-        "line_dedup": {110 + n: prose(110, 200) for n in range(5)},
+        "line_dedup": {110 + n: clean[2] for n in range(5)},
         "near_duplicates": {120: clean[0], 121: edited(clean[1], 1, 3)},
         "decontamination": {130: f"{prose(130, 100)} {ITEM} {prose(131, 100)}"},
     }

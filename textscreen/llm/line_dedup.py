@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textscreen.functions.vectors import array_sum
 from textscreen.llm.expressions import has_word, let
 from textscreen.llm.words import WHITE_SPACE
 from textscreen.operators.lookups import broadcast_if_small, join_skewed
@@ -36,6 +37,10 @@ class LineDedup:
     documents costs one row per task. Estimates within ``margin`` standard errors of the threshold
     are replaced by exact counts.
 
+    The lines of a syndicated article are on many sites too, and cutting them everywhere would lose
+    it. So a row keeps the boilerplate that no smaller id has, if that is over ``original_share`` of
+    its bytes: it is the original. A null id never is, and a share of 1 spares nothing.
+
     Lines end at a line feed. Blank lines are never boilerplate, and a null site counts as one site.
     However often one site repeats a line or a whole row, it counts once.
     """
@@ -44,21 +49,22 @@ class LineDedup:
     site: str = "source"
     sketch_bits: int = 10
     margin: float = 5.0
+    original_share: float = 0.5
 
     def __post_init__(self) -> None:
         if self.min_sites < 2:
             raise ValueError("Every line is on one site, so min_sites must be 2 or more")
 
     def boilerplate(self, docs: DataFrame) -> DataFrame:
-        """``line_hash``, ``n_lines``, ``n_sites`` and whether that is ``exact``, per such line."""
+        """Per such line: ``line_hash``, ``n_lines``, ``first_id``, ``n_sites`` and ``exact``."""
         return self._boilerplate(materialize(self._lines(docs)))
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the ``text`` without boilerplate, ``n_lines`` and ``n_removed``.
 
-        Every occurrence goes, and the other lines stay exactly as they were, in texts of any
-        length. A null text stays null and has no lines. Null ids and repeated rows are kept. Other
-        columns are ignored, and an empty table gives an empty result.
+        Every occurrence outside an original goes, and the other lines stay exactly as they were, in
+        texts of any length. A null text stays null and has no lines. Null ids and repeated rows are
+        kept. Other columns are ignored, and an empty table gives an empty result.
         """
         cleaned = self._cleaned(docs.select("doc_id", "text", self.site))
         return cleaned.select("row.doc_id", "text", "n_lines", "n_removed")
@@ -70,21 +76,25 @@ class LineDedup:
         return kept.select(updated.alias("row")).select("row.*")
 
     def _lines(self, docs: DataFrame) -> DataFrame:
-        keyed = docs.select(*_row_key(), F.xxhash64(self.site).alias("site"), "text")
+        site, size = F.xxhash64(self.site).alias("site"), F.octet_length("text").alias("text_bytes")
+        keyed = docs.select(*_row_key(), "doc_id", site, size, "text")
+        of_row = keyed.drop("text").columns
+        of_line = line_hash("line").alias("line_hash"), F.octet_length("line").alias("n_bytes")
         lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
         return (
-            keyed.select(*_ROW_KEY, "site", lines)
+            keyed.select(*of_row, lines)
             .filter(has_word(F.col("line")))
-            .select(*_ROW_KEY, "site", "line_no", line_hash("line").alias("line_hash"))
+            .select(*of_row, "line_no", *of_line)
         )
 
     def _boilerplate(self, lines: DataFrame) -> DataFrame:
         standard_error = 1.04 / math.sqrt(2**self.sketch_bits)
         doubt = math.ceil(self.min_sites * self.margin * standard_error)
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", self.sketch_bits))
+        first_id = F.min("doc_id").alias("first_id")
         spread = materialize(
             lines.groupBy("line_hash")
-            .agg(F.count("*").alias("n_lines"), estimate.alias("n_sites"))
+            .agg(F.count("*").alias("n_lines"), first_id, estimate.alias("n_sites"))
             .filter(F.col("n_lines") >= self.min_sites)
             .filter(F.col("n_sites") >= self.min_sites - doubt)
             .withColumn("exact", F.col("n_sites") <= self.min_sites + doubt)
@@ -98,14 +108,21 @@ class LineDedup:
         )
         return materialize(spread.filter(~F.col("exact")).unionByName(counted))
 
-    def _cleaned(self, docs: DataFrame) -> DataFrame:
-        lines = materialize(self._lines(docs))
-        boilerplate = self._boilerplate(lines).select("line_hash", "n_lines")
-        cuts = materialize(
+    def _cuts(self, lines: DataFrame) -> DataFrame:
+        """For each row that has boilerplate, the numbers of the lines to ``cut``."""
+        boilerplate = self._boilerplate(lines).select("line_hash", "n_lines", "first_id")
+        if_first = F.when(F.col("doc_id") == F.col("first_id"), F.struct("line_no", "n_bytes"))
+        is_original = array_sum(F.col("own.n_bytes")) > self.original_share * F.col("text_bytes")
+        cut = F.when(is_original, F.array_except("found", "own.line_no")).otherwise(F.col("found"))
+        return materialize(
             join_skewed(lines, boilerplate, ["line_hash"], "n_lines")
-            .groupBy(*_ROW_KEY)
-            .agg(F.collect_set("line_no").alias("cut"))
+            .groupBy(*_ROW_KEY, "text_bytes")
+            .agg(F.collect_set("line_no").alias("found"), F.collect_set(if_first).alias("own"))
+            .select(*_ROW_KEY, cut.alias("cut"))
         )
+
+    def _cleaned(self, docs: DataFrame) -> DataFrame:
+        cuts = self._cuts(materialize(self._lines(docs)))
         rows = docs.select(*_row_key(), F.struct("*").alias("row"))
         text, cut = F.col("row.text"), F.col("cut")
         return rows.join(broadcast_if_small(cuts), _ROW_KEY, "left").select(

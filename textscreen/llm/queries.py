@@ -116,7 +116,7 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that five or more sources have."""
+    """Every document without the lines that five or more sources have, unless their original."""
     return LineDedup().report(_read(spark, data_dir, "documents"))
 
 
@@ -124,17 +124,25 @@ WITHOUT_BOILERPLATE_SQL = f"""
 WITH lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
     FROM (
-        SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+        SELECT doc_id, source, strlen(text) AS text_bytes,
+            unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
         FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents))
 ),
 boilerplate AS (
-    SELECT content FROM (SELECT DISTINCT content, source FROM lines WHERE content <> '')
-    GROUP BY content HAVING count(*) >= {LineDedup.min_sites}
+    SELECT content, min(doc_id) AS first_id FROM lines WHERE content <> ''
+    GROUP BY content HAVING count(DISTINCT [source]) >= {LineDedup.min_sites}
+),
+marked AS (
+    SELECT *, first_id IS NOT NULL AND NOT (
+        doc_id = first_id
+        AND sum(strlen(line)) FILTER (doc_id = first_id) OVER (PARTITION BY doc_id)
+            > {LineDedup.original_share} * text_bytes) AS removed
+    FROM lines LEFT JOIN boilerplate USING (content)
 ),
 cleaned AS (
     SELECT doc_id, count(*) AS n_lines, count(*) FILTER (removed) AS n_removed,
         coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT removed), '') AS text
-    FROM (SELECT *, content IN (FROM boilerplate) AS removed FROM lines) GROUP BY doc_id
+    FROM marked GROUP BY doc_id
 )
 SELECT doc_id, cleaned.text, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed, 0) AS n_removed
 FROM documents LEFT JOIN cleaned USING (doc_id)
