@@ -130,3 +130,26 @@ def test_all_pages_round_trip(spark, small_dir):
         warc_round_trip(spark, small_dir).select("page_id", "payload_digest", "damage"),
         [(page["page_id"], digest(page["html"]), None) for page in stored(small_dir, "pages")],
     )
+
+
+def numbered_records(count):
+    return [format_record(n, None, b"page %d" % n, "2024-03-01T12:00:00Z") for n in range(count)]
+
+
+def outcomes(content):
+    found = Archive(pa.BufferReader(content)).entries()
+    return [entry.get("damage") or entry["page_id"] for entry in found]
+
+
+def test_a_bad_record_does_not_cost_the_others_of_its_member():
+    records = numbered_records(4)
+    # Made-up damage: the payload no longer has the stated digest.
+    records[1] = records[1].replace(b"page 1", b"pagE 1")
+    content = gzip.compress(b"".join(records[:3])) + gzip.compress(records[3])
+    assert outcomes(content) == [0, "bad_digest", 2, 3]
+
+
+def test_a_file_that_was_gzipped_whole_is_read_up_to_its_cut():
+    content = gzip.compress(b"".join(numbered_records(100)))
+    *recovered, gap = outcomes(content[: len(content) // 2])
+    assert gap == "truncated" and recovered == list(range(len(recovered))) and len(recovered) > 40

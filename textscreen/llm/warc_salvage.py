@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -50,7 +50,11 @@ _NUMBER = re.compile(r"-?[0-9]{1,19}")
 
 
 class Damage(Exception):
-    """The bytes at some offset fail a check; the message names it."""
+    """The bytes at some offset fail a ``check``, though they may hold some ``intact`` records."""
+
+    def __init__(self, check: str, intact: Sequence[dict] = ()) -> None:
+        super().__init__(check)
+        self.intact = intact
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +77,10 @@ def read_archives(
     ``offset``, ``length`` and the first failed check as ``damage``. Records and gaps together cover
     every byte of a file. A record or member that unpacks to over ``record_bytes`` is a gap too.
 
+    A member may hold many records, as in a file that was gzipped whole. It is searched in the same
+    way, and its records and gaps all have the member's ``offset`` and ``length``. A member that the
+    end of the file cuts off is a gap, but the records before its last are kept, with a length of 0.
+
     ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) are computed from the payload; a revisit
     has none, and gives those that it states. Null and repeated paths are skipped, other columns are
     ignored, and an empty file has no rows. Each file is streamed by one task.
@@ -110,25 +118,28 @@ def _read_files(
 
 
 class Archive:
-    """One archive, read through a window that moves along the file."""
+    """One archive, or what is ``in_member`` of one, read through a window that moves along it."""
 
-    def __init__(self, file: pa.NativeFile, record_bytes: int = RECORD_BYTES) -> None:
+    def __init__(
+        self, file: pa.NativeFile, record_bytes: int = RECORD_BYTES, in_member: bool = False
+    ) -> None:
         self._file, self._size, self._record_bytes = file, file.size(), record_bytes
-        self._window, self._window_start = b"", 0
+        self._window, self._window_start, self._in_member = b"", 0, in_member
 
     def entries(self) -> Iterator[dict]:
         """The records and gaps, in file order."""
         offset, gap = 0, None
         while offset < self._size:
             try:
-                records, end = self._records_at(offset)
+                found, end = self._entries_at(offset)
             except Damage as damage:
+                yield from (record | {"offset": offset, "length": 0} for record in damage.intact)
                 gap = gap or {"offset": offset, "damage": str(damage)}
                 offset = self._search(_RECORD_START, offset + 1)
                 continue
             if gap:
                 yield gap | {"length": offset - gap["offset"]}
-            yield from (record | {"offset": offset, "length": end - offset} for record in records)
+            yield from (entry | {"offset": offset, "length": end - offset} for entry in found)
             offset, gap = end, None
         if gap:
             yield gap | {"length": self._size - gap["offset"]}
@@ -147,22 +158,22 @@ class Archive:
                 return offset + found.start()
         return self._size
 
-    def _records_at(self, offset: int) -> tuple[list[dict], int]:
-        if self._read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+    def _entries_at(self, offset: int) -> tuple[list[dict], int]:
+        if self._in_member or self._read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
             record, end = self._plain_record(offset)
             return [record], end
         content, end = self._inflate(offset)
-        member, records, position = Archive(pa.BufferReader(content), len(content)), [], 0
-        while position < len(content) or not records:
-            record, position = member._plain_record(position)
-            records.append(record)
-        return records, end
+        found = _member_entries(content)
+        if all("damage" in entry for entry in found):
+            raise Damage(found[0]["damage"] if found else "no_version_line")
+        return found, end
 
     def _inflate(self, offset: int) -> tuple[bytes, int]:
         inflater, content = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray()
         while not inflater.eof:
             if not (packed := self._read(offset, _STEP_BYTES)):
-                raise Damage("truncated")
+                before_cut = _member_entries(bytes(content))[:-1]
+                raise Damage("truncated", [entry for entry in before_cut if "damage" not in entry])
             try:
                 content += inflater.decompress(packed)
             except zlib.error as error:
@@ -195,6 +206,10 @@ class Archive:
         return _describe(fields, block), end
 
 
+def _member_entries(content: bytes) -> list[dict]:
+    return list(Archive(pa.BufferReader(content), len(content), in_member=True).entries())
+
+
 def _fields(header: bytes) -> tuple[dict[str, str], bool]:
     """A header's fields by lower-case name, and whether it is one header of nothing but fields."""
     lines = _FOLD.sub(" ", header.decode(errors="replace")).split("\r\n")[1:]
