@@ -31,10 +31,12 @@ def mean_over_folds(log: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
     """Average each record's valid fold scores per shuffle, then the shuffles with equal weight.
 
     One shuffle both drops repeated rows and gathers a record's scores, of which there is one per
-    fold model. They are added in the order of the models, whatever else the log holds.
+    fold model. They are added in the order of the models, whatever else the log holds. A
+    record's rows lie far apart in a log, so gathering them before the shuffle would save nothing.
     """
     each = F.sort_array(F.collect_set(F.struct("random_state", "fold", "score")))
-    gathered = log.filter(is_probability(F.col("score"))).groupBy(*keys, "id")
+    valid = log.filter(is_probability(F.col("score")))
+    gathered = valid.repartition(*keys, "id").groupBy(*keys, "id")
     return gathered.agg(each.alias("each")).select(
         *keys,
         "id",
