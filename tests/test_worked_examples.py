@@ -8,7 +8,7 @@ import pytest
 from tests.odd_trees import leaf, split
 from tests.support import assert_rows, write_tables
 from textscreen.layout import FEATURE_COLUMNS
-from textscreen.queries import inputs, saved_models, voting
+from textscreen.queries import features, inputs, saved_models, voting
 
 NAN = float("nan")
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
@@ -97,6 +97,32 @@ def test_a_model_is_cut_at_the_first_of_its_best_trees(spark, tmp_path):
     assert_rows(saved_models.score_truncated_models(spark, data_dir), expected)
 
 
+def test_views_hold_six_statistics_and_their_blocks_in_table_order(spark, tmp_path):
+    # Each feature's value is its position among the 402, and two of the test row's are null.
+    nulls = {"train": (), "test": (5, 146)}
+    rows = {
+        f"{name}_x": [(1, *(None if n in absent else n for n in range(402)))]
+        for name, absent in nulls.items()
+    }
+    embed, tfidf, count = (list(range(first, first + 128)) for first in (18, 146, 274))
+    blocks = {
+        "all": embed + tfidf + count,
+        "embed_only": embed,
+        "tfidf_only": tfidf,
+        "count_only": count,
+        "tfidf_embed": embed + tfidf,
+        "embed_count": embed + count,
+        "count_tfidf": tfidf + count,
+    }
+    views = {view: [0, 5, 6, 9, 14, 15, *own] for view, own in blocks.items()}
+    expected = [
+        (view, name, 1, len(own), [None if n in absent else n for n in own])
+        for view, own in views.items()
+        for name, absent in nulls.items()
+    ]
+    assert_rows(features.feature_views(spark, write_tables(spark, tmp_path, **rows)), expected)
+
+
 def test_a_submission_is_numbered_in_the_order_of_its_ids(spark, tmp_path):
     data_dir = write_tables(spark, tmp_path, submit_template=[(10, 1), (2**40, 0), (9, None)])
     expected = [(9, None, 0), (10, 1, 1), (2**40, 0, 2)]
