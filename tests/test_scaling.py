@@ -123,6 +123,7 @@ def test_sparse_products_equal_dense_ones(cells):
         (embeddings.encode_token_ids, 0, 2),
         (embeddings.token_truncation_report, 1, 2),
         (vocabulary.approx_vocabulary_size, 1, 2),
+        (vocabulary.term_counts, 0, 0),
         (vocabulary.tfidf_for_new_records, 1, 1),
         (inputs.check_id_alignment, 1, 0),
         (score_logs.seed_mean_scores, 1, 0),

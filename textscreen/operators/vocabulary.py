@@ -102,22 +102,45 @@ def load_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ddl(VOCABULARY)).parquet(path)
 
 
+def count_terms(
+    texts: DataFrame,
+    vocabulary: DataFrame,
+    keys: Sequence[str] = RECORD_KEY,
+    fields: Sequence[str] = TEXT_FIELDS,
+) -> DataFrame:
+    """One row per record, field and vocabulary term in it, with its ``count``.
+
+    A text's terms are sorted within its row, where each count is the length of a run. So with a
+    broadcast vocabulary, nothing is shuffled.
+    """
+
+    def ends_run(end: Column) -> Column:
+        return ~F.get("terms", end - 1).eqNullSafe(F.get("terms", end))
+
+    start = F.zeroifnull(F.get("ends", F.col("run") - 1))
+    term, count = F.get("terms", F.col("end") - 1), (F.col("end") - start).cast("bigint")
+    counts = (
+        field_texts(texts, keys, fields)
+        .select(*keys, "field", F.sort_array(terms(F.col("text"))).alias("terms"))
+        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("terms")), ends_run))
+        .select("*", F.posexplode_outer("ends").alias("run", "end"))
+        .select(*keys, "field", term.alias("term"), count.alias("count"))
+    )
+    return join_long_tail(counts, vocabulary, ["field", "term"], "df")
+
+
 def term_entries(
     texts: DataFrame,
     vocabulary: DataFrame,
     keys: Sequence[str] = RECORD_KEY,
     fields: Sequence[str] = TEXT_FIELDS,
 ) -> DataFrame:
-    """One row per record, field and vocabulary term in it, with its ``count`` and ``tfidf``.
+    """The rows of ``count_terms``, each with its ``tfidf``.
 
     Each text's ``tfidf`` weights have unit length. The texts are partitioned by record while they
     are still compact, so with a broadcast vocabulary the exploded terms are never shuffled.
     """
-    occurrences = field_texts(texts.select(*keys, *fields).repartition(*keys), keys, fields).select(
-        *keys, "field", F.explode(terms(F.col("text"))).alias("term")
-    )
-    counts = occurrences.groupBy(*keys, "field", "term").count()
-    entries = join_long_tail(counts, vocabulary, ["field", "term"], "df")
+    entries = count_terms(texts.select(*keys, *fields).repartition(*keys), vocabulary, keys, fields)
     product = F.col("count") * F.col("idf")
     length = F.sqrt(F.sum(product * product).over(Window.partitionBy(*keys, "field")))
     return entries.withColumn("tfidf", product / length)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from textscreen.functions.text import full_cleaner, lower_only
 from textscreen.layout import RECORD_KEY, TEXT_FIELDS
 from textscreen.operators.vocabulary import (
+    count_terms,
     estimate_term_totals,
     fit_vocabulary,
     load_vocabulary,
@@ -27,7 +28,7 @@ def pruned_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse record-by-term count matrices of titles and abstracts, one row per entry."""
     texts = materialize(clean_text(spark, data_dir))
-    return term_entries(texts, materialize(number_terms(fit_vocabulary(texts)))).selectExpr(
+    return count_terms(texts, materialize(number_terms(fit_vocabulary(texts)))).selectExpr(
         *RECORD_KEY, "field", "term", "int(term_idx) AS term_idx", "count AS n"
     )
 
