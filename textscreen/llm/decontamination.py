@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from textscreen.llm.batches import map_texts, ragged
 from textscreen.llm.bm25 import ROUNDING, Bm25Index
+from textscreen.llm.wide_rows import search_in_parts
 from textscreen.llm.words import Words, grams
 from textscreen.operators.lookups import collect_in_parts
 from textscreen.sources.storage import materialize
@@ -159,13 +160,13 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, index_bytes
     parts = ["question", "answer"] if {"question", "answer"} <= set(items.columns) else ["text"]
     items = items.select(F.col("item_id").cast("bigint").alias("item_id"), *parts).distinct()
     rows = docs.select(F.struct("*").alias("row"))
-    for number, part in enumerate(collect_in_parts(materialize(items), parts, index_bytes)):
-        found = map_texts("row.text", LeakFinder(part, rules).find, _LEAKS)
-        if number == 0:
-            rows = rows.withColumn("leaks", found)
-        else:
-            rows = materialize(rows).withColumn("leaks", F.concat("leaks", found))
-    return rows
+    text = F.col("row.text")
+    searches = (
+        map_texts(text, LeakFinder(part, rules).find, _LEAKS)
+        for part in collect_in_parts(materialize(items), parts, index_bytes)
+    )
+    searched = search_in_parts(rows, text, searches, lambda leaks: F.size(leaks) > 0, F.flatten)
+    return searched.withColumnRenamed("found", "leaks")
 
 
 def find_leaks(
@@ -185,8 +186,8 @@ def find_leaks(
     nothing is contaminated. Each row is searched by itself, so null ids and repeated rows stay as
     they are. Other columns are ignored, and no documents give an empty result.
 
-    No document is shuffled. Items beyond ``index_bytes`` go into further indexes, each with its own
-    term statistics and its own pass over the documents.
+    With one index, no document is shuffled. Items beyond ``index_bytes`` go into further indexes,
+    each with its own term statistics and its own scan, whose leaks are joined to the documents.
     """
     found = _with_leaks(docs.select("doc_id", "text"), items, rules, index_bytes)
     contaminated = (F.size("leaks") > 0).alias("contaminated")

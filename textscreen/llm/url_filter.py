@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textscreen.llm.wide_rows import search_in_parts
 from textscreen.operators.lookups import collect_in_parts
 from textscreen.session import broadcast
-from textscreen.sources.storage import materialize
 
 VERDICTS = ("allow", "block")
 RULES = "host string, path string, verdict string"
@@ -98,30 +98,28 @@ def judge_urls(
     columns are kept, but for those with the four new names, which are replaced. An empty table
     gives an empty result.
 
-    Nothing is shuffled. Rules beyond ``trie_bytes`` go into further tries, with a pass for each.
+    With one trie, nothing is shuffled. Rules beyond ``trie_bytes`` go into further tries, each with
+    its own scan of the URLs, whose matches are joined to the pages.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}")
     host, path = url_parts("url")
     rows = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
-    for number, part in enumerate(collect_in_parts(rules, ["host", "path"], trie_bytes)):
-        trie = RuleTrie(zip(*(part[name].to_pylist() for name in ("host", "path", "verdict"))))
-        if number == 0:
-            rows = rows.withColumn("best", _longest_match(trie))
-        else:
-            rows = materialize(rows).withColumn("best", F.greatest("best", _longest_match(trie)))
+    searches = map(_longest_match, collect_in_parts(rules, ["host", "path"], trie_bytes))
+    matched = search_in_parts(rows, F.concat("host", "path"), searches, F.isnotnull, F.array_max)
     added = ("host", "path", "rule", "verdict")
-    return rows.select(
+    return matched.select(
         *(F.col("page")[name].alias(name) for name in pages.columns if name.lower() not in added),
         "host",
         "path",
-        "best.rule",
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+        "found.rule",
+        F.coalesce("found.verdict", F.lit(default)).alias("verdict"),
     )
 
 
-def _longest_match(trie: RuleTrie) -> Column:
-    shared = broadcast(trie)
+def _longest_match(rules: pa.Table) -> Column:
+    columns = (rules[name].to_pylist() for name in ("host", "path", "verdict"))
+    shared = broadcast(RuleTrie(zip(*columns)))
 
     @F.arrow_udf(_MATCH)
     def longest_match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
