@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from textscreen.llm.components import connected_components
 from textscreen.llm.shingles import Similarity
 from textscreen.llm.tiles import MERGES, PAIRS, Tile
+from textscreen.llm.wide_rows import join_wide
 from textscreen.operators.lookups import broadcast_if_small, join_salted, join_skewed
 from textscreen.sources.storage import materialize
 
@@ -96,8 +97,7 @@ class JaccardJoin:
         """``docs`` with one row for each component, that with the smallest id, and all null ids."""
         later = self.components().filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
         rows = self._documents.select("doc_id", F.struct("*").alias("row"))
-        kept = rows.join(broadcast_if_small(materialize(later)), "doc_id", "left_anti")
-        return kept.select("row.*")
+        return join_wide(rows, materialize(later), ["doc_id"], "left_anti").select("row.*")
 
     @cached_property
     def _documents(self) -> DataFrame:
@@ -136,7 +136,7 @@ class JaccardJoin:
         """
         chosen = self._members.filter(F.col("may_link") & (F.col("doc_id") == F.col("class_id")))
         sets = materialize(
-            self._texts.join(broadcast_if_small(chosen.select("doc_id")), "doc_id").select(
+            join_wide(self._texts, chosen.select("doc_id"), ["doc_id"]).select(
                 "doc_id", self.similarity.shingles("text").alias("shingles")
             )
         )
