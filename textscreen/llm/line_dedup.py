@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from textscreen.functions.vectors import array_sum
 from textscreen.llm.expressions import has_word, let
+from textscreen.llm.wide_rows import join_wide
 from textscreen.llm.words import WHITE_SPACE
-from textscreen.operators.lookups import broadcast_if_small, join_skewed
+from textscreen.operators.lookups import join_skewed
 from textscreen.sources.storage import materialize
 
 _ROW_KEY = ["id_hash", "text_hash"]
@@ -125,7 +126,7 @@ class LineDedup:
         cuts = self._cuts(materialize(self._lines(docs)))
         rows = docs.select(*_row_key(), F.struct("*").alias("row"))
         text, cut = F.col("row.text"), F.col("cut")
-        return rows.join(broadcast_if_small(cuts), _ROW_KEY, "left").select(
+        return join_wide(rows, cuts, _ROW_KEY, "left").select(
             "row",
             F.when(cut.isNull(), text).otherwise(_without_lines(text, cut)).alias("text"),
             F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)).cast("bigint").alias("n_lines"),
