@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from textscreen.llm.batches import slices
 from textscreen.llm.files import new_folder_uri, publish
-from textscreen.operators.lookups import join_skewed
+from textscreen.llm.wide_rows import join_wide
 from textscreen.session import ship_package
 from textscreen.sources.storage import materialize, write_table
 
@@ -70,7 +70,7 @@ def write_archives(
         .filter(F.col("n_copies") > 1)
     )
     revisits = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
-    records = join_skewed(captures, originals, ["content"], "n_copies", "left").select(
+    records = join_wide(captures, originals, ["content"], "left", "n_copies").select(
         "page_id", "url", "payload", F.when(revisits, F.col("original")).alias("original")
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
