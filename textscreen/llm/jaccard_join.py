@@ -93,6 +93,31 @@ class JaccardJoin:
         """Per document: ``doc_id``, ``n_shingles`` and the ``class_id`` that ``pairs`` uses."""
         return self._members.select("doc_id", "n_shingles", "class_id")
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``doc_id``, ``class_id`` and ``n_links``, the documents that it links to.
+
+        Exact copies are counted by the sizes of their classes, so this costs what ``pairs`` does.
+        """
+        size = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("n_copies")), F.lit(1))
+        sizes = self._members.filter("doc_id = class_id").select("class_id", size.alias("size"))
+        pairs = materialize(self.pairs().select("left_id", "right_id"))
+        ends = pairs.union(pairs.select("right_id", "left_id")).toDF("own_id", "class_id")
+        degrees = ends.groupBy("class_id").count()
+        copied = materialize(sizes.filter("size > 1").join(degrees, "class_id"))
+        outside = (
+            join_skewed(ends, copied, ["class_id"], "count", "left")
+            .groupBy(F.col("own_id").alias("class_id"))
+            .agg(F.sum(F.coalesce("size", F.lit(1))).alias("n_outside"))
+        )
+        linked = materialize(
+            sizes.join(outside, "class_id", "left")
+            .withColumn("n_links", F.col("size") - 1 + F.zeroifnull("n_outside"))
+            .filter("n_links > 0")
+        )
+        return join_skewed(self.classes(), linked, ["class_id"], "size", "left").select(
+            "doc_id", "class_id", F.zeroifnull("n_links").alias("n_links")
+        )
+
     def deduplicated(self) -> DataFrame:
         """``docs`` with one row for each component, that with the smallest id, and all null ids."""
         later = self.components().filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
