@@ -13,6 +13,7 @@ from textscreen import cli
 from textscreen.layout import BLOCKS, FEATURE_COLUMNS, VIEWS, view_columns
 from textscreen.operators.encoders import AttentionEncoder
 from textscreen.operators.views import pack_blocks
+from textscreen.plans import features as plans
 from textscreen.plans.features import (
     FeatureJob,
     FeatureTransforms,
@@ -174,3 +175,10 @@ def test_unknown_views_and_absent_columns_are_named(spark):
         view_columns("tfidf")
     with pytest.raises(SchemaError, match="column embed_pca_005 is absent"):
         pack_blocks(make_table(spark, "train_x", []).drop("embed_pca_005"), ["embed"])
+
+
+def test_neither_embeddings_nor_raw_texts_are_stored(inputs, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(plans, "materialize", lambda rows: stored.append(rows.columns) or rows)
+    plans.FeatureFitter(*inputs[:2], ["embed"]).write_block("embed", str(tmp_path))
+    assert stored == [["split", "id", "judgement", "title", "abstract", "embed_pca"]]
