@@ -182,3 +182,9 @@ def test_neither_embeddings_nor_raw_texts_are_stored(inputs, tmp_path, monkeypat
     monkeypatch.setattr(plans, "materialize", lambda rows: stored.append(rows.columns) or rows)
     plans.FeatureFitter(*inputs[:2], ["embed"]).write_block("embed", str(tmp_path))
     assert stored == [["split", "id", "judgement", "title", "abstract", "embed_pca"]]
+
+
+def test_fresh_features_search_each_field_only_once_more(job, capsys):
+    job.features().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("count_terms(") == plan.count("regexp_extract_all(") == 2
