@@ -188,3 +188,10 @@ def test_fresh_features_search_each_field_only_once_more(job, capsys):
     job.features().explain()
     plan = capsys.readouterr().out
     assert plan.count("count_terms(") == plan.count("regexp_extract_all(") == 2
+
+
+def test_fitting_only_transforms_stores_no_features(inputs, monkeypatch):
+    stored = []
+    monkeypatch.setattr(plans, "materialize", lambda rows: stored.append(rows.columns) or rows)
+    plans.FeatureFitter(*inputs[:2]).transforms()
+    assert stored == [["split", "id", "judgement", "title", "abstract"]]
