@@ -154,3 +154,9 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir, plan_of):
 
 def test_sampling_needs_no_single_partition(spark, tiny_dir, plan_of):
     assert "SinglePartition" not in plan_of(sampling.undersample_ratio(spark, tiny_dir))
+
+
+def test_embeddings_are_reduced_in_the_python_step_that_makes_them(spark, odd_dir, plan_of):
+    plan = plan_of(embeddings.embedding_pca_features(spark, odd_dir))
+    assert "ExistingRDD" not in plan
+    assert plan.count("ArrowEvalPython") == plan.count("FileScan") == 2
