@@ -14,6 +14,7 @@ from textscreen.layout import BLOCKS, FEATURE_COLUMNS, VIEWS, view_columns
 from textscreen.operators.encoders import AttentionEncoder
 from textscreen.operators.views import pack_blocks
 from textscreen.plans import features as plans
+from textscreen.plans.drills import PlannedStop, StoppingStore
 from textscreen.plans.features import (
     FeatureJob,
     FeatureTransforms,
@@ -23,6 +24,7 @@ from textscreen.plans.features import (
 from textscreen.queries import features as queries
 from textscreen.schemas import SchemaError
 from textscreen.sources.artifacts import ArtifactStore
+from textscreen.sources.storage import list_names
 from textscreen.sources.tables import read_corpus, read_table
 
 
@@ -195,3 +197,17 @@ def test_fitting_only_transforms_stores_no_features(inputs, monkeypatch):
     monkeypatch.setattr(plans, "materialize", lambda rows: stored.append(rows.columns) or rows)
     plans.FeatureFitter(*inputs[:2]).transforms()
     assert stored == [["split", "id", "judgement", "title", "abstract"]]
+
+
+def test_runs_for_blocks_only_leave_nothing_outside_the_store(spark, inputs, job, tmp_path):
+    def left_behind():
+        checkpoints = list_names(spark, spark.sparkContext.getCheckpointDir())
+        return {*checkpoints, *spark.sparkContext._jsc.getPersistentRDDs()}
+
+    before, root = left_behind(), str(tmp_path)
+    with pytest.raises(PlannedStop):
+        FeatureJob(*inputs[:2], StoppingStore(spark, root, "tfidf")).run(blocks_only=True)
+    assert left_behind() <= before
+    resumed = FeatureJob(*inputs[:2], ArtifactStore(spark, root)).run(blocks_only=True)
+    assert left_behind() <= before
+    assert_rows(resumed.features(), rows_of(job.features()))
