@@ -94,3 +94,17 @@ def test_balancing_equal_or_absent_classes(spark):
     tied = balance_classes(labels_of(spark, [0] * 20 + [1] * 20))
     assert_rows(tied.filter("judgement = 0").select("id"), [(id_,) for id_ in range(20)])
     assert balance_classes(labels_of(spark, [1, 1])).isEmpty()
+
+
+def test_several_ratios_are_drawn_once_and_keep_their_own_samples(spark, monkeypatch):
+    folds, ratios = Folds.deal(labels_of(spark, [1] * 7 + [0] * 60), n_fold=3), [1, 4]
+    alone = [Counter(rows_of(folds.draw(ratio).select("id", "fold"))) for ratio in ratios]
+    expected = []
+    for id_ in {id_ for drawn in alone for id_, _ in drawn}:
+        by_ratio = ([drawn[id_, fold] for fold in folds.numbers] for drawn in alone)
+        expected.append((id_, *(times if any(times) else None for times in by_ratio)))
+
+    calls, draw = [], Folds.draw
+    monkeypatch.setattr(Folds, "draw", lambda *args: calls.append(args) or draw(*args))
+    assert sorted(map(tuple, folds.draw_counts(ratios).collect())) == sorted(expected)
+    assert len(calls) == 1
