@@ -15,7 +15,7 @@ from textscreen.session import run_concurrently
 from textscreen.sources import csv_files, ledger
 from textscreen.sources.artifacts import ArtifactStore, fingerprint
 from textscreen.sources.merged_table import counter_table
-from textscreen.sources.storage import shared_folder
+from textscreen.sources.storage import shared_folder, stored_bytes, write_table
 from textscreen.sources.tables import read_table, table_path
 
 
@@ -171,3 +171,11 @@ def test_waiting_jobs_do_not_start_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, [lambda: 1 / 0, lambda: started.append(True)], limit=1)
     assert not started
+
+
+def test_feature_values_are_stored_exactly_in_less_than_eight_bytes(spark, tmp_path):
+    n_values, path = 200_000, str(tmp_path / "values")
+    values = spark.range(0, n_values, 1, 1).select(F.randn(1).alias("x"))
+    stored = write_table(values, path, repetitive=False)
+    assert stored_bytes(spark, path) < 7.9 * n_values
+    assert stored.toArrow()["x"].equals(values.toArrow()["x"])
