@@ -1,6 +1,7 @@
 """Truncated SVD against NumPy's exact one."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import CountVectorizer, Normalizer
 
@@ -123,3 +124,16 @@ def test_other_stages_are_fitted_to_each_field(spark):
     ]
     vectors = vectorize_with_stages(corpus, stages, keys=["id"])
     assert_rows(vectors, [(1, [0.75, 0.25], [1.0]), (2, [1.0, 0.0], [1.0])])
+
+
+def test_a_fit_multiplies_common_terms_as_a_dense_block_with_the_same_sums():
+    chance, names = np.random.default_rng(3), np.array([f"t{slot}" for slot in range(6)])
+    counts = chance.poisson([0.01, 3, 0.02, 1, 0.01, 0], (2_500, len(names)))
+    texts = pa.array([names.repeat(row).tolist() for row in counts])
+    counted = term_matrix._count_terms(texts, pa.array(names), has_rare=False)
+    loadings = chance.normal(size=(len(names), 3))
+    batch = term_matrix._multiply(counted, None, loadings, for_sums=True)
+    assert batch.weights.columns.tolist() == [1, 3]
+    np.testing.assert_allclose(batch.product, counts @ loadings, atol=1e-12)
+    image = batch.weights.transposed_times(batch.product, len(names))
+    np.testing.assert_allclose(image, counts.T @ counts @ loadings, atol=1e-9)
