@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -125,3 +126,16 @@ def test_an_exported_encoder_is_read_at_position_zero(spark, tmp_path, monkeypat
     encoder = encoders.OnnxEncoder(spark, str(tmp_path), batch_size=2)
     states = encoder.first_states(np.array([[5, 6], [7, 8], [9, 0]]), np.ones((3, 2)))
     assert (encoder.width, states.tolist()) == (2, [[5, 1], [7, 1], [9, 1]])
+
+
+def test_embeddings_are_written_by_split_without_a_sort(spark, odd_dir, monkeypatch):
+    sorted_by, partition_by = [], DataFrameWriter.partitionBy
+
+    def note_folders(writer, *folders):
+        sorted_by.extend(folders)
+        return partition_by(writer, *folders)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", note_folders)
+    files = queries.embed_records(spark, odd_dir).inputFiles()
+    assert {file.split("/")[-2] for file in files} == {"split=train", "split=test"}
+    assert not sorted_by
